@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from churnkit import config as C
 from churnkit.functions.metrics import calendar_date
 
-_ONE = F.lit(1)
-
 
 def _is(value: str):
     return F.col("event") == F.lit(value)
@@ -29,7 +27,7 @@ def visitor_day_counts(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("visitorid", calendar_date("timestamp").alias("activity_date"))
-        .agg(F.count(_ONE).alias("events"))
+        .agg(F.count(F.lit(1)).alias("events"))
     )
 
 
@@ -43,7 +41,7 @@ def _time_rollup(events: DataFrame) -> DataFrame:
         events.where(F.col("timestamp").isNotNull())
         .groupBy("visitorid", "timestamp")
         .agg(
-            F.count(_ONE).alias("n"),
+            F.count(F.lit(1)).alias("n"),
             F.count("transactionid").alias("ids"),
             F.count_if(_is(C.VIEW)).alias("v"),
             F.count_if(_is(C.ADD_TO_CART)).alias("c"),
@@ -52,7 +50,7 @@ def _time_rollup(events: DataFrame) -> DataFrame:
     )
     per_day = per_time.groupBy("visitorid", calendar_date("timestamp").alias("day")).agg(
         F.sum("n").alias("n"),
-        F.count(_ONE).alias("times"),
+        F.count(F.lit(1)).alias("times"),
         F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"),
         F.sum("ids").alias("ids"),
@@ -81,7 +79,7 @@ def _distinct_count(events: DataFrame, column: str, name: str) -> DataFrame:
         .select("visitorid", column)
         .distinct()
         .groupBy("visitorid")
-        .agg(F.count(_ONE).alias(name))
+        .agg(F.count(F.lit(1)).alias(name))
     )
 
 
@@ -146,7 +144,7 @@ def event_value_counts(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("visitorid").isNotNull())
         .groupBy("visitorid", "event")
-        .agg(F.count(_ONE).alias("events"))
+        .agg(F.count(F.lit(1)).alias("events"))
     )
 
 

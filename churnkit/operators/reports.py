@@ -14,7 +14,7 @@ from churnkit import config as C
 from churnkit.functions.metrics import week_start
 from churnkit.operators.quantiles import QuantileSpec, exact_quantiles, grouped_exact_quantiles
 
-_ONE = F.lit(1)
+
 
 
 def _at_risk(t: float) -> Column:
@@ -34,7 +34,7 @@ def churn_overview(scores: DataFrame, threshold: float = C.DEFAULT_THRESHOLD) ->
     """Scored visitors, at-risk visitors, churn rate, revenue at risk and means, in one row."""
     risk = _at_risk(threshold)
     agg = scores.agg(
-        F.count(_ONE).alias("total_users"),
+        F.count(F.lit(1)).alias("total_users"),
         F.count_if(risk).alias("at_risk_users"),
         F.coalesce(F.sum(F.when(risk, _risk_value())), F.lit(0.0)).alias("revenue_at_risk"),
         F.avg("clv_estimate").alias("avg_clv"),
@@ -82,7 +82,7 @@ def churn_histogram(scores: DataFrame, bins: int = 20) -> DataFrame:
     """Visitors in each of `bins` equal score bins; every bin is listed, empty ones with 0."""
     spark = scores.sparkSession
     counts = scores.groupBy(churn_bin(F.col("churn_probability"), bins).alias("bin")).agg(
-        F.count(_ONE).alias("users")
+        F.count(F.lit(1)).alias("users")
     )
     # The bin list has `bins` rows, a fixed bound, so broadcasting it is safe.
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -101,7 +101,7 @@ def churn_histogram(scores: DataFrame, bins: int = 20) -> DataFrame:
 def risk_segment_counts(segments: DataFrame) -> DataFrame:
     """Visitors and share per risk segment; all three segments, empty ones with 0."""
     spark = segments.sparkSession
-    counts = segments.groupBy("risk_segment").agg(F.count(_ONE).alias("users"))
+    counts = segments.groupBy("risk_segment").agg(F.count(F.lit(1)).alias("users"))
     total = F.sum("users").over(Window.partitionBy(F.lit(0)))
     labels = spark.createDataFrame([(s,) for s in C.SEGMENTS], "risk_segment string")
     # Three labels and at most three counts: the window below spans three rows.
@@ -128,7 +128,7 @@ def weekly_churn_trend(events: DataFrame, scores: DataFrame) -> DataFrame:
     per_visit_week = (
         events.where(F.col("timestamp").isNotNull())
         .groupBy(week_start("timestamp").alias("week_start"), "visitorid")
-        .agg(F.count(_ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     joined = per_visit_week.join(scores.select("visitorid", "churn_probability"), "visitorid", "left")
     scored_n = F.when(F.col("churn_probability").isNotNull(), F.col("n"))
@@ -276,7 +276,7 @@ def clv_risk_map(scored: DataFrame, bins: int = 20) -> DataFrame:
         "risk_segment",
         churn_bin(F.col("churn_probability"), bins).alias("p_bin"),
         _bin(F.col("clv_estimate"), lo, hi, bins).alias("clv_bin"),
-    ).agg(F.count(_ONE).alias("users"), F.sum("total_events").cast("double").alias("weight"))
+    ).agg(F.count(F.lit(1)).alias("users"), F.sum("total_events").cast("double").alias("weight"))
 
 
 def rfm_map(scored: DataFrame, bins: int = 20) -> DataFrame:
@@ -288,7 +288,7 @@ def rfm_map(scored: DataFrame, bins: int = 20) -> DataFrame:
         _bin(F.col("recency").cast("double"), r_lo, r_hi, bins).alias("recency_bin"),
         _bin(F.col("frequency"), f_lo, f_hi, bins).alias("frequency_bin"),
     ).agg(
-        F.count(_ONE).alias("users"),
+        F.count(F.lit(1)).alias("users"),
         F.avg("churn_probability").alias("avg_churn_probability"),
         F.sum("clv_estimate").alias("total_clv"),
     )
@@ -310,7 +310,7 @@ def segment_cause_matrix(scored: DataFrame, threshold: float = C.DEFAULT_THRESHO
     """Per (segment, cause) cell: visitors, at-risk visitors, revenue at risk and mean value."""
     risk = _at_risk(threshold)
     return scored.groupBy("risk_segment", "churn_cause").agg(
-        F.count(_ONE).alias("users"),
+        F.count(F.lit(1)).alias("users"),
         F.count_if(risk).alias("at_risk_users"),
         F.coalesce(F.sum(F.when(risk, _risk_value())), F.lit(0.0)).alias("revenue_at_risk"),
         F.avg("clv_estimate").alias("avg_clv"),
