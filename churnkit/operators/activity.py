@@ -31,13 +31,13 @@ def visitor_day_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _time_rollup(events: DataFrame) -> DataFrame:
-    """(visitor, time) → (visitor, day) → visitor rollup of every additive measure.
+def time_partials(events: DataFrame) -> DataFrame:
+    """Valid events reduced to one row per (visitor, event time) with every additive count.
 
     The NULL visitor forms a group of its own so that the latest event time of
-    the whole log can be read off the result.
+    the whole log can be read off the rollup.
     """
-    per_time = (
+    return (
         events.where(F.col("timestamp").isNotNull())
         .groupBy("visitorid", "timestamp")
         .agg(
@@ -48,6 +48,10 @@ def _time_rollup(events: DataFrame) -> DataFrame:
             F.count_if(_is(C.TRANSACTION)).alias("t"),
         )
     )
+
+
+def rollup_time_partials(per_time: DataFrame) -> DataFrame:
+    """(visitor, time) partials → (visitor, day) → visitor: counts, first and last time, day statistics."""
     per_day = per_time.groupBy("visitorid", calendar_date("timestamp").alias("day")).agg(
         F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("times"),
@@ -90,9 +94,14 @@ def visitor_rollup(events: DataFrame) -> DataFrame:
     first_activity, last_activity, unique_sessions, event_types, unique_items,
     total_transactions, view, addtocart, transaction, avg/std/max_events_per_day.
     """
-    base = _time_rollup(events)
+    base = rollup_time_partials(time_partials(events))
     kinds = _distinct_count(events, "event", "event_types")
     items = _distinct_count(events, "itemid", "unique_items")
+    return assemble_rollup(base, kinds, items)
+
+
+def assemble_rollup(base: DataFrame, kinds: DataFrame, items: DataFrame) -> DataFrame:
+    """Join the additive rollup with the distinct event-value and item counts per visitor."""
     joined = base.join(kinds, "visitorid", "left").join(items, "visitorid", "left")
     return joined.select(
         "visitorid",

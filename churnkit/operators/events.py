@@ -96,18 +96,29 @@ def sample_users(events: DataFrame, sample_size: int, seed: int = 42) -> DataFra
     return events_for_users(events, chosen)
 
 
-def active_users(events: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+# Relative standard deviation of approximate distinct counts (HyperLogLog++).
+DISTINCT_RSD = 0.01
+
+
+def distinct_visitors(approximate: bool = False) -> Column:
+    """Distinct non-NULL visitors: exact, or a HyperLogLog++ estimate within about 1%."""
+    if approximate:
+        return F.approx_count_distinct("visitorid", DISTINCT_RSD)
+    return F.count_distinct("visitorid")
+
+
+def active_users(
+    events: DataFrame, start: dt.date | None = None, end: dt.date | None = None, approximate: bool = False
+) -> DataFrame:
     """Distinct non-NULL visitors with an event in the date range (no minimum-event rule)."""
-    return filter_date_range(events, start, end).agg(
-        F.count_distinct("visitorid").alias("active_users")
-    )
+    return filter_date_range(events, start, end).agg(distinct_visitors(approximate).alias("active_users"))
 
 
-def dataset_profile(events: DataFrame) -> DataFrame:
+def dataset_profile(events: DataFrame, approximate: bool = False) -> DataFrame:
     """Events (copies and NULL visitors counted), distinct visitors, first and last date."""
     return events.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("visitorid").alias("distinct_users"),
+        distinct_visitors(approximate).alias("distinct_users"),
         calendar_date(F.min("timestamp")).alias("first_date"),
         calendar_date(F.max("timestamp")).alias("last_date"),
     )

@@ -118,7 +118,7 @@ def risk_segment_counts(segments: DataFrame) -> DataFrame:
     )
 
 
-def weekly_churn_trend(events: DataFrame, scores: DataFrame) -> DataFrame:
+def weekly_churn_trend(events: DataFrame, scores: DataFrame, approximate: bool = False) -> DataFrame:
     """Per Monday-to-Sunday week: event-weighted mean current score and distinct active visitors.
 
     Events are first reduced to (visitor, week) counts, so the join with the
@@ -132,11 +132,14 @@ def weekly_churn_trend(events: DataFrame, scores: DataFrame) -> DataFrame:
     )
     joined = per_visit_week.join(scores.select("visitorid", "churn_probability"), "visitorid", "left")
     scored_n = F.when(F.col("churn_probability").isNotNull(), F.col("n"))
+    active = (
+        F.approx_count_distinct("visitorid", 0.01) if approximate else F.count("visitorid")
+    ).alias("active_users")
     return joined.groupBy("week_start").agg(
         F.try_divide(F.sum(F.col("n") * F.col("churn_probability")), F.sum(scored_n)).alias(
             "avg_churn_probability"
         ),
-        F.count("visitorid").alias("active_users"),
+        active,
     )
 
 

@@ -330,3 +330,33 @@ def incremental_upload_append(spark: SparkSession, data_dir: str) -> DataFrame:
     store = UP.EventStore(spark, f"{store_root(spark)}/event_store/{run_id()}")
     store.ensure_base(valid_events(spark, data_dir))
     return store.append_uploads(_parsed_uploads(spark, data_dir)).store
+
+
+# -- approximate variants for very large logs -------------------------------------------
+
+
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.active_users(valid_events(spark, data_dir), START, END, approximate=True)
+
+
+def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.dataset_profile(valid_events(spark, data_dir), approximate=True)
+
+
+def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = model(spark, data_dir)
+    return fitted.population_quantiles(fitted.approximate_quantiles())
+
+
+def approx_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = model(spark, data_dir)
+    cuts = fitted.approximate_quantiles()
+    return fitted.segments_with_cuts(cuts.q60_churn, cuts.q85_churn)
+
+
+def approx_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.feature_summary(model(spark, data_dir).scores(), approximate=True)
+
+
+def approx_weekly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weekly_churn_trend(valid_events(spark, data_dir), model(spark, data_dir).scores(), approximate=True)

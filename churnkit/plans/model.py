@@ -70,8 +70,14 @@ class ChurnModel:
 
     @classmethod
     def fit(cls, events: DataFrame, params: C.ModelParams | None = None) -> "ChurnModel":
+        """Fit on valid events (rows with a time)."""
+        return cls.fit_rollup(visitor_rollup(events), params)
+
+    @classmethod
+    def fit_rollup(cls, rollup: DataFrame, params: C.ModelParams | None = None) -> "ChurnModel":
+        """Fit on a visitor rollup (see `churnkit.operators.activity.visitor_rollup`)."""
         params = params or C.ModelParams()
-        rollup = materialize(visitor_rollup(events), "visitor_rollup")
+        rollup = materialize(rollup, "visitor_rollup")
         stats = cls._population(rollup, params)
         return cls(rollup, params, stats)
 
@@ -172,9 +178,37 @@ class ChurnModel:
             *SCORED_COLUMNS
         )
 
-    def population_quantiles(self) -> DataFrame:
+    def approximate_quantiles(self, accuracy: int = 10_000) -> PopulationStats:
+        """The cut points of this model's columns from `percentile_approx` sketches (rank error 1/accuracy)."""
+        if self.stats.users == 0:
+            return replace(self.stats, p99_events=None, p99_frequency=None, q60_churn=None, q85_churn=None,
+                           median_frequency=None, p75_clv=None)
+        raw = approx_quantiles(
+            self.unclipped(),
+            [QuantileSpec("p99_events", "total_events", 0.99), QuantileSpec("p99_frequency", "frequency", 0.99)],
+            accuracy,
+        )
+        cuts = approx_quantiles(
+            self.scores(),
+            [
+                QuantileSpec("q60_churn", "churn_probability", 0.60),
+                QuantileSpec("q85_churn", "churn_probability", 0.85),
+                QuantileSpec("median_frequency", "frequency", 0.50),
+                QuantileSpec("p75_clv", "clv_estimate", 0.75),
+            ],
+            accuracy,
+        )
+        return replace(self.stats, **raw, **cuts)
+
+    def segments_with_cuts(self, q60: float | None, q85: float | None) -> DataFrame:
+        """visitorid, churn_probability and the risk segment under the given cut points."""
+        sc = self.scores()
+        seg = M.risk_segment("churn_probability", _lit(q60, "double"), _lit(q85, "double"))
+        return sc.select("visitorid", "churn_probability", seg.alias("risk_segment"))
+
+    def population_quantiles(self, stats: PopulationStats | None = None) -> DataFrame:
         """One row of the cut points behind clipping, segments, causes and the high-value list."""
-        s = self.stats
+        s = stats or self.stats
         spark = self.rollup.sparkSession
         cols = ["p99_events", "p99_frequency", "q60_churn", "q85_churn", "p75_clv", "median_frequency"]
         return spark.range(1).select(*[_lit(getattr(s, c), "double").alias(c) for c in cols])
