@@ -8,7 +8,9 @@ selects order statistics instead:
 2. one aggregate counts the rows below and inside each bracket, proving that
    the rank lies inside it (the bracket is widened if the sketch missed);
 3. a bracket holding more than `max_bracket` rows is narrowed with another
-   sketch over its rows only, until it is small;
+   sketch over its rows only, until it is small or a single value; when heavy
+   ties stop the sketch from narrowing, counting the ties at both ends decides
+   whether the rank lies in one of them or strictly between;
 4. the rows of each small bracket are counted per value and a window
    partitioned by bracket, ordered by value, finds the value at the rank.
 
@@ -81,29 +83,54 @@ def _in_bracket(t: _Target) -> Column:
     return (F.col("k") == t.key) & (F.col("v") >= F.lit(t.low)) & (F.col("v") <= F.lit(t.high))
 
 
-def _approx_in_brackets(long: DataFrame, targets: list[_Target], accuracy: int) -> None:
-    """Narrow each target's bracket with a sketch over the bracket's rows."""
-    aggs = []
+def _approx_in_brackets(long: DataFrame, targets: list[_Target], accuracy: int) -> list[_Target]:
+    """Narrow each target's bracket with a sketch over the bracket's rows; return those that did not narrow."""
+    aggs, probs = [], []
+    d = _SLACK / accuracy
     for i, t in enumerate(targets):
         inside = t.m if t.below < 0 else t.upto - t.below
         offset = 0 if t.below < 0 else t.below
         p = (t.rank - offset) / max(inside - 1, 1)
-        d = _SLACK / accuracy
-        probs = [max(p - d, 0.0), min(p + d, 1.0)]
-        aggs.append(F.percentile_approx(F.when(_in_bracket(t), F.col("v")), probs, accuracy).alias(f"a{i}"))
+        probs.append(p)
+        window = [max(p - d, 0.0), min(p + d, 1.0)]
+        aggs.append(F.percentile_approx(F.when(_in_bracket(t), F.col("v")), window, accuracy).alias(f"a{i}"))
     row = long.agg(*aggs).first()
+    stuck = []
     for i, t in enumerate(targets):
-        approx = row[f"a{i}"]
-        inside = t.m if t.below < 0 else t.upto - t.below
-        offset = 0 if t.below < 0 else t.below
-        p = (t.rank - offset) / max(inside - 1, 1)
-        d = _SLACK / accuracy
-        if approx is None:
-            continue
-        if p - d > 0:
-            t.low = approx[0]
-        if p + d < 1:
-            t.high = approx[1]
+        approx, p = row[f"a{i}"], probs[i]
+        before = (t.low, t.high)
+        if approx is not None:
+            if p - d > 0:
+                t.low = approx[0]
+            if p + d < 1:
+                t.high = approx[1]
+        if (t.low, t.high) == before and t.below >= 0:
+            stuck.append(t)
+        else:
+            t.below = t.upto = -1
+    return stuck
+
+
+def _split_ties(long: DataFrame, targets: list[_Target]) -> None:
+    """Resolve brackets whose ends are heavy ties: the rank lies in a tie, or strictly inside."""
+    aggs = []
+    for i, t in enumerate(targets):
+        key = F.col("k") == t.key
+        inner = key & (F.col("v") > F.lit(t.low)) & (F.col("v") < F.lit(t.high))
+        aggs += [
+            F.count_if(key & (F.col("v") == F.lit(t.low))).alias(f"l{i}"),
+            F.count_if(key & (F.col("v") == F.lit(t.high))).alias(f"h{i}"),
+            F.min(F.when(inner, F.col("v"))).alias(f"il{i}"),
+            F.max(F.when(inner, F.col("v"))).alias(f"ih{i}"),
+        ]
+    row = long.agg(*aggs).first()
+    for i, t in enumerate(targets):
+        if t.rank < t.below + row[f"l{i}"]:
+            t.high = t.low
+        elif t.rank >= t.upto - row[f"h{i}"]:
+            t.low = t.high
+        else:
+            t.low, t.high = row[f"il{i}"], row[f"ih{i}"]
         t.below = t.upto = -1
 
 
@@ -136,6 +163,8 @@ def _select_ranks(
     large = [t for t in targets if t.m > max_bracket]
     if large:
         _approx_in_brackets(long, large, accuracy)
+        for t in large:
+            t.below = t.upto = -1
     pending = list(targets)
     for _ in range(_MAX_ROUNDS):
         if not pending:
@@ -154,10 +183,12 @@ def _select_ranks(
             elif t.upto <= t.rank:  # the sketch missed high: widen upwards
                 t.high = hi
                 retry.append(t)
-            elif t.upto - t.below > max_bracket:
+            elif t.upto - t.below > max_bracket and t.low != t.high:
                 narrow.append(t)
         if narrow:
-            _approx_in_brackets(long, narrow, accuracy)
+            stuck = _approx_in_brackets(long, narrow, accuracy)
+            if stuck:
+                _split_ties(long, stuck)
         pending = retry + narrow
     if pending:
         raise RuntimeError("quantile brackets did not converge")
