@@ -66,6 +66,10 @@ def view_to_cart_rate(views: Column | str, carts: Column | str) -> Column:
     return F.when(_c(views) > 0, _c(carts) / _c(views)).otherwise(F.lit(0.0))
 
 
+def _num(v: Column | float) -> Column:
+    return v if isinstance(v, Column) else F.lit(float(v))
+
+
 def clv_estimate(
     transactions: Column | str,
     events: Column | str,
@@ -75,15 +79,12 @@ def clv_estimate(
     """Lifetime value: purchases decayed by inactivity, or a value per event for non-buyers.
 
     Non-buyer value does not decay, so a long-lapsed browser can be worth more
-    than a long-lapsed buyer. Never below the floor.
+    than a long-lapsed buyer. Never below the floor. The three settings may be
+    numbers or Columns (one scenario per row).
     """
     tx = _c(transactions)
-    decayed = (
-        tx
-        * F.lit(float(clv.avg_transaction_value))
-        * F.exp(-_c(recency_days) / F.lit(float(clv.decay_factor)))
-    )
-    raw = F.when(tx == 0, _c(events) * F.lit(float(clv.base_event_value))).otherwise(decayed)
+    decayed = tx * _num(clv.avg_transaction_value) * F.exp(-_c(recency_days) / _num(clv.decay_factor))
+    raw = F.when(tx == 0, _c(events) * _num(clv.base_event_value)).otherwise(decayed)
     return F.greatest(raw.cast("double"), F.lit(C.CLV_FLOOR))
 
 

@@ -2,10 +2,16 @@
 
 A scenario scales each visitor's recency and purchase events, recomputes the
 value estimate from the clipped event count and rescales the raw score over
-the scenario's own range. Many scenarios are evaluated side by side as columns
-of one projection with conditional aggregates, so a grid of S scenarios costs
-two passes over the visitor table, not 2 * S, and no row is ever multiplied
-by the grid.
+the scenario's own range.
+
+A stored grid of S scenarios is evaluated in two passes over the visitor
+table, whatever S is. The grid is a bounded list (its size is checked before
+it reaches the driver); its settings travel as one literal array, and a
+generator pairs each visitor row with each setting inside the scan. The
+formula is one expression over setting columns, so the generated code stays
+small. Every expanded row is consumed at once by a map-side partial
+aggregate grouped by scenario, so only S partial rows per task are ever
+shuffled.
 """
 
 from __future__ import annotations
@@ -21,8 +27,6 @@ from churnkit.functions import metrics as M
 # Sweep thresholds 0.1 + i * 0.1 in double precision, so 0.30000000000000004
 # and 0.7000000000000001 appear as computed.
 SWEEP_THRESHOLDS = tuple(0.1 + i * 0.1 for i in range(9))
-# Scenarios evaluated per pass; bounds the width of one generated projection.
-SCENARIOS_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -147,23 +151,59 @@ def read_scenario_grid(grid: DataFrame, max_rows: int = 10_000) -> list[GridRow]
     return out
 
 
-def _grid_passes(features: DataFrame, rows: list[GridRow], max_frequency: float | None, per_row_aggs) -> dict:
-    """Evaluate `per_row_aggs` for every grid row: one range pass and one figure pass per chunk."""
+def _grid_settings(rows: list[GridRow], bounds: dict[int, tuple] | None = None) -> Column:
+    entries = []
+    for i, r in enumerate(rows):
+        lo, hi = (bounds or {}).get(i, (None, None))
+        entries.append(
+            F.struct(
+                F.lit(i).alias("s"),
+                F.lit(r.scenario.recency_reduction).cast("double").alias("rr"),
+                F.lit(r.scenario.transaction_increase).cast("double").alias("ti"),
+                F.lit(r.scenario.clv.avg_transaction_value).cast("double").alias("atv"),
+                F.lit(r.scenario.clv.decay_factor).cast("double").alias("df"),
+                F.lit(r.scenario.clv.base_event_value).cast("double").alias("bev"),
+                F.lit(r.churn_threshold).cast("double").alias("thr"),
+                F.lit(lo).cast("double").alias("lo"),
+                F.lit(hi).cast("double").alias("hi"),
+            )
+        )
+    return F.array(*entries)
+
+
+def _grid_rows(features: DataFrame, rows: list[GridRow], fmax: Column, bounds=None) -> DataFrame:
+    """Visitor rows paired with each setting: scenario index, raw score, value, threshold, range."""
+    x = features.select(
+        "recency",
+        "transaction",
+        "total_events",
+        "frequency",
+        "conversion_rate",
+        "cart_abandonment_rate",
+        "total_transactions",
+        F.inline(_grid_settings(rows, bounds)),
+    )
+    rec = F.col("recency").cast("double") * (F.lit(1.0) - F.col("rr") / F.lit(100.0))
+    tx = F.col("transaction").cast("double") * (F.lit(1.0) + F.col("ti") / F.lit(100.0))
+    clv = M.clv_estimate(tx, F.col("total_events"), rec, C.ClvParams(F.col("atv"), F.col("df"), F.col("bev")))
+    raw = M.raw_churn_score(
+        rec, F.col("frequency"), F.col("conversion_rate"), F.col("cart_abandonment_rate"), F.col("total_transactions"), fmax
+    )
+    return x.select("s", "thr", "lo", "hi", raw.alias("raw"), clv.alias("clv"))
+
+
+def _grid_passes(features: DataFrame, rows: list[GridRow], max_frequency: float | None, figure_aggs, by_bucket=None) -> dict:
+    """Per scenario: the raw-score range, then `figure_aggs` over (p, clv); grouped by scenario (and bucket)."""
     fmax = _max_frequency(features, max_frequency)
-    results: dict[int, dict] = {}
-    for start in range(0, len(rows), SCENARIOS_PER_PASS):
-        chunk = rows[start : start + SCENARIOS_PER_PASS]
-        cols = [_scenario_columns(r.scenario, fmax) for r in chunk]
-        ranges = _score_ranges(features, cols)
-        aggs = [F.count(F.lit(1)).alias("users")]
-        for i, (r, c, (lo, hi)) in enumerate(zip(chunk, cols, ranges)):
-            p = M.min_max_scale(c.raw, F.lit(lo).cast("double"), F.lit(hi).cast("double"))
-            aggs += per_row_aggs(i, r, p, c.clv)
-        row = features.agg(*aggs).first().asDict()
-        for i, r in enumerate(chunk):
-            results[r.scenario_id] = {k[len(f"s{i}_") :]: v for k, v in row.items() if k.startswith(f"s{i}_")}
-            results[r.scenario_id]["users"] = row["users"]
-    return results
+    ranges = _grid_rows(features, rows, fmax).groupBy("s").agg(F.min("raw").alias("lo"), F.max("raw").alias("hi"))
+    bounds = {r["s"]: (r["lo"], r["hi"]) for r in ranges.collect()}
+    g = _grid_rows(features, rows, fmax, bounds)
+    g = g.select("s", "thr", M.min_max_scale("raw", F.col("lo"), F.col("hi")).alias("p"), "clv")
+    keys = ["s"] if by_bucket is None else ["s", by_bucket(F.col("p")).alias("b")]
+    out: dict = {}
+    for r in g.groupBy(*keys).agg(*figure_aggs(F.col("p"), F.col("clv"), F.col("thr"))).collect():
+        out.setdefault(r["s"], []).append(r.asDict())
+    return out
 
 
 def scenario_grid_comparison(
@@ -172,18 +212,19 @@ def scenario_grid_comparison(
     """Every stored scenario under its own settings and threshold: at-risk figures and mean value."""
     rows = read_scenario_grid(grid)
 
-    def aggs(i, r, p, clv):
-        risk = p > F.lit(r.churn_threshold)
+    def aggs(p, clv, thr):
+        risk = p > thr
         return [
-            F.count_if(risk).alias(f"s{i}_n"),
-            F.coalesce(F.sum(F.when(risk, clv * p)), F.lit(0.0)).alias(f"s{i}_rev"),
-            F.avg(clv).alias(f"s{i}_clv"),
+            F.count(F.lit(1)).alias("users"),
+            F.count_if(risk).alias("n"),
+            F.coalesce(F.sum(F.when(risk, clv * p)), F.lit(0.0)).alias("rev"),
+            F.avg(clv).alias("clv"),
         ]
 
     res = _grid_passes(features, rows, max_frequency, aggs)
     figures = []
-    for r in rows:
-        x = res[r.scenario_id]
+    for i, r in enumerate(rows):
+        (x,) = res.get(i, [{"users": 0, "n": 0, "rev": 0.0, "clv": None}])
         users, n, rev = x["users"], x["n"], x["rev"]
         figures.append(
             (
@@ -227,22 +268,25 @@ def scenario_threshold_surface(
     """For every stored scenario, visitors and revenue at risk at each sweep threshold."""
     rows = read_scenario_grid(grid)
 
-    def aggs(i, r, p, clv):
-        out = []
-        for j, t in enumerate(thresholds):
-            risk = p > F.lit(t)
-            out += [
-                F.count_if(risk).alias(f"s{i}_n{j}"),
-                F.coalesce(F.sum(F.when(risk, clv * p)), F.lit(0.0)).alias(f"s{i}_rev{j}"),
-            ]
-        return out
+    def bucket(p):
+        # Bucket j holds scores in (t_j, t_j+1]; visitors above t_j are those in buckets > j.
+        b = F.lit(0)
+        for t in thresholds:
+            b = b + (p > F.lit(t)).cast("int")
+        return b
 
-    res = _grid_passes(features, rows, max_frequency, aggs)
-    figures = [
-        (r.scenario_id, t, res[r.scenario_id][f"n{j}"], float(res[r.scenario_id][f"rev{j}"]))
-        for r in rows
-        for j, t in enumerate(thresholds)
-    ]
+    def aggs(p, clv, thr):
+        return [F.count(F.lit(1)).alias("n"), F.sum(clv * p).alias("rev")]
+
+    res = _grid_passes(features, rows, max_frequency, aggs, by_bucket=bucket)
+    figures = []
+    for i, r in enumerate(rows):
+        cells = {c["b"]: c for c in res.get(i, [])}
+        for j, t in enumerate(thresholds):
+            above = [cells[b] for b in range(j + 1, len(thresholds) + 1) if b in cells]
+            figures.append(
+                (r.scenario_id, t, sum(c["n"] for c in above), float(sum(c["rev"] or 0.0 for c in above)))
+            )
     spark = features.sparkSession
     fig = spark.createDataFrame(
         figures, "scenario_id bigint, threshold double, users_at_risk bigint, revenue_at_risk double"
