@@ -1,7 +1,12 @@
-"""Every job with a reference statement returns the rows DuckDB computes from the same tables."""
+"""Every job with a reference statement returns the rows DuckDB computes from the same tables.
+
+The `odd` folder is a small copy of the tables with extra NULLs, repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from churnkit.plans import jobs
@@ -9,9 +14,11 @@ from churnkit.plans.reference_sql import QUERIES
 from tests.compare import assert_same_rows, duck_rows
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    data = os.path.join(data_root, folder)
+    df = getattr(jobs, name)(spark, data)
     actual = [tuple(r) for r in df.collect()]
-    expected = duck_rows(sf001, QUERIES[name], df.columns)
+    expected = duck_rows(data, QUERIES[name], df.columns)
     assert_same_rows(actual, expected, name)
