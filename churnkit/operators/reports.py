@@ -271,8 +271,14 @@ def _ranges(df: DataFrame, cols: list[str]) -> dict[str, tuple[object, object]]:
     return {c: (row[f"lo_{c}"], row[f"hi_{c}"]) for c in cols}
 
 
-def clv_risk_map(scored: DataFrame, bins: int = 20) -> DataFrame:
-    """Visitors and summed activity per (segment, score bin, value bin) cell of a grid."""
+def clv_risk_map(scored: DataFrame, bins: int | None = 20) -> DataFrame:
+    """Visitors and summed activity per (segment, score bin, value bin) cell of a grid.
+
+    With `bins=None`, the per-visitor points instead: value, score, segment and
+    activity (the point size), for populations small enough to plot.
+    """
+    if bins is None:
+        return scored.select("visitorid", "clv_estimate", "churn_probability", "risk_segment", "total_events")
     rng = _ranges(scored, ["clv_estimate"])["clv_estimate"]
     lo, hi = F.lit(rng[0]).cast("double"), F.lit(rng[1]).cast("double")
     return scored.groupBy(
@@ -282,8 +288,13 @@ def clv_risk_map(scored: DataFrame, bins: int = 20) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("users"), F.sum("total_events").cast("double").alias("weight"))
 
 
-def rfm_map(scored: DataFrame, bins: int = 20) -> DataFrame:
-    """Visitors, mean score and summed value per (recency bin, frequency bin) cell of a grid."""
+def rfm_map(scored: DataFrame, bins: int | None = 20) -> DataFrame:
+    """Visitors, mean score and summed value per (recency bin, frequency bin) cell of a grid.
+
+    With `bins=None`, the per-visitor points: recency, frequency, score and value.
+    """
+    if bins is None:
+        return scored.select("visitorid", "recency", "frequency", "churn_probability", "clv_estimate")
     rng = _ranges(scored, ["recency", "frequency"])
     r_lo, r_hi = (F.lit(v).cast("double") for v in rng["recency"])
     f_lo, f_hi = (F.lit(v).cast("double") for v in rng["frequency"])

@@ -195,13 +195,29 @@ def load_events(
     on_invalid: str = "drop",
     seed: int = 42,
     unit: str = "ms",
+    fallback: bool = False,
 ) -> LoadedEvents:
     """Pick the reader by suffix, validate, clean times, and optionally sample visitors.
 
     `.csv` paths are read as CSV text, `.parquet` paths as Parquet; any other
-    suffix is rejected. Unlike an interactive tool this never substitutes
-    invented data for an input that fails to load: the error is raised.
+    suffix is rejected. A failed load raises; only with `fallback=True` does it
+    log a warning and return the synthetic demo log instead.
     """
+    try:
+        return _load_events(spark, path, sample_size, on_invalid, seed, unit)
+    except Exception:
+        if not fallback:
+            raise
+        log.warning("could not load %s; using the synthetic demo event log", path, exc_info=True)
+        from churnkit.sources.synthetic import synthetic_events
+
+        events = synthetic_events(spark, seed=seed)
+        return LoadedEvents(events, measure_timestamps(events))
+
+
+def _load_events(
+    spark: SparkSession, path: str, sample_size: int | None, on_invalid: str, seed: int, unit: str
+) -> LoadedEvents:
     lowered = path.rstrip("/").lower()
     if lowered.endswith(".csv"):
         events = read_events_csv(spark, path).select(*C.EVENT_COLUMNS)

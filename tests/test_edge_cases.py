@@ -198,3 +198,21 @@ def test_weekly_trend_counts_unscored_visitors(spark):
     assert len(trend) == 1
     assert trend[0]["week_start"] == dt.date(2022, 1, 3) and trend[0]["active_users"] == 2
     assert trend[0]["avg_churn_probability"] == 0.0
+
+
+def test_synthetic_log_shape_and_fallback(spark):
+    from churnkit.sources.synthetic import synthetic_events
+
+    ev = synthetic_events(spark, n_users=100, n_events=2000, seed=42)
+    rows = ev.collect()
+    assert len(rows) == 2000
+    assert len({r["visitorid"] for r in rows}) <= 100
+    assert all(100_000 <= r["visitorid"] <= 999_998 for r in rows)
+    assert all((r["transactionid"] is not None) == (r["event"] == "transaction") for r in rows)
+    mix = {e: sum(r["event"] == e for r in rows) / len(rows) for e in ("view", "addtocart", "transaction")}
+    assert 0.5 < mix["view"] < 0.7 and 0.1 < mix["addtocart"] < 0.3
+    assert sorted(tuple(r) for r in synthetic_events(spark, 100, 2000, 42).repartition(5).collect()) == sorted(
+        tuple(r) for r in rows
+    )
+    loaded = SRC.load_events(spark, "/nowhere/events.parquet", fallback=True)
+    assert loaded.events.count() == 50_000
