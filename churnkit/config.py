@@ -107,6 +107,9 @@ class ModelParams:
     clv: ClvParams = field(default_factory=ClvParams)
     # Exact cut points by default; approximate ones for very large populations.
     approximate_quantiles: bool = False
+    # Largest population whose exact cut points one task may merge; larger ones are
+    # selected by distributed bracketing instead.
+    exact_quantile_bound: int = 2_000_000
 
 
 DEFAULT_THRESHOLD = 0.7

@@ -82,30 +82,42 @@ class ChurnModel:
         return cls(rollup, params, stats)
 
     @staticmethod
-    def _quantiles(df: DataFrame, specs: list[QuantileSpec], approximate: bool, rows: int) -> dict:
-        if approximate:
+    def _quantiles(df: DataFrame, specs: list[QuantileSpec], params: C.ModelParams, rows: int) -> dict:
+        if params.approximate_quantiles:
             return approx_quantiles(df, specs)
-        return exact_quantiles(df, specs, rows_at_most=rows)
+        return exact_quantiles(df, specs, max_bracket=params.exact_quantile_bound, rows_at_most=rows)
 
     @classmethod
     def _population(cls, rollup: DataFrame, params: C.ModelParams) -> PopulationStats:
         eligible = F.col("visitorid").isNotNull() & (F.col("event_count") >= params.min_events)
-        head = rollup.agg(
+        head_aggs = [
             F.max("last_activity").alias("as_of"),
             F.count_if(eligible).alias("users"),
             F.min(F.when(eligible, F.col("last_activity"))).alias("oldest_last"),
-        ).first()
+        ]
+        # When the whole rollup is within the exact bound, the caps join the first pass.
+        caps_now = not params.approximate_quantiles and rollup.count() <= params.exact_quantile_bound
+        if caps_now:
+            n = F.when(eligible, F.col("event_count").cast("double"))
+            freq = M.frequency("event_count", M.activity_span("first_activity", "last_activity"))
+            head_aggs += [
+                F.percentile(n, 0.99).alias("p99_events"),
+                F.percentile(F.when(eligible, freq), 0.99).alias("p99_frequency"),
+            ]
+        head = rollup.agg(*head_aggs).first()
         stats = PopulationStats(as_of=head["as_of"], users=int(head["users"]))
         if stats.users == 0:
             return stats
-        approx = params.approximate_quantiles
         raw = unclipped_features(rollup, cls._as_of_lit(stats), params.min_events, params.clv)
-        caps = cls._quantiles(
-            raw,
-            [QuantileSpec("p99_events", "total_events", 0.99), QuantileSpec("p99_frequency", "frequency", 0.99)],
-            approx,
-            stats.users,
-        )
+        if caps_now:
+            caps = {"p99_events": head["p99_events"], "p99_frequency": head["p99_frequency"]}
+        else:
+            caps = cls._quantiles(
+                raw,
+                [QuantileSpec("p99_events", "total_events", 0.99), QuantileSpec("p99_frequency", "frequency", 0.99)],
+                params,
+                stats.users,
+            )
         # The largest clipped frequency is the cap itself, which never exceeds the maximum.
         stats = replace(stats, max_frequency=caps["p99_frequency"], **caps)
         feats = clipped_features(raw, _lit(stats.p99_events, "double"), _lit(stats.p99_frequency, "double"))
@@ -124,7 +136,7 @@ class ChurnModel:
                 QuantileSpec("median_frequency", "frequency", 0.50),
                 QuantileSpec("p75_clv", "clv_estimate", 0.75),
             ],
-            approx,
+            params,
             stats.users,
         )
         return replace(stats, **cuts)

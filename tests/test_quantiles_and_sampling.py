@@ -79,3 +79,15 @@ def test_large_sample_path_picks_the_same_visitors(spark, sf001, monkeypatch):
     assert large.count() == 300 and small.exceptAll(large).count() == 0
     everyone = E.sample_users(ev, 10**9, seed=1).select("visitorid").distinct().count()
     assert everyone == ev.where(F.col("visitorid").isNotNull()).select("visitorid").distinct().count()
+
+
+def test_model_cut_points_agree_on_the_large_population_path(spark, sf001):
+    from churnkit import config as C
+    from churnkit.plans import jobs
+    from churnkit.plans.model import ChurnModel
+
+    small = jobs.model(spark, sf001).stats
+    large = ChurnModel.fit(jobs.valid_events(spark, sf001), C.ModelParams(exact_quantile_bound=50)).stats
+    for name in ("p99_events", "p99_frequency", "q60_churn", "q85_churn", "median_frequency", "p75_clv"):
+        assert getattr(large, name) == pytest.approx(getattr(small, name), rel=1e-12, abs=1e-12), name
+    assert (large.users, large.score_min, large.score_max) == (small.users, small.score_min, small.score_max)
