@@ -1,0 +1,101 @@
+"""Run the report settings that analysts stored as dashboard requests.
+
+Each request names a minimum event count, an at-risk threshold, an optional
+date range and a list of risk segments. One visitor rollup is written once and
+shared by every request; one model is fitted per distinct minimum event count
+(at most ten); every request of that model is then answered in a single pass
+of conditional aggregates. Active visitors per date range come from one pass
+over (visitor, day) rows. The request list is checked to be bounded before it
+reaches the driver.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnkit import config as C
+from churnkit.functions.metrics import calendar_date
+from churnkit.operators.activity import visitor_rollup
+from churnkit.plans.checkpoints import materialize
+from churnkit.plans.model import ChurnModel
+
+MAX_REQUESTS = 10_000
+
+OUTPUT_SCHEMA = (
+    "request_id bigint, min_events int, churn_threshold double, total_users bigint, at_risk_users bigint, "
+    "churn_rate double, revenue_at_risk double, active_users bigint, segment_users bigint"
+)
+
+
+def _requests(requests: DataFrame) -> list:
+    n = requests.count()
+    if n > MAX_REQUESTS:
+        raise ValueError(f"{n} dashboard requests, more than the {MAX_REQUESTS} one run may answer")
+    return requests.orderBy("request_id").collect()
+
+
+def _active_visitors(events: DataFrame, rows: list) -> dict[int, int]:
+    """Distinct visitors per request date range (start 00:00:00.000 to end 23:59:59.000)."""
+    days = (
+        events.where(F.col("visitorid").isNotNull())
+        .groupBy("visitorid", calendar_date("timestamp").alias("d"))
+        .agg(F.min("timestamp").alias("first"))
+    )
+    flags = []
+    for i, r in enumerate(rows):
+        start, end = r["start_date"], r["end_date"]
+        if start is None or end is None:
+            cond = F.lit(True)
+        else:
+            last = F.lit(f"{end.isoformat()} 23:59:59").cast("timestamp_ntz")
+            cond = (F.col("d") >= F.lit(start)) & (F.col("d") <= F.lit(end)) & (F.col("first") <= last)
+        flags.append(F.max(cond.cast("int")).alias(f"a{i}"))
+    per_visitor = days.groupBy("visitorid").agg(*flags)
+    totals = per_visitor.agg(*[F.coalesce(F.sum(f"a{i}"), F.lit(0)).alias(f"a{i}") for i in range(len(rows))]).first()
+    return {i: int(totals[f"a{i}"]) for i in range(len(rows))}
+
+
+def dashboard_request_overview(events: DataFrame, requests: DataFrame, clv: C.ClvParams = C.ClvParams()) -> DataFrame:
+    """One row per stored request: headline figures at its settings, active and listed visitors."""
+    rows = _requests(requests)
+    spark = events.sparkSession
+    if not rows:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    rollup = materialize(visitor_rollup(events), "visitor_rollup")
+    active = _active_visitors(events, rows)
+    out = []
+    for m in sorted({int(r["min_events"]) for r in rows}):
+        model = ChurnModel.fit_materialized(rollup, C.ModelParams(min_events=m, clv=clv))
+        mine = [(i, r) for i, r in enumerate(rows) if int(r["min_events"]) == m]
+        p, value = F.col("churn_probability"), F.col("clv_estimate")
+        aggs = [F.count(F.lit(1)).alias("users")]
+        for i, r in mine:
+            risk = p > F.lit(float(r["churn_threshold"]))
+            segs = list(r["segments"] or [])
+            listed = F.col("risk_segment").isin(segs) if segs else F.lit(True)
+            aggs += [
+                F.count_if(risk).alias(f"n{i}"),
+                F.coalesce(F.sum(F.when(risk, value * p)), F.lit(0.0)).alias(f"r{i}"),
+                F.count_if(listed).alias(f"s{i}"),
+            ]
+        got = model.scored().agg(*aggs).first()
+        users = int(got["users"])
+        for i, r in mine:
+            n = int(got[f"n{i}"])
+            out.append(
+                (
+                    int(r["request_id"]),
+                    m,
+                    float(r["churn_threshold"]),
+                    users,
+                    n,
+                    n / users if users else 0.0,
+                    float(got[f"r{i}"]),
+                    active[i],
+                    int(got[f"s{i}"]),
+                )
+            )
+    return spark.createDataFrame(out, OUTPUT_SCHEMA)

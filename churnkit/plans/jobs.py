@@ -360,3 +360,14 @@ def approx_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekly_churn_trend(valid_events(spark, data_dir), model(spark, data_dir).scores(), approximate=True)
+
+
+# -- stored dashboard requests -----------------------------------------------------------
+
+
+def dashboard_request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored dashboard request answered at its own settings."""
+    from churnkit.plans.dashboard import dashboard_request_overview as run
+
+    requests = spark.read.parquet(f"{data_dir.rstrip('/')}/dashboard_requests.parquet")
+    return run(valid_events(spark, data_dir), requests)

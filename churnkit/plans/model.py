@@ -76,10 +76,13 @@ class ChurnModel:
     @classmethod
     def fit_rollup(cls, rollup: DataFrame, params: C.ModelParams | None = None) -> "ChurnModel":
         """Fit on a visitor rollup (see `churnkit.operators.activity.visitor_rollup`)."""
+        return cls.fit_materialized(materialize(rollup, "visitor_rollup"), params)
+
+    @classmethod
+    def fit_materialized(cls, rollup: DataFrame, params: C.ModelParams | None = None) -> "ChurnModel":
+        """Fit on a rollup already written to shared storage, e.g. to fit several settings on one rollup."""
         params = params or C.ModelParams()
-        rollup = materialize(rollup, "visitor_rollup")
-        stats = cls._population(rollup, params)
-        return cls(rollup, params, stats)
+        return cls(rollup, params, cls._population(rollup, params))
 
     @staticmethod
     def _quantiles(df: DataFrame, specs: list[QuantileSpec], params: C.ModelParams, rows: int) -> dict:

@@ -148,3 +148,21 @@ def test_stored_table_is_replaced_whole(spark, sf001):
     a = sorted(tuple(r) for r in first.collect())
     b = sorted(tuple(r) for r in spark.table("churnkit_scored_users").collect())
     assert a == b and len(b) == jobs.model(spark, sf001).stats.users
+
+
+def test_dashboard_requests_match_one_request_at_a_time(spark, sf001):
+    from churnkit.operators import events as E
+    from churnkit.plans.model import ChurnModel
+
+    got = {r["request_id"]: r for r in jobs.dashboard_request_overview(spark, sf001).collect()}
+    requests = spark.read.parquet(os.path.join(sf001, "dashboard_requests.parquet")).orderBy("request_id").collect()
+    assert len(got) == len(requests)
+    events = jobs.valid_events(spark, sf001)
+    for r in requests[:5]:
+        model = ChurnModel.fit(events, C.ModelParams(min_events=r["min_events"]))
+        one = R.churn_overview(model.scores(), r["churn_threshold"]).first()
+        g = got[r["request_id"]]
+        assert (g["total_users"], g["at_risk_users"]) == (one["total_users"], one["at_risk_users"])
+        assert g["revenue_at_risk"] == pytest.approx(one["revenue_at_risk"])
+        assert g["active_users"] == E.active_users(events, r["start_date"], r["end_date"]).first()[0]
+        assert g["segment_users"] == R.filter_risk_segments(model.scored(), list(r["segments"])).count()
