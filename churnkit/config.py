@@ -1,7 +1,7 @@
 """Parameters and fixed vocabulary of the churn model.
 
-Every number here is a default that callers may override; the texts are part of
-the output contract of the reports, so they are kept verbatim in one place.
+Every number here is a default that callers may override; the texts appear
+verbatim in the reports, so they are kept together in one place.
 """
 
 from __future__ import annotations
