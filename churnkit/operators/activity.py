@@ -135,16 +135,45 @@ def user_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def event_type_counts(events: DataFrame) -> DataFrame:
-    """Per non-NULL visitor: rows whose event is exactly `view`, `addtocart` or `transaction`."""
-    return (
-        events.where(F.col("visitorid").isNotNull())
-        .groupBy("visitorid")
-        .agg(
-            F.count_if(_is(C.VIEW)).alias("view"),
-            F.count_if(_is(C.ADD_TO_CART)).alias("addtocart"),
-            F.count_if(_is(C.TRANSACTION)).alias("transaction"),
-        )
+def event_type_counts(events: DataFrame, all_types: bool = False) -> DataFrame:
+    """Per non-NULL visitor: rows whose event is exactly `view`, `addtocart` or `transaction`.
+
+    With `all_types=True`, one more column `event=<value>` per other non-NULL
+    event value as well (a pivot over the listed distinct values, which Spark
+    caps by `spark.sql.pivotMaxValues`); the three named columns always exist,
+    gaps are 0.
+    """
+    known = [
+        F.count_if(_is(C.VIEW)).alias("view"),
+        F.count_if(_is(C.ADD_TO_CART)).alias("addtocart"),
+        F.count_if(_is(C.TRANSACTION)).alias("transaction"),
+    ]
+    named = events.where(F.col("visitorid").isNotNull()).groupBy("visitorid").agg(*known)
+    if not all_types:
+        return named
+    counts = event_value_counts(events).where(
+        F.col("event").isNotNull() & ~F.col("event").isin(C.VIEW, C.ADD_TO_CART, C.TRANSACTION)
+    )
+    cap = int(events.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    values = [r["event"] for r in counts.select("event").distinct().orderBy("event").limit(cap + 1).collect()]
+    if len(values) > cap:
+        raise ValueError(f"more than {cap} distinct event values; raise spark.sql.pivotMaxValues to pivot them all")
+    if not values:
+        return named
+    # Column names resolve case-insensitively, so each value gets its own `event=<value>` name.
+    names, seen = [], set()
+    for v in values:
+        name = f"event={v}"
+        while name.lower() in seen or name.lower() in ("view", "addtocart", "transaction"):
+            name += "'"
+        seen.add(name.lower())
+        names.append(name)
+    wide = counts.groupBy("visitorid").pivot("event", values).agg(F.sum("events")).toDF("visitorid", *names)
+    joined = named.join(wide, "visitorid", "left")
+    quoted = [f"`{n.replace('`', '``')}`" for n in names]
+    return joined.select(
+        "visitorid", "view", "addtocart", "transaction",
+        *[F.coalesce(F.col(q), F.lit(0)).cast("bigint").alias(n) for q, n in zip(quoted, names)],
     )
 
 

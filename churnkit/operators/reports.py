@@ -315,9 +315,14 @@ def filter_risk_segments(scored: DataFrame, segments: list[str] | tuple[str, ...
     return scored.where(F.col("risk_segment").isin(list(segments)))
 
 
+def user_action_report(scored: DataFrame) -> DataFrame:
+    """Per visitor: value, score, inactivity, activity, cause, action and segment."""
+    return scored.select(*C.ACTION_REPORT_COLUMNS)
+
+
 def segment_action_report(scored: DataFrame, segments: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Action list of the chosen segments: value, score, inactivity, activity, cause and action."""
-    return filter_risk_segments(scored, segments).select(*C.ACTION_REPORT_COLUMNS)
+    return user_action_report(filter_risk_segments(scored, segments))
 
 
 def segment_cause_matrix(scored: DataFrame, threshold: float = C.DEFAULT_THRESHOLD) -> DataFrame:

@@ -26,7 +26,8 @@ from churnkit.operators import reports as R
 from churnkit.operators import scenarios as S
 from churnkit.plans.checkpoints import run_id, store_root
 from churnkit.plans.model import ChurnModel
-from churnkit.plans.store import export_csv, store_scored_users
+from churnkit.plans import store as ST
+from churnkit.plans.store import store_scored_users
 from churnkit.sources import events as SRC
 from churnkit.sources import uploads as UP
 
@@ -287,23 +288,15 @@ def _export_dir(spark: SparkSession) -> str:
 
 
 def export_high_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = R.at_risk_users(model(spark, data_dir).scored(), C.DEFAULT_THRESHOLD)
-    return export_csv(rows, _export_dir(spark), "high_risk_users")
+    return ST.export_high_risk_users(model(spark, data_dir).scored(), _export_dir(spark), C.DEFAULT_THRESHOLD)
 
 
 def export_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_csv(model(spark, data_dir).scored(), _export_dir(spark), "user_features")
+    return ST.export_user_features(model(spark, data_dir).scored(), _export_dir(spark))
 
 
 def export_segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = R.segment_action_report(model(spark, data_dir).scored(), ACTION_SEGMENTS)
-    return export_csv(rows, _export_dir(spark), segment_export_name(ACTION_SEGMENTS))
-
-
-def segment_export_name(segments) -> str:
-    """`filtered_users_<segments in lower snake case>`, or `filtered_users_all_data` for none."""
-    label = "_".join(s.replace(" ", "_").lower() for s in segments) if segments else "all_data"
-    return f"filtered_users_{label}"
+    return ST.export_segment_users(model(spark, data_dir).scored(), _export_dir(spark), ACTION_SEGMENTS)
 
 
 # -- uploads ---------------------------------------------------------------------------

@@ -61,3 +61,23 @@ def export_csv(df: DataFrame, out_dir: str, name: str, day: dt.date | None = Non
     }
     df.write.mode("errorifexists").options(**options).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**options).csv(path)
+
+
+def export_high_risk_users(scored: DataFrame, out_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Export visitors with a churn score above `threshold`, every column, as `high_risk_users_YYYYMMDD`."""
+    from pyspark.sql import functions as F
+
+    return export_csv(scored.where(F.col("churn_probability") > F.lit(float(threshold))), out_dir, "high_risk_users")
+
+
+def export_user_features(scored: DataFrame, out_dir: str) -> DataFrame:
+    """Export every scored visitor, every column, as `user_features_YYYYMMDD`."""
+    return export_csv(scored, out_dir, "user_features")
+
+
+def export_segment_users(scored: DataFrame, out_dir: str, segments=()) -> DataFrame:
+    """Export the action list of the listed segments as `filtered_users_<segments>_YYYYMMDD`."""
+    from churnkit.operators.reports import segment_action_report
+
+    label = "_".join(s.replace(" ", "_").lower() for s in segments) if segments else "all_data"
+    return export_csv(segment_action_report(scored, segments), out_dir, f"filtered_users_{label}")
