@@ -449,6 +449,125 @@ UNION ALL
 SELECT "timestamp", visitorid, event, itemid, transactionid FROM ({INGEST_CSV_UPLOADS_SQL})
 """
 
+FEATURE_DISTRIBUTION_BY_SEGMENT_SQL = f"""
+WITH sc AS ({SCORED_USERS_SQL}),
+x AS (SELECT risk_segment, CAST(recency AS DOUBLE) AS x FROM sc),
+q AS (
+  SELECT risk_segment, count(*) AS users, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS med,
+         quantile_cont(x, 0.75) AS q3
+  FROM x GROUP BY risk_segment
+),
+w AS (
+  SELECT x.risk_segment,
+         min(x.x) FILTER (WHERE x.x >= q.q1 - 15e-1 * (q.q3 - q.q1)) AS lw,
+         max(x.x) FILTER (WHERE x.x <= q.q3 + 15e-1 * (q.q3 - q.q1)) AS uw
+  FROM x JOIN q USING (risk_segment) GROUP BY x.risk_segment
+),
+o AS (
+  SELECT x.risk_segment, count(*) FILTER (WHERE x.x < w.lw OR x.x > w.uw) AS outliers
+  FROM x JOIN w USING (risk_segment) GROUP BY x.risk_segment
+)
+SELECT q.risk_segment, 'recency' AS feature, CAST(q.users AS BIGINT) AS users, q.q1, q.med AS median, q.q3,
+  q.q3 - q.q1 AS iqr, w.lw AS lower_whisker, w.uw AS upper_whisker, CAST(o.outliers AS BIGINT) AS outliers
+FROM q JOIN w USING (risk_segment) JOIN o USING (risk_segment)
+"""
+
+CLV_RISK_MAP_SQL = f"""
+WITH sc AS ({SCORED_USERS_SQL}), r AS (SELECT min(clv_estimate) AS lo, max(clv_estimate) AS hi FROM sc),
+b AS (
+  SELECT risk_segment, least(CAST(floor(churn_probability * 20) AS INTEGER) + 1, 20) AS p_bin,
+    CASE WHEN hi > lo
+         THEN least(greatest(CAST(floor(20 * (clv_estimate - lo) / (hi - lo)) AS INTEGER) + 1, 1), 20)
+         ELSE 1 END AS clv_bin,
+    total_events
+  FROM sc, r
+)
+SELECT risk_segment, p_bin, clv_bin, CAST(count(*) AS BIGINT) AS users, CAST(sum(total_events) AS DOUBLE) AS weight
+FROM b GROUP BY risk_segment, p_bin, clv_bin
+"""
+
+RFM_MAP_SQL = f"""
+WITH sc AS ({SCORED_USERS_SQL}),
+r AS (SELECT CAST(min(recency) AS DOUBLE) AS rl, CAST(max(recency) AS DOUBLE) AS rh,
+             min(frequency) AS fl, max(frequency) AS fh FROM sc),
+b AS (
+  SELECT
+    CASE WHEN rh > rl
+         THEN least(greatest(CAST(floor(20 * (CAST(recency AS DOUBLE) - rl) / (rh - rl)) AS INTEGER) + 1, 1), 20)
+         ELSE 1 END AS recency_bin,
+    CASE WHEN fh > fl
+         THEN least(greatest(CAST(floor(20 * (frequency - fl) / (fh - fl)) AS INTEGER) + 1, 1), 20)
+         ELSE 1 END AS frequency_bin,
+    churn_probability, clv_estimate
+  FROM sc, r
+)
+SELECT recency_bin, frequency_bin, CAST(count(*) AS BIGINT) AS users, avg(churn_probability) AS avg_churn_probability,
+  sum(clv_estimate) AS total_clv
+FROM b GROUP BY recency_bin, frequency_bin
+"""
+
+# Every stored scenario scored against every visitor, with the scenario's own range.
+_GRID_SCORES = f"""
+sc AS ({CHURN_SCORES_SQL}),
+fmax AS (SELECT max(frequency) AS fmax FROM sc),
+x AS (
+  SELECT g.scenario_id, g.scenario_name, g.churn_threshold AS thr, sc.total_events, sc.frequency,
+    sc.conversion_rate, sc.cart_abandonment_rate, sc.total_transactions,
+    sc.recency * (1e0 - g.recency_reduction / 100e0) AS rec,
+    sc."transaction" * (1e0 + g.transaction_increase / 100e0) AS tx,
+    g.avg_transaction_value AS atv, g.decay_factor AS df, g.base_event_value AS bev
+  FROM sc CROSS JOIN scenario_grid g
+),
+y AS (
+  SELECT x.*,
+    greatest(CASE WHEN tx = 0 THEN total_events * bev ELSE tx * atv * exp(-rec / df) END, 10e0) AS clv,
+    least(rec / 90e0, 1e0) * 2e-1 + (1e0 - frequency / (fmax + 1e0)) * 4e-1
+      + (1e0 - conversion_rate) * 25e-2 + cart_abandonment_rate * 15e-2 AS s0
+  FROM x, fmax
+),
+z AS (SELECT *, CASE WHEN rec > 90 AND total_transactions = 0 THEN s0 * 13e-1 ELSE s0 END AS s FROM y),
+rng AS (SELECT scenario_id, min(s) AS lo, max(s) AS hi FROM z GROUP BY scenario_id),
+p AS (
+  SELECT z.*, CASE WHEN rng.hi > rng.lo THEN (z.s - rng.lo) / (rng.hi - rng.lo) ELSE 0e0 END AS prob
+  FROM z JOIN rng USING (scenario_id)
+)
+"""
+
+SCENARIO_GRID_COMPARISON_SQL = f"""
+WITH {_GRID_SCORES},
+base AS (SELECT avg(clv_estimate) AS b FROM sc),
+a AS (
+  SELECT scenario_id, any_value(scenario_name) AS scenario_name, count(*) AS users,
+    count(*) FILTER (WHERE prob > thr) AS n,
+    coalesce(sum(clv * prob) FILTER (WHERE prob > thr), 0e0) AS rev, avg(clv) AS avg_clv
+  FROM p GROUP BY scenario_id
+)
+SELECT scenario_id, scenario_name, CAST(n AS BIGINT) AS at_risk_users,
+  CASE WHEN users > 0 THEN CAST(n AS DOUBLE) / users ELSE 0e0 END AS churn_rate,
+  rev AS revenue_at_risk,
+  CASE WHEN n > 0 THEN rev / n ELSE 0e0 END AS revenue_per_at_risk_user,
+  avg_clv, (SELECT b FROM base) AS base_avg_clv
+FROM a
+"""
+
+SCENARIO_THRESHOLD_SURFACE_SQL = f"""
+WITH {_GRID_SCORES},
+t AS (SELECT 1e-1 + i * 1e-1 AS threshold FROM range(0, 9) r(i)),
+ids AS (SELECT scenario_id FROM scenario_grid)
+SELECT ids.scenario_id, t.threshold,
+  CAST((SELECT count(*) FROM p WHERE p.scenario_id = ids.scenario_id AND p.prob > t.threshold) AS BIGINT)
+    AS users_at_risk,
+  coalesce((SELECT sum(clv * prob) FROM p WHERE p.scenario_id = ids.scenario_id AND p.prob > t.threshold), 0e0)
+    AS revenue_at_risk
+FROM ids CROSS JOIN t
+"""
+
+STREAMING_USER_DAY_COUNTS_SQL = f"""
+WITH ev AS ({VALID_EVENTS_SQL})
+SELECT visitorid, CAST("timestamp" AS DATE) AS activity_date, CAST(count(*) AS BIGINT) AS events
+FROM ev WHERE visitorid IS NOT NULL GROUP BY visitorid, activity_date
+"""
+
 QUERIES = {
     "ingest_event_parquet": VALID_EVENTS_SQL,
     "timestamp_quality": TIMESTAMP_QUALITY_SQL,
@@ -493,4 +612,15 @@ QUERIES = {
     "upload_validation_report": UPLOAD_VALIDATION_REPORT_SQL,
     "ingest_csv_uploads": INGEST_CSV_UPLOADS_SQL,
     "incremental_upload_append": INCREMENTAL_UPLOAD_APPEND_SQL,
+    "feature_distribution_by_segment": FEATURE_DISTRIBUTION_BY_SEGMENT_SQL,
+    "clv_risk_map": CLV_RISK_MAP_SQL,
+    "rfm_map": RFM_MAP_SQL,
+    "scenario_grid_comparison": SCENARIO_GRID_COMPARISON_SQL,
+    "scenario_threshold_surface": SCENARIO_THRESHOLD_SURFACE_SQL,
+    # A stream drained to its end holds what the batch job computes.
+    "streaming_event_ingest": VALID_EVENTS_SQL,
+    "streaming_user_activity": USER_ACTIVITY_SQL,
+    "streaming_user_day_counts": STREAMING_USER_DAY_COUNTS_SQL,
+    "streaming_churn_overview": CHURN_OVERVIEW_SQL,
+    "streaming_upload_ingest": INGEST_CSV_UPLOADS_SQL,
 }
