@@ -88,9 +88,9 @@ def clv_estimate(
     return F.greatest(raw.cast("double"), F.lit(C.CLV_FLOOR))
 
 
-def bounce_flag(events: Column | str, min_events: int) -> Column:
+def bounce_flag(events: Column | str, min_events: int | Column) -> Column:
     """1 when the visitor has exactly the minimum number of events."""
-    return (_c(events) == F.lit(min_events)).cast("long")
+    return (_c(events) == (min_events if isinstance(min_events, Column) else F.lit(min_events))).cast("long")
 
 
 def return_visitor(sessions: Column | str) -> Column:

@@ -43,12 +43,12 @@ SCORE_COLUMNS = FEATURE_COLUMNS + ("churn_probability",)
 SCORED_COLUMNS = SCORE_COLUMNS + ("churn_cause", "recommendation", "risk_segment")
 
 
-def eligible_visitors(rollup: DataFrame, min_events: int) -> DataFrame:
+def eligible_visitors(rollup: DataFrame, min_events: int | Column) -> DataFrame:
     """Rollup rows of non-NULL visitors with at least `min_events` events."""
     return rollup.where(F.col("visitorid").isNotNull() & (F.col("event_count") >= min_events))
 
 
-def unclipped_features(rollup: DataFrame, as_of: Column, min_events: int, clv: C.ClvParams) -> DataFrame:
+def unclipped_features(rollup: DataFrame, as_of: Column, min_events: int | Column, clv: C.ClvParams) -> DataFrame:
     """Features before the p99 caps; `total_events` is still the raw event count."""
     n = F.col("event_count")
     span = M.activity_span("first_activity", "last_activity")
@@ -78,14 +78,19 @@ def clip_upper(col: str, cap: Column) -> Column:
     return F.when(cap.isNotNull() & (c > cap), cap).otherwise(c)
 
 
-def clipped_features(unclipped: DataFrame, p99_events: Column, p99_frequency: Column) -> DataFrame:
-    """Apply the p99 caps to `total_events` and `frequency`, last of all feature steps."""
+def clipped_features(
+    unclipped: DataFrame, p99_events: Column, p99_frequency: Column, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Apply the p99 caps to `total_events` and `frequency`, last of all feature steps.
+
+    Returns the feature columns, plus any columns named in `keep`.
+    """
     return unclipped.withColumns(
         {
             "total_events": clip_upper("total_events", p99_events).cast("double"),
             "frequency": clip_upper("frequency", p99_frequency).cast("double"),
         }
-    ).select(*FEATURE_COLUMNS)
+    ).select(*FEATURE_COLUMNS, *keep)
 
 
 def impute_score_inputs(features: DataFrame, max_recency: Column) -> dict[str, Column]:

@@ -299,19 +299,18 @@ def _exact_on_long(long: DataFrame, requests: list, accuracy: int, max_bracket:
 
 
 def _small_on_long(long: DataFrame, requests: list) -> dict:
-    """Every key holds at most the bracket bound: one `percentile` per key answers exactly."""
-    keys = sorted({key for _, key, _ in requests})
-    aggs = []
-    for key in keys:
-        qs = [q for _, k, q in requests if k == key]
-        aggs.append(F.percentile(F.when(F.col("k") == key, F.col("v").cast("double")), qs).alias(f"k{key}"))
-    row = long.agg(*aggs).first()
+    """Every key holds at most the bracket bound: one `percentile` per key answers exactly.
+
+    Grouped by key, so each row meets one aggregate buffer; the merge of a
+    key's values happens in one task, which the bound keeps small.
+    """
+    qs = sorted({q for _, _, q in requests})
+    rows = long.groupBy("k").agg(F.percentile(F.col("v").cast("double"), qs).alias("p")).collect()
+    found = {r["k"]: dict(zip(qs, r["p"])) for r in rows}
     out = {}
-    for key in keys:
-        mine = [name for name, k, _ in requests if k == key]
-        vals = row[f"k{key}"] or [None] * len(mine)
-        for name, v in zip(mine, vals):
-            out[name] = None if v is None else float(v)
+    for name, key, q in requests:
+        v = found.get(key, {}).get(q)
+        out[name] = None if v is None else float(v)
     return out
 
 

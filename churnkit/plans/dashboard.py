@@ -66,36 +66,44 @@ def dashboard_request_overview(events: DataFrame, requests: DataFrame, clv: C.Cl
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     rollup = materialize(visitor_rollup(events), "visitor_rollup")
     active = _active_visitors(events, rows)
+    settings = sorted({int(r["min_events"]) for r in rows})
+    models = ChurnModel.fit_settings(rollup, [C.ModelParams(min_events=m, clv=clv) for m in settings])
+    # One pass over every model's scored rows, tagged by setting, answers every request.
+    tagged = None
+    for k, model in enumerate(models):
+        part = model.scored().select(
+            F.lit(k).alias("k"), "churn_probability", "clv_estimate", "risk_segment"
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    p, value, k = F.col("churn_probability"), F.col("clv_estimate"), F.col("k")
+    aggs = [F.count_if(k == i).alias(f"u{i}") for i in range(len(models))]
+    for j, r in enumerate(rows):
+        mine = k == settings.index(int(r["min_events"]))
+        risk = mine & (p > F.lit(float(r["churn_threshold"])))
+        segs = list(r["segments"] or [])
+        listed = mine & (F.col("risk_segment").isin(segs) if segs else F.lit(True))
+        aggs += [
+            F.count_if(risk).alias(f"n{j}"),
+            F.coalesce(F.sum(F.when(risk, value * p)), F.lit(0.0)).alias(f"r{j}"),
+            F.count_if(listed).alias(f"s{j}"),
+        ]
+    got = tagged.agg(*aggs).first()
     out = []
-    for m in sorted({int(r["min_events"]) for r in rows}):
-        model = ChurnModel.fit_materialized(rollup, C.ModelParams(min_events=m, clv=clv))
-        mine = [(i, r) for i, r in enumerate(rows) if int(r["min_events"]) == m]
-        p, value = F.col("churn_probability"), F.col("clv_estimate")
-        aggs = [F.count(F.lit(1)).alias("users")]
-        for i, r in mine:
-            risk = p > F.lit(float(r["churn_threshold"]))
-            segs = list(r["segments"] or [])
-            listed = F.col("risk_segment").isin(segs) if segs else F.lit(True)
-            aggs += [
-                F.count_if(risk).alias(f"n{i}"),
-                F.coalesce(F.sum(F.when(risk, value * p)), F.lit(0.0)).alias(f"r{i}"),
-                F.count_if(listed).alias(f"s{i}"),
-            ]
-        got = model.scored().agg(*aggs).first()
-        users = int(got["users"])
-        for i, r in mine:
-            n = int(got[f"n{i}"])
-            out.append(
-                (
-                    int(r["request_id"]),
-                    m,
-                    float(r["churn_threshold"]),
-                    users,
-                    n,
-                    n / users if users else 0.0,
-                    float(got[f"r{i}"]),
-                    active[i],
-                    int(got[f"s{i}"]),
-                )
+    for j, r in enumerate(rows):
+        m = int(r["min_events"])
+        users = int(got[f"u{settings.index(m)}"])
+        n = int(got[f"n{j}"])
+        out.append(
+            (
+                int(r["request_id"]),
+                m,
+                float(r["churn_threshold"]),
+                users,
+                n,
+                n / users if users else 0.0,
+                float(got[f"r{j}"]),
+                active[j],
+                int(got[f"s{j}"]),
             )
+        )
     return spark.createDataFrame(out, OUTPUT_SCHEMA)

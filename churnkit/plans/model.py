@@ -28,7 +28,7 @@ from churnkit.operators.features import (
     raw_score_column,
     unclipped_features,
 )
-from churnkit.operators.quantiles import QuantileSpec, approx_quantiles, exact_quantiles
+from churnkit.operators.quantiles import QuantileSpec, _exact_on_long, approx_quantiles, exact_quantiles
 from churnkit.plans.checkpoints import materialize
 
 
@@ -144,6 +144,117 @@ class ChurnModel:
         )
         return replace(stats, **cuts)
 
+    @classmethod
+    def fit_settings(cls, rollup: DataFrame, settings: list[C.ModelParams]) -> list["ChurnModel"]:
+        """Fit several settings on one materialized rollup with a fixed number of passes.
+
+        The settings (a short list) are paired with every rollup row by a
+        generator over a literal array, so each population figure of every
+        setting comes from one aggregate grouped by setting, and each exact
+        quantile from one keyed selection. Settings differ in `min_events`;
+        they share the CLV settings and quantile bound of the first one.
+        """
+        if not settings:
+            return []
+        first = settings[0]
+        entries = F.array(
+            *[F.struct(F.lit(i).alias("k"), F.lit(p.min_events).alias("m")) for i, p in enumerate(settings)]
+        )
+        x = rollup.select("*", F.inline(entries))
+        eligible = F.col("visitorid").isNotNull() & (F.col("event_count") >= F.col("m"))
+        heads = {
+            r["k"]: r
+            for r in x.groupBy("k")
+            .agg(
+                F.max("last_activity").alias("as_of"),
+                F.count_if(eligible).alias("users"),
+                F.min(F.when(eligible, F.col("last_activity"))).alias("oldest_last"),
+            )
+            .collect()
+        }
+        as_of = heads[0]["as_of"]
+        base = PopulationStats(as_of=as_of)
+        stats = {i: replace(base, users=int(heads[i]["users"])) for i in range(len(settings))}
+        live = [i for i in stats if stats[i].users > 0]
+        if not live:
+            return [cls(rollup, p, stats[i]) for i, p in enumerate(settings)]
+        bound = first.exact_quantile_bound
+
+        def by_setting(values: dict[int, object], dtype: str) -> Column:
+            arr = F.array(*[F.lit(values.get(i)).cast(dtype) for i in range(len(settings))])
+            return F.element_at(arr, F.col("k") + 1)
+
+        raw = unclipped_features(x, _lit(as_of, "timestamp_ntz"), F.col("m"), first.clv).where(F.col("k").isin(live))
+        long = raw.select(
+            F.explode(
+                F.array(
+                    F.struct((F.col("k") * 2).alias("k"), F.col("total_events").alias("v")),
+                    F.struct((F.col("k") * 2 + 1).alias("k"), F.col("frequency").alias("v")),
+                )
+            ).alias("e")
+        ).select("e.k", "e.v")
+        caps = _exact_on_long(long, [((i, c), 2 * i + c, 0.99) for i in live for c in (0, 1)], 10_000, bound, None)
+        for i in live:
+            stats[i] = replace(
+                stats[i],
+                p99_events=caps[(i, 0)],
+                p99_frequency=caps[(i, 1)],
+                max_frequency=caps[(i, 1)],
+                max_recency=(as_of - heads[i]["oldest_last"]) // dt.timedelta(days=1),
+            )
+        feats = clipped_features(
+            raw,
+            by_setting({i: stats[i].p99_events for i in live}, "double"),
+            by_setting({i: stats[i].p99_frequency for i in live}, "double"),
+            keep=("k",),
+        )
+        score = raw_score_column(
+            feats,
+            by_setting({i: stats[i].max_frequency for i in live}, "double"),
+            by_setting({i: stats[i].max_recency for i in live}, "bigint"),
+        )
+        ranges = {
+            r["k"]: r
+            for r in feats.select("k", score.alias("s"))
+            .groupBy("k")
+            .agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
+            .collect()
+        }
+        for i in live:
+            stats[i] = replace(stats[i], score_min=ranges[i]["lo"], score_max=ranges[i]["hi"])
+        prob = M.min_max_scale(
+            score,
+            by_setting({i: stats[i].score_min for i in live}, "double"),
+            by_setting({i: stats[i].score_max for i in live}, "double"),
+        )
+        cuts_long = feats.select(
+            F.explode(
+                F.array(
+                    F.struct((F.col("k") * 3).alias("k"), prob.alias("v")),
+                    F.struct((F.col("k") * 3 + 1).alias("k"), F.col("frequency").alias("v")),
+                    F.struct((F.col("k") * 3 + 2).alias("k"), F.col("clv_estimate").alias("v")),
+                )
+            ).alias("e")
+        ).select("e.k", "e.v")
+        wanted = []
+        for i in live:
+            wanted += [
+                ((i, "q60"), 3 * i, 0.60),
+                ((i, "q85"), 3 * i, 0.85),
+                ((i, "med"), 3 * i + 1, 0.5),
+                ((i, "p75"), 3 * i + 2, 0.75),
+            ]
+        cuts = _exact_on_long(cuts_long, wanted, 10_000, bound, None)
+        for i in live:
+            stats[i] = replace(
+                stats[i],
+                q60_churn=cuts[(i, "q60")],
+                q85_churn=cuts[(i, "q85")],
+                median_frequency=cuts[(i, "med")],
+                p75_clv=cuts[(i, "p75")],
+            )
+        return [cls(rollup, p, stats[i]) for i, p in enumerate(settings)]
+
     # -- literals ---------------------------------------------------------------------
 
     @staticmethod

@@ -91,3 +91,21 @@ def test_model_cut_points_agree_on_the_large_population_path(spark, sf001):
     for name in ("p99_events", "p99_frequency", "q60_churn", "q85_churn", "median_frequency", "p75_clv"):
         assert getattr(large, name) == pytest.approx(getattr(small, name), rel=1e-12, abs=1e-12), name
     assert (large.users, large.score_min, large.score_max) == (small.users, small.score_min, small.score_max)
+
+
+def test_fitting_several_settings_at_once_matches_one_at_a_time(spark, sf001):
+    from churnkit import config as C
+    from churnkit.operators.activity import visitor_rollup
+    from churnkit.plans import jobs
+    from churnkit.plans.checkpoints import materialize
+    from churnkit.plans.model import ChurnModel
+
+    events = jobs.valid_events(spark, sf001)
+    rollup = materialize(visitor_rollup(events))
+    settings = [C.ModelParams(min_events=m, exact_quantile_bound=b) for m in (1, 2, 7) for b in (2_000_000, 40)]
+    together = ChurnModel.fit_settings(rollup, settings)
+    for p, model in zip(settings, together):
+        alone = ChurnModel.fit_materialized(rollup, p).stats
+        for name in alone.__dataclass_fields__:
+            a, b = getattr(model.stats, name), getattr(alone, name)
+            assert a == pytest.approx(b, rel=1e-12, abs=1e-12) if isinstance(a, float) else a == b, (p, name)
