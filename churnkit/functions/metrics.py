@@ -28,8 +28,12 @@ def week_start(ts: Column | str) -> Column:
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
-    """Whole elapsed 24-hour periods from `start` to `end` (not calendar-day steps)."""
-    return F.timestamp_diff("DAY", _c(start), _c(end))
+    """Whole elapsed 24-hour periods from `start` to `end` (not calendar-day steps).
+
+    Subtracting zone-less timestamps gives an exact day-time interval, so the
+    session time zone (and its daylight-saving gaps) plays no part.
+    """
+    return F.extract(F.lit("DAY"), _c(end) - _c(start)).cast("bigint")
 
 
 def activity_span(first: Column | str, last: Column | str) -> Column:

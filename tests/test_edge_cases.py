@@ -216,3 +216,19 @@ def test_synthetic_log_shape_and_fallback(spark):
     )
     loaded = SRC.load_events(spark, "/nowhere/events.parquet", fallback=True)
     assert loaded.events.count() == 50_000
+
+
+def test_elapsed_days_ignore_the_session_time_zone(spark):
+    from churnkit.functions.metrics import elapsed_days
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 2022-03-13 02:00-03:00 does not exist on Los Angeles clocks.
+        df = spark.createDataFrame(
+            [(ts("2022-03-12 03:00:00"), ts("2022-03-13 02:45:00")), (ts("2022-03-12 10:00:00"), ts("2022-03-13 10:00:00"))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        assert [r[0] for r in df.select(elapsed_days("a", "b")).collect()] == [0, 1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
