@@ -1,12 +1,14 @@
 """Per-visitor activity aggregates of the event log.
 
-Plan shape: the log is first reduced to one row per (visitor, event time),
-then per (visitor, calendar day), then per visitor. Each step is a hash
-aggregate with a map-side partial stage, so a visitor holding a large share of
-all rows is spread over many tasks until it has been reduced to a few hundred
-partial rows. Distinct items and event values are deduplicated on
-(visitor, value) keys, which spreads a heavy visitor by value, and then
-counted. No step collects a visitor's values into one set.
+Plan shape: every additive measure (events, purchase ids, views, carts,
+purchases, first and last time) is reduced per (visitor, calendar day) and
+then per visitor. Each step is a hash aggregate with a map-side partial
+stage, so a visitor holding a large share of all rows shrinks to a few
+partial rows per task and day before anything is shuffled. Distinct counts
+(event times, event values, items) are deduplicated on (visitor, value) keys,
+which spreads a heavy visitor by value, and only then counted per visitor;
+the exchange that carries nearly one row per event holds just the 16-byte
+(visitor, time) key. No step collects a visitor's values into one set.
 """
 
 from __future__ import annotations
@@ -31,27 +33,12 @@ def visitor_day_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def time_partials(events: DataFrame) -> DataFrame:
-    """Valid events reduced to one row per (visitor, event time) with every additive count.
+def rollup_time_partials(per_time: DataFrame) -> DataFrame:
+    """(visitor, time) partials → (visitor, day) → visitor: counts, first and last time, day statistics.
 
-    The NULL visitor forms a group of its own so that the latest event time of
-    the whole log can be read off the rollup.
+    Used where partials per event time are kept anyway (the streaming
+    aggregates); each partial row is one distinct event time.
     """
-    return (
-        events.where(F.col("timestamp").isNotNull())
-        .groupBy("visitorid", "timestamp")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("transactionid").alias("ids"),
-            F.count_if(_is(C.VIEW)).alias("v"),
-            F.count_if(_is(C.ADD_TO_CART)).alias("c"),
-            F.count_if(_is(C.TRANSACTION)).alias("t"),
-        )
-    )
-
-
-def rollup_time_partials(per_time: DataFrame) -> DataFrame:
-    """(visitor, time) partials → (visitor, day) → visitor: counts, first and last time, day statistics."""
     per_day = per_time.groupBy("visitorid", calendar_date("timestamp").alias("day")).agg(
         F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("times"),
@@ -87,6 +74,35 @@ def _distinct_count(events: DataFrame, column: str, name: str) -> DataFrame:
     )
 
 
+def _day_rollup(events: DataFrame) -> DataFrame:
+    """Additive measures per (visitor, day), then per visitor; no distinct counts."""
+    per_day = (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy("visitorid", calendar_date("timestamp").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+            F.count("transactionid").alias("ids"),
+            F.count_if(_is(C.VIEW)).alias("v"),
+            F.count_if(_is(C.ADD_TO_CART)).alias("c"),
+            F.count_if(_is(C.TRANSACTION)).alias("t"),
+        )
+    )
+    return per_day.groupBy("visitorid").agg(
+        F.sum("n").alias("event_count"),
+        F.min("first").alias("first_activity"),
+        F.max("last").alias("last_activity"),
+        F.sum("ids").alias("total_transactions"),
+        F.sum("v").alias("view"),
+        F.sum("c").alias("addtocart"),
+        F.sum("t").alias("transaction"),
+        F.avg("n").alias("avg_events_per_day"),
+        F.coalesce(F.stddev_samp("n"), F.lit(0.0)).alias("std_events_per_day"),
+        F.max("n").alias("max_events_per_day"),
+    )
+
+
 def visitor_rollup(events: DataFrame) -> DataFrame:
     """Every per-visitor aggregate the features need, in one table.
 
@@ -94,10 +110,12 @@ def visitor_rollup(events: DataFrame) -> DataFrame:
     first_activity, last_activity, unique_sessions, event_types, unique_items,
     total_transactions, view, addtocart, transaction, avg/std/max_events_per_day.
     """
-    base = rollup_time_partials(time_partials(events))
-    kinds = _distinct_count(events, "event", "event_types")
-    items = _distinct_count(events, "itemid", "unique_items")
-    return assemble_rollup(base, kinds, items)
+    valid = events.where(F.col("timestamp").isNotNull())
+    base = _day_rollup(valid)
+    times = _distinct_count(valid, "timestamp", "unique_sessions")
+    kinds = _distinct_count(valid, "event", "event_types")
+    items = _distinct_count(valid, "itemid", "unique_items")
+    return assemble_rollup(base.join(times, "visitorid", "left"), kinds, items)
 
 
 def assemble_rollup(base: DataFrame, kinds: DataFrame, items: DataFrame) -> DataFrame:
@@ -108,7 +126,7 @@ def assemble_rollup(base: DataFrame, kinds: DataFrame, items: DataFrame) -> Data
         "event_count",
         "first_activity",
         "last_activity",
-        "unique_sessions",
+        F.coalesce("unique_sessions", F.lit(0)).cast("bigint").alias("unique_sessions"),
         F.coalesce("event_types", F.lit(0)).alias("event_types"),
         F.coalesce("unique_items", F.lit(0)).alias("unique_items"),
         "total_transactions",
