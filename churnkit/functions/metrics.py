@@ -27,6 +27,11 @@ def week_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_c(ts)), "week")
 
 
+def calendar_buckets(ts: Column | str) -> tuple[Column, Column]:
+    """The calendar date of a timestamp and the Monday that starts its week."""
+    return calendar_date(ts), week_start(ts)
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed 24-hour periods from `start` to `end` (not calendar-day steps).
 

@@ -43,6 +43,16 @@ SCORE_COLUMNS = FEATURE_COLUMNS + ("churn_probability",)
 SCORED_COLUMNS = SCORE_COLUMNS + ("churn_cause", "recommendation", "risk_segment")
 
 
+def attach_reference_time(features: DataFrame, events: DataFrame) -> DataFrame:
+    """Give every row `as_of`: the latest valid event time of the whole log.
+
+    One aggregate over the log's time column, applied as a literal, so the
+    visitor rows are never joined or shuffled.
+    """
+    as_of = events.agg(F.max("timestamp")).first()[0]
+    return features.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+
+
 def eligible_visitors(rollup: DataFrame, min_events: int | Column) -> DataFrame:
     """Rollup rows of non-NULL visitors with at least `min_events` events."""
     return rollup.where(F.col("visitorid").isNotNull() & (F.col("event_count") >= min_events))

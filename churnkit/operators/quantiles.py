@@ -240,7 +240,7 @@ def exact_quantiles(
     columns = list(dict.fromkeys(s.column for s in specs))
     long, _ = _long_form(df, columns)
     requests = [(s.name, columns.index(s.column), s.q) for s in specs]
-    return _exact_on_long(long, requests, accuracy, max_bracket, rows_at_most)
+    return exact_quantiles_keyed(long, requests, accuracy, max_bracket, rows_at_most)
 
 
 def grouped_exact_quantiles(
@@ -265,11 +265,14 @@ def grouped_exact_quantiles(
     if vtype in ("double", "float"):
         long = long.where(~F.isnan("v"))
     requests = [((i, q), i, q) for i in range(len(groups)) for q in qs]
-    values = _exact_on_long(long, requests, accuracy, max_bracket, None)
+    values = exact_quantiles_keyed(long, requests, accuracy, max_bracket, None)
     return {g: [values[(i, q)] for q in qs] for i, g in enumerate(groups)}
 
 
-def _exact_on_long(long: DataFrame, requests: list, accuracy: int, max_bracket: int, rows_at_most: int | None) -> dict:
+def exact_quantiles_keyed(
+    long: DataFrame, requests: list, accuracy: int, max_bracket: int, rows_at_most: int | None
+) -> dict:
+    """Exact quantiles of a long table (k int, v): `requests` are (name, k, q); returns name -> value."""
     if rows_at_most is not None and rows_at_most <= max_bracket:
         return _small_on_long(long, requests)
     stats = _key_stats(long)

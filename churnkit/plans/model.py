@@ -28,7 +28,7 @@ from churnkit.operators.features import (
     raw_score_column,
     unclipped_features,
 )
-from churnkit.operators.quantiles import QuantileSpec, _exact_on_long, approx_quantiles, exact_quantiles
+from churnkit.operators.quantiles import QuantileSpec, approx_quantiles, exact_quantiles, exact_quantiles_keyed
 from churnkit.plans.checkpoints import materialize
 
 
@@ -193,7 +193,8 @@ class ChurnModel:
                 )
             ).alias("e")
         ).select("e.k", "e.v")
-        caps = _exact_on_long(long, [((i, c), 2 * i + c, 0.99) for i in live for c in (0, 1)], 10_000, bound, None)
+        wanted_caps = [((i, c), 2 * i + c, 0.99) for i in live for c in (0, 1)]
+        caps = exact_quantiles_keyed(long, wanted_caps, 10_000, bound, None)
         for i in live:
             stats[i] = replace(
                 stats[i],
@@ -244,7 +245,7 @@ class ChurnModel:
                 ((i, "med"), 3 * i + 1, 0.5),
                 ((i, "p75"), 3 * i + 2, 0.75),
             ]
-        cuts = _exact_on_long(cuts_long, wanted, 10_000, bound, None)
+        cuts = exact_quantiles_keyed(cuts_long, wanted, 10_000, bound, None)
         for i in live:
             stats[i] = replace(
                 stats[i],

@@ -62,3 +62,17 @@ def test_user_action_report_columns(fitted):
         "visitorid", "clv_estimate", "churn_probability", "recency", "total_events",
         "churn_cause", "recommendation", "risk_segment",
     ]
+
+
+def test_reference_time_and_calendar_buckets(spark, sf001, fitted):
+    import datetime as dt
+
+    from churnkit.functions.metrics import calendar_buckets
+    from churnkit.operators.features import attach_reference_time
+
+    events = jobs.valid_events(spark, sf001)
+    row = attach_reference_time(fitted.features(), events).first()
+    assert row["as_of"] == fitted.stats.as_of
+    df = spark.createDataFrame([(dt.datetime(2022, 6, 5, 23, 59),)], "t timestamp_ntz")
+    day, week = calendar_buckets("t")
+    assert tuple(df.select(day, week).first()) == (dt.date(2022, 6, 5), dt.date(2022, 5, 30))
