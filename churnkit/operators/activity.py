@@ -4,11 +4,11 @@ Plan shape: every additive measure (events, purchase ids, views, carts,
 purchases, first and last time) is reduced per (visitor, calendar day) and
 then per visitor. Each step is a hash aggregate with a map-side partial
 stage, so a visitor holding a large share of all rows shrinks to a few
-partial rows per task and day before anything is shuffled. Distinct counts
-(event times, event values, items) are deduplicated on (visitor, value) keys,
-which spreads a heavy visitor by value, and only then counted per visitor;
-the exchange that carries nearly one row per event holds just the 16-byte
-(visitor, time) key. No step collects a visitor's values into one set.
+partial rows per task and day before anything is shuffled. The distinct
+counts (event times, event values, items) are one multi-distinct aggregate:
+Catalyst expands each row into (visitor, value, group) keys, deduplicates them
+on both sides of one exchange, which spreads a heavy visitor by value, and
+only then counts per visitor. No step collects a visitor's values into one set.
 """
 
 from __future__ import annotations
@@ -64,16 +64,6 @@ def rollup_time_partials(per_time: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_count(events: DataFrame, column: str, name: str) -> DataFrame:
-    return (
-        events.where(F.col("visitorid").isNotNull() & F.col(column).isNotNull())
-        .select("visitorid", column)
-        .distinct()
-        .groupBy("visitorid")
-        .agg(F.count(F.lit(1)).alias(name))
-    )
-
-
 def _day_rollup(events: DataFrame) -> DataFrame:
     """Additive measures per (visitor, day), then per visitor; no distinct counts."""
     per_day = (
@@ -112,15 +102,25 @@ def visitor_rollup(events: DataFrame) -> DataFrame:
     """
     valid = events.where(F.col("timestamp").isNotNull())
     base = _day_rollup(valid)
-    times = _distinct_count(valid, "timestamp", "unique_sessions")
-    kinds = _distinct_count(valid, "event", "event_types")
-    items = _distinct_count(valid, "itemid", "unique_items")
-    return assemble_rollup(base.join(times, "visitorid", "left"), kinds, items)
+    # Catalyst plans the three distinct counts as one scan and one (visitor, value)
+    # dedupe exchange, partially aggregated on both sides, before the count per visitor.
+    distinct = (
+        valid.where(F.col("visitorid").isNotNull())
+        .groupBy("visitorid")
+        .agg(
+            F.count_distinct("timestamp").alias("unique_sessions"),
+            F.count_distinct("event").alias("event_types"),
+            F.count_distinct("itemid").alias("unique_items"),
+        )
+    )
+    return assemble_rollup(base, distinct)
 
 
-def assemble_rollup(base: DataFrame, kinds: DataFrame, items: DataFrame) -> DataFrame:
-    """Join the additive rollup with the distinct event-value and item counts per visitor."""
-    joined = base.join(kinds, "visitorid", "left").join(items, "visitorid", "left")
+def assemble_rollup(base: DataFrame, *distinct: DataFrame) -> DataFrame:
+    """Join the additive rollup with per-visitor distinct counts (absent visitors count 0)."""
+    joined = base
+    for d in distinct:
+        joined = joined.join(d, "visitorid", "left")
     return joined.select(
         "visitorid",
         "event_count",

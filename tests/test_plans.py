@@ -54,16 +54,13 @@ def test_rollup_never_shuffles_raw_rows_by_visitor_alone(spark, sf001):
     text = plan(visitor_rollup(ev))
     exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(([^)]*)\)", text)
     keys = [tuple(k.split("#")[0] for k in args.split(", ")[:-1]) for _, args in exchanges]
-    # Raw rows are first exchanged on (visitor, day), (visitor, time), (visitor, value) or
-    # (visitor, item) keys, each after a map-side partial aggregate; visitor-only exchanges
-    # carry reduced rows.
+    # Raw rows are first exchanged on (visitor, day) keys, or on (visitor, value, group) keys
+    # of the distinct counts, each after a map-side partial aggregate; the two visitor-only
+    # exchanges carry reduced rows.
     assert ("visitorid", "_groupingexpression") in keys
-    assert ("visitorid", "timestamp") in keys
-    assert ("visitorid", "event") in keys and ("visitorid", "itemid") in keys
-    assert sum(k == ("visitorid",) for k in keys) == 4
-    # The exchange that carries about one row per event holds only its two key columns.
-    (time_input,) = [inp for inp, args in exchanges if args.split("#")[0] == "visitorid" and "timestamp" in args]
-    assert len(time_input.split(", ")) == 2
+    assert any(k[0] == "visitorid" and {"timestamp", "event", "itemid", "gid"} <= set(k) for k in keys)
+    assert sum(k == ("visitorid",) for k in keys) == 2
+    assert len(exchanges) == 4
     assert not re.search(r"Window|SinglePartition", text)
     titles = re.findall(r"^\(\d+\) (\w+)", text, flags=re.M)
     for i, title in enumerate(titles):
