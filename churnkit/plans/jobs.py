@@ -40,6 +40,7 @@ WHAT_IF = C.Scenario(recency_reduction=50.0)
 
 _lock = threading.Lock()
 _models: dict[tuple, ChurnModel] = {}
+_qualities: dict[tuple, SRC.TimestampQuality] = {}
 
 
 def events_path(data_dir: str) -> str:
@@ -54,16 +55,31 @@ def grid_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/scenario_grid.parquet"
 
 
+def _input_key(spark: SparkSession, path: str) -> tuple:
+    return (id(spark), path, tuple(sorted(spark.read.parquet(path).inputFiles())))
+
+
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log with rows lacking a valid time dropped."""
-    return SRC.ingest_event_parquet(spark, events_path(data_dir)).events
+    """The event log with rows lacking a valid time dropped.
+
+    The time-quality check (which rejects a log without any valid time) runs
+    once per session and input file list.
+    """
+    path = events_path(data_dir)
+    key = _input_key(spark, path)
+    events = SRC.read_events_parquet(spark, path).select(*C.EVENT_COLUMNS)
+    with _lock:
+        known = _qualities.get(key)
+    kept, quality = SRC.drop_invalid_timestamps(events, "drop", known)
+    with _lock:
+        _qualities[key] = quality
+    return kept
 
 
 def model(spark: SparkSession, data_dir: str, params: C.ModelParams = C.ModelParams(), refit: bool = False) -> ChurnModel:
     """The fitted model of a folder's event log, cached per session, input files and settings."""
     path = events_path(data_dir)
-    files = tuple(sorted(spark.read.parquet(path).inputFiles()))
-    key = (id(spark), path, files, params)
+    key = _input_key(spark, path) + (params,)
     with _lock:
         if not refit and key in _models:
             return _models[key]
@@ -74,9 +90,10 @@ def model(spark: SparkSession, data_dir: str, params: C.ModelParams = C.ModelPar
 
 
 def clear_cache() -> None:
-    """Forget every cached model (for example after the input folder changed in place)."""
+    """Forget every cached model and quality check (e.g. after input files changed in place)."""
     with _lock:
         _models.clear()
+        _qualities.clear()
 
 
 # -- loading and event-level queries -----------------------------------------------------
