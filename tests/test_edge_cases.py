@@ -232,3 +232,28 @@ def test_elapsed_days_ignore_the_session_time_zone(spark):
         assert [r[0] for r in df.select(elapsed_days("a", "b")).collect()] == [0, 1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_csv_to_parquet_keeps_the_cleaned_rows(spark, scratch):
+    path = f"{scratch}/events.csv"
+    with open(path, "w") as fh:
+        fh.write("timestamp,visitorid,event,itemid,transactionid\n")
+        fh.write("1433221332117,7,view,10,\n")
+        fh.write("not a time,7,view,10,\n")
+        fh.write('1433221332118,8,"add,to,cart",11,5\n')
+    out = SRC.csv_to_parquet(spark, path, f"{scratch}/events.parquet")
+    rows = sorted(tuple(r) for r in out.collect())
+    assert [r[1:] for r in rows] == [(7, "view", 10, None), (8, "add,to,cart", 11, 5)]
+    assert any(n.endswith(".snappy.parquet") for n in __import__("os").listdir(f"{scratch}/events.parquet"))
+
+
+def test_model_with_approximate_cut_points(spark):
+    from churnkit.config import ModelParams
+
+    rows = [(f"2022-01-{d:02d} 10:00:00", v, "view" if d % 3 else "addtocart", v, None) for v in range(1, 30) for d in range(1, v % 9 + 3)]
+    model = ChurnModel.fit(frame(spark, rows), ModelParams(approximate_quantiles=True))
+    exact = ChurnModel.fit(frame(spark, rows))
+    ps = sorted(r["churn_probability"] for r in model.scores().collect())
+    assert model.stats.q60_churn in ps and model.stats.q60_churn <= model.stats.q85_churn
+    assert model.stats.users == exact.stats.users
+    assert {r["risk_segment"] for r in model.scored().collect()} <= {"Low Risk", "Medium Risk", "High Risk"}
