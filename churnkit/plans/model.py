@@ -1,12 +1,14 @@
 """The scored-visitor model: features, churn score, segments and causes.
 
-Plan: the event log is reduced once to the visitor rollup, which is
-checkpointed to shared storage. The population figures are then computed in
-four small passes over that rollup (the reference time; the p99 caps; the raw
-score range; the cut points of score, frequency and value), each a distributed
+Plan: the event log is reduced once to the visitor rollup, which is written
+to shared storage under the checkpoint folder and read back. The population
+figures are then computed in three or four small passes over that rollup:
+the reference time (with the p99 caps when the population is within the
+exact bound, otherwise the caps in a pass of their own); the raw score range;
+and the cut points of score, frequency and value. Each is a distributed
 aggregate returning a few scalars. Every output table is a narrow projection
-of the checkpointed rollup with those scalars as literals: no further shuffle
-and no recomputation of the log.
+of the stored rollup with those scalars as literals: no further shuffle and no
+recomputation of the log.
 """
 
 from __future__ import annotations
