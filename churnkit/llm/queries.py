@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, minhash, packing, token_counts, vectors
+from churnkit.llm import bpe, minhash, packing, substrings, token_counts, vectors
 from churnkit.plans.checkpoints import scratch_path
 
 
@@ -56,3 +56,9 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_copies_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies of each vector among those with its label."""
     return vectors.near_copies(_table(spark, folder, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that are left without passages of 50 words or more from earlier ones."""
+    kept = substrings.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
