@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, minhash, packing, substrings, token_counts, vectors
+from churnkit.llm import bpe, minhash, packing, quality, substrings, token_counts, vectors
 from churnkit.plans.checkpoints import scratch_path
 
 
@@ -62,3 +62,11 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that are left without passages of 50 words or more from earlier ones."""
     kept = substrings.remove_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document; a third of them is held out from the fit, by a checksum of the id."""
+    docs, held_out = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    forest = quality.train(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = quality.score(docs.select("doc_id", "text"), forest)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
