@@ -1,8 +1,10 @@
-"""Connected components of links between rows, and tables stored between steps."""
+"""Connected components of links between rows, and helpers to store and carry tables between steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.plans.checkpoints import scratch_path
@@ -15,6 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def beside(names: Sequence[str]) -> Column:
+    """A struct `others` of the columns that an operator hands through; clashing names can't meet its own."""
+    fields = [F.col(f"`{name}`") for name in names] or [F.lit(None).cast("int").alias("none")]
+    return F.struct(*fields).alias("others")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id reaches: (id, component), for ids that reach a smaller one.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, minhash, packing, quality, substrings, token_counts, vectors
+from churnkit.llm import bpe, minhash, packing, pii, quality, substrings, token_counts, vectors, warc
 from churnkit.plans.checkpoints import scratch_path
 
 
@@ -70,3 +70,18 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     forest = quality.train(docs, _table(spark, folder, "labels").where(~held_out))
     scored = quality.score(docs.select("doc_id", "text"), forest)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in each document, and of words that give it away."""
+    found = pii.find(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(of_kind, kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def derive_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain-text records of each web page; the pages carry no time of capture, so all get one."""
+    return warc.derive(warc.responses(_table(spark, folder, "pages"), "2024-01-01T00:00:00Z"))

@@ -10,14 +10,14 @@ each step, so a passage in many documents never makes pairs of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.components import stored
+from churnkit.llm.components import beside, stored
 from churnkit.llm.words import WORD_BASE, buffers, run_hashes, slices, words_of
 
 ANCHOR_WORDS = 10
@@ -95,18 +95,20 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     return whole.unionByName(single)
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", text: str = "text", others: Sequence[str] = (), respace: bool = True) -> DataFrame:
     """Remove every word inside a window of `window` words that also starts in a document with a smaller id.
 
-    One row per input row: (doc_id, n_words, n_removed, kept_text), the kept words joined by one space.
+    One row per input row: (doc_id, n_words, n_removed, kept_text, others), the kept words joined by one
+    space; without `respace`, a text that loses none stays as it is. `others` is a struct of the input's
+    columns of these names.
     Windows are judged on the texts as given, so the order of removal doesn't matter. A null text has
     no words. Rows without a doc_id keep all their words and count as no other's earlier document;
     rows that share a doc_id aren't earlier than each other.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), beside(others))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     row = ["doc_id", "text_hash"]
-    runs = repeated_windows(docs, window).groupBy(row).agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
+    runs = repeated_windows(docs.drop("others"), window).groupBy(row).agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -121,8 +123,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
                     np.add.at(change, start + length + window - 1, -1)
                     own = [own[i] for i in np.flatnonzero(np.cumsum(change[:n]) == 0).tolist()]
                 removed.append(n - len(own))
-                kept.append(b" ".join(own))
+                kept.append(b" ".join(own) if respace or len(own) < n else text.encode())
             texts = pa.array(kept, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(removed, pa.int64()), texts], ["doc_id", "n_words", "n_removed", "kept_text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(removed, pa.int64()), texts, batch.column("others")], ["doc_id", "n_words", "n_removed", "kept_text", "others"])
 
-    return docs.join(runs, row, "left").select("doc_id", "text", "runs").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    kind = docs.schema["others"].dataType.simpleString()
+    return docs.join(runs, row, "left").select("doc_id", "text", "runs", "others").mapInArrow(cut, f"doc_id long, n_words long, n_removed long, kept_text string, others {kind}")

@@ -61,10 +61,13 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words of the texts data[offsets[t]:offsets[t + 1]]; starts and ends count bytes in data."""
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, between: np.ndarray = _WHITE) -> Words:
+    """Words of the texts data[offsets[t]:offsets[t + 1]]; starts and ends count bytes in data.
+
+    `between` marks the bytes that part words, `lower` hashes A to Z as lower case.
+    """
     white = np.ones(len(data) + 2, bool)
-    white[1:-1] = _WHITE[data]
+    white[1:-1] = between[data]
     begins, stops = white[:-1] & ~white[1:], white[1:] & ~white[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     joined = inner[~white[inner] & ~white[inner + 1]]  # a text ends in a word and the next begins with one
