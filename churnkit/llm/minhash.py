@@ -2,10 +2,12 @@
 
 Both the smallest and the largest value under each permutation go into a signature, so it takes
 half the hash evaluations of one with minima only. Documents that share a band of it are candidates.
-Equal sets form one class first. Within a band's group, a few members are compared with all others,
-then four times as many, until the group lies in one component or all its pairs across components
-have been compared. So large groups never expand into all their pairs, and no link between
-components is missed.
+Equal sets form one class first.
+
+The members of a band's group are compared with its first document. Those linked with it are in
+one component, so only the others can still join components: they are compared with the whole
+group, in blocks, by a matrix product over the shingles of both blocks. Only links come out of a
+block, never its pairs, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import components, stored
@@ -27,6 +28,8 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND = np.random.default_rng(11).integers(1 << 62, 1 << 63, (BANDS, BAND_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ROWS_AT_ONCE = 1 << 15
+#: Sets on each side of a block, and shingles multiplied at once.
+BLOCK, COLUMNS = 256, 1 << 13
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -87,23 +90,66 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, shingles binary")
 
 
-def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets' intersection holds at least `percent` of their union."""
+def _linked(pairs: DataFrame, percent: int) -> DataFrame:
+    """(leader, member, linked): whether the intersection of x and y holds at least `percent` of their union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            linked = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if keep_size := 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")  # merges two sorted runs
-                    shared = int((both[1:] == both[:-1]).sum())
-                    keep_size = 100 * shared >= percent * (len(both) - shared)
-                keep.append(keep_size)
-            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("member")], ["leader", "member"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.mapInArrow(run, "leader long, member long")
+                shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("member"), pa.array(linked, pa.bool_())], ["leader", "member", "linked"])
+
+    return pairs.mapInArrow(run, "leader long, member long, linked boolean")
+
+
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set of a with every set of b."""
+    values = np.concatenate([*a, *b])
+    row = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in [*a, *b]])
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], row[order]
+    column = np.cumsum(np.concatenate([[0], values[1:] != values[:-1]])) if len(values) else values.astype(np.int64)
+    in_a, in_b = (np.bincount(column[side], minlength=column[-1] + 1 if len(column) else 0) > 0 for side in (row < len(a), row >= len(a)))
+    both = (in_a & in_b)[column]
+    row, column = row[both], np.cumsum(in_a & in_b)[column[both]] - 1
+    counts = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):  # in slices, to bound memory
+        from_, to = np.searchsorted(column, [at, at + COLUMNS])
+        holds = np.zeros((len(a) + len(b), COLUMNS), np.float32)
+        holds[row[from_:to], column[from_:to] - at] = 1
+        counts += holds[: len(a)] @ holds[len(a) :].T
+    return counts
+
+
+def _links_in_blocks(apart: DataFrame, percent: int) -> DataFrame:
+    """(id, component): components that hold a set linked with the document's.
+
+    `apart` has the members of each leader's group: leader, doc, component, outside (not in the leader's
+    component) and shingles. Every one outside is compared with all members of its group.
+    """
+    sizes = apart.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if("outside") / BLOCK).cast("int").alias("outer"))
+    placed = apart.join(sizes, "leader")
+    block = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["doc", "component", "shingles"]
+    asking = placed.where("outside").select("leader", block("outer").alias("a"), every("blocks").alias("b"), F.lit(True).alias("asks"), *columns)
+    asked = placed.select("leader", every("outer").alias("a"), block("blocks").alias("b"), F.lit(False).alias("asks"), *columns)
+
+    def run(tile: pa.Table) -> pa.Table:
+        asks, docs, components = (tile.column(c).to_numpy() for c in ("asks", "doc", "component"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("shingles")]
+        x, y = np.flatnonzero(asks), np.flatnonzero(~asks)
+        shared = overlaps([sets[i] for i in x], [sets[i] for i in y]).astype(np.int64)
+        length = np.array([len(s) for s in sets], np.int64)
+        linked = (100 * shared >= percent * (length[x][:, None] + length[y] - shared)) & (components[x][:, None] != components[y])
+        i, j = np.nonzero(linked)
+        found = np.unique(np.stack([docs[x[i]], components[y[j]]]), axis=1)
+        return pa.table({"id": found[0], "component": found[1]})
+
+    return asking.unionByName(asked).groupBy("leader", "a", "b").applyInArrow(run, "id long, component long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,34 +167,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     classes = linked.groupBy(one_set).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     classes = stored(classes, "classes")
 
-    banded = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("doc").alias("high")).where("n > 1 and low != high").select("band")
-    groups = stored(banded.join(shared, "band").distinct(), "groups")
-    wanted = groups.select(F.col("doc").alias("doc_id")).distinct()
+    groups = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc"))
+    leaders = groups.groupBy("band").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader != last").select("band", "leader")
+    pairs = stored(groups.join(leaders, "band").where("leader != doc").select("leader", F.col("doc").alias("member")).distinct(), "pairs")
+    wanted = pairs.select(F.explode(F.array("leader", "member")).alias("doc_id")).distinct()
     texts = docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id", F.xxhash64("text")).agg(F.first("text").alias("text"))
     sets = stored(_sets(texts.select("doc_id", "text"), width), "shingle-sets")
-
-    found, leaders = None, 1
-    open_groups = groups.withColumn("component", F.col("doc"))
-    while True:
-        # The first members not yet compared with the whole group, by id, meet those behind them.
-        place = F.row_number().over(Window.partitionBy("band").orderBy("doc"))
-        first = open_groups.withColumn("place", place).where(F.col("place") <= leaders)
-        pairs = open_groups.alias("m").join(first.alias("l"), "band").where("m.doc > l.doc and m.component != l.component")
-        pairs = stored(pairs.select(F.col("l.doc").alias("leader"), F.col("m.doc").alias("member")).distinct(), "pairs")
-        with_leader = pairs.join(sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("x")), "leader")
-        with_both = with_leader.join(sets.select(F.col("doc_id").alias("member"), F.col("shingles").alias("y")), "member")
-        links = stored(_confirmed(with_both.select("leader", "member", "x", "y"), percent), "confirmed")
-        if found is None or not links.isEmpty():
-            reached = components(links if found is None else found.unionByName(links))
-            found = reached.toDF("leader", "member")
-        rest = open_groups.join(first.select("band", "doc"), ["band", "doc"], "left_anti").select("band", "doc")
-        rest = rest.join(reached, rest.doc == reached.id, "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
-        apart = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-        open_groups = stored(rest.join(apart, "band"), "open-groups")
-        if open_groups.isEmpty():
-            break
-        leaders *= 4
+    of_leader, of_member = (sets.select(F.col("doc_id").alias(a), F.col("shingles").alias(b)) for a, b in (("leader", "x"), ("member", "y")))
+    compared = stored(_linked(pairs.join(of_leader, "leader").join(of_member, "member").select("leader", "member", "x", "y"), percent), "compared")
+    reached = components(compared.where("linked").select("leader", "member"))
+
+    own = lambda name: reached.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
+    members = compared.select("leader", "member").distinct().join(own("member"), "member", "left").join(own("leader"), "leader", "left")
+    members = members.select("leader", F.col("member").alias("doc"), F.coalesce("member_component", "member").alias("component"), F.coalesce("leader_component", "leader").alias("first"))
+    open_groups = members.groupBy("leader").agg(F.count("*").alias("n"), F.max(F.col("component") != F.col("first")).alias("open")).where("n > 1 and open").select("leader")
+    apart = members.join(open_groups, "leader").join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+    apart = apart.select("leader", "doc", "component", (F.col("component") != F.col("first")).alias("outside"), "shingles")
+    reached = components(reached.unionByName(_links_in_blocks(apart, percent)))
 
     member_of = classes.select(*one_set, "first_id").join(reached, F.col("first_id") == F.col("id"), "left")
     member_of = member_of.select(*one_set, F.coalesce("component", "first_id").alias("component"))
