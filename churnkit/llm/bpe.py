@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import itertools
 import json
 import re
 import unicodedata
@@ -98,11 +99,13 @@ class WordEncoder:
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
         self.words: dict[str, bytes] = {}
         self.chunks = dict(self.special)
+        self.recent: set[str] = set()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit numbers."""
         split = [self._chunks(t or "") for t in texts]
-        self._learn(set().union(*split).difference(self.chunks))
+        self.recent = set().union(*split)
+        self._learn(self.recent.difference(self.chunks))
         ids = self.chunks.__getitem__
         return [b"".join(map(ids, chunks)) for chunks in split]
 
@@ -117,21 +120,26 @@ class WordEncoder:
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode the chunks that the table lacks."""
-        words = {}
+        single, several = {}, {}
         for chunk in chunks:
             plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")  # no final form of sigma
-            words[chunk] = self.pattern.findall(plain.lower())
-        new = list({w for found in words.values() for w in found}.difference(self.words))
+            plain = plain.lower()
+            if plain.isalpha():  # letters alone are one word
+                single[chunk] = plain
+            else:
+                several[chunk] = self.pattern.findall(plain)
+        new = list({*single.values(), *itertools.chain.from_iterable(several.values())}.difference(self.words))
         self.words.update(zip(new, self.merge([w.encode() for w in new])))
         ids = self.words.__getitem__
-        self.chunks.update((chunk, b"".join(map(ids, found))) for chunk, found in words.items())
+        self.chunks.update(zip(single, map(ids, single.values())))
+        self.chunks.update((chunk, b"".join(map(ids, found))) for chunk, found in several.items())
 
     def forget(self) -> None:
-        """Drop the tables of words once they are large."""
+        """Once the tables of words are large, keep only what the last texts held."""
         if len(self.words) > CACHED_WORDS:
             self.words = {}
         if len(self.chunks) > CACHED_WORDS:
-            self.chunks = dict(self.special)
+            self.chunks = self.special | {chunk: self.chunks[chunk] for chunk in self.recent}
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids of single words. Those of a like length are merged side by side, a row of parts and ranks each."""
