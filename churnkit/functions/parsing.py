@@ -6,6 +6,8 @@ whole-stage codegen and never call Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,3 +93,8 @@ def nan_to_null(col: Column | str) -> Column:
     """Floating-point NaN becomes NULL, so aggregates and comparisons skip it."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~F.isnan(c), c)
+
+
+def time_literal(time: dt.datetime | None) -> Column:
+    """A wall-clock time as a literal. Its text is cast, as a datetime would pass through the session's time zone."""
+    return F.lit(None if time is None else time.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.plans.checkpoints import materialize
 from churnkit import config as C
 from churnkit.functions.metrics import calendar_date
 
@@ -54,9 +55,13 @@ def events_for_users(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def filter_min_events(events: DataFrame, min_events: int = 2) -> DataFrame:
-    """Keep every event of visitors with at least `min_events` rows; NULL visitors are dropped."""
-    keep = visitor_event_counts(events).where(F.col("event_count") >= min_events)
-    return events_for_users(events, keep)
+    """Keep every event of visitors with at least `min_events` rows; NULL visitors are dropped.
+
+    The kept visitors are stored first: Spark then splits a heavy visitor's rows in the inner join,
+    which it doesn't do for a semi-join or beside an aggregate.
+    """
+    keep = materialize(visitor_event_counts(events).where(F.col("event_count") >= min_events).select("visitorid"), "kept_visitors")
+    return events.join(keep, "visitorid").select(*events.columns)
 
 
 def sample_users(events: DataFrame, sample_size: int, seed: int = 42) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.functions.parsing import time_literal
 from churnkit import config as C
 from churnkit.functions import metrics as M
 
@@ -50,7 +51,7 @@ def attach_reference_time(features: DataFrame, events: DataFrame) -> DataFrame:
     visitor rows are never joined or shuffled.
     """
     as_of = events.agg(F.max("timestamp")).first()[0]
-    return features.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+    return features.withColumn("as_of", time_literal(as_of))
 
 
 def eligible_visitors(rollup: DataFrame, min_events: int | Column) -> DataFrame:

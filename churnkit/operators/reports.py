@@ -226,11 +226,6 @@ def feature_summary(
     scores: DataFrame, features: tuple[str, ...] = C.SUMMARY_FEATURES, approximate: bool = False
 ) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of each feature."""
-    long = scores.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
-        ).alias("e")
-    ).select("e.feature", "e.x")
     specs = [QuantileSpec(f"{f}|{q}", f, q) for f in features for q in (0.25, 0.5, 0.75)]
     if approximate:
         from churnkit.operators.quantiles import approx_quantiles
@@ -246,13 +241,13 @@ def feature_summary(
             expr = F.when(F.col("feature") == f, v) if expr is None else expr.when(F.col("feature") == f, v)
         return expr
 
-    agg = long.groupBy("feature").agg(
-        F.count("x").alias("count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
+    def described(f: str) -> Column:
+        x = F.col(f).cast("double")
+        fields = (F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
+        return F.struct(F.lit(f).alias("feature"), *fields)
+
+    # One row of all features, so that each has its line even when nobody is scored.
+    agg = scores.agg(F.array(*map(described, features)).alias("rows")).select(F.inline("rows"))
     return agg.select(
         "feature",
         "count",

@@ -2,12 +2,12 @@
 
 Each job takes a SparkSession and the folder that holds `shop_events.parquet`
 (and, where needed, `event_uploads.parquet` and `scenario_grid.parquet`) and
-returns a DataFrame, using the dashboard defaults: at least 2 events per
+returns a DataFrame, using the default settings: at least 2 events per
 visitor, CLV settings 100 / 120 / 20, an at-risk threshold of 0.7, the date
 range 2022-06-01 to 2022-06-07, a 5,000-visitor sample with seed 42.
 
 Within one SparkSession the fitted model is cached per input folder and
-settings (like a dashboard's data cache), so a series of reports over the same
+settings, so a series of reports over the same
 log reads and aggregates it once. `build_scored_users` always rebuilds.
 """
 
@@ -56,7 +56,10 @@ def grid_path(data_dir: str) -> str:
 
 
 def _input_key(spark: SparkSession, path: str) -> tuple:
-    return (id(spark), path, tuple(sorted(spark.read.parquet(path).inputFiles())))
+    """Changes when a file under `path` is added, removed or rewritten; only the file list is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(F.count("*"), F.sum("length"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return (id(spark), path, tuple(state))
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +88,17 @@ def model(spark: SparkSession, data_dir: str, params: C.ModelParams = C.ModelPar
             return _models[key]
     fitted = ChurnModel.fit(valid_events(spark, data_dir), params)
     with _lock:
+        for old in [k for k in _models if k[:2] == key[:2] and k[-1] == params]:  # of files that have changed since, or a refit
+            _models.pop(old).rollup.unpersist()
         _models[key] = fitted
     return fitted
 
 
 def clear_cache() -> None:
-    """Forget every cached model and quality check (e.g. after input files changed in place)."""
+    """Forget every cached model and quality check and release its memory."""
     with _lock:
+        for fitted in _models.values():
+            fitted.rollup.unpersist()
         _models.clear()
         _qualities.clear()
 
@@ -372,12 +379,12 @@ def approx_weekly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekly_churn_trend(valid_events(spark, data_dir), model(spark, data_dir).scores(), approximate=True)
 
 
-# -- stored dashboard requests -----------------------------------------------------------
+# -- stored report requests --------------------------------------------------------------
 
 
-def dashboard_request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored dashboard request answered at its own settings."""
-    from churnkit.plans.dashboard import dashboard_request_overview as run
+def report_request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored report request answered at its own settings."""
+    from churnkit.plans.requests import report_request_overview as run
 
-    requests = spark.read.parquet(f"{data_dir.rstrip('/')}/dashboard_requests.parquet")
+    requests = spark.read.parquet(f"{data_dir.rstrip('/')}/report_requests.parquet")
     return run(valid_events(spark, data_dir), requests)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from churnkit import config as C
 from churnkit.functions import metrics as M
 from churnkit.operators.activity import visitor_rollup
+from churnkit.functions.parsing import time_literal
 from churnkit.operators.features import (
     FEATURE_COLUMNS,
     SCORE_COLUMNS,
@@ -262,7 +263,7 @@ class ChurnModel:
 
     @staticmethod
     def _as_of_lit(stats: PopulationStats) -> Column:
-        return _lit(stats.as_of, "timestamp_ntz")
+        return time_literal(stats.as_of)
 
     @staticmethod
     def _probability(features: DataFrame, stats: PopulationStats) -> Column:

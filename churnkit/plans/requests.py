@@ -1,4 +1,4 @@
-"""Run the report settings that analysts stored as dashboard requests.
+"""Run the report settings that analysts stored.
 
 Each request names a minimum event count, an at-risk threshold, an optional
 date range and a list of risk segments. One visitor rollup is written once and
@@ -33,7 +33,7 @@ OUTPUT_SCHEMA = (
 def _requests(requests: DataFrame) -> list:
     n = requests.count()
     if n > MAX_REQUESTS:
-        raise ValueError(f"{n} dashboard requests, more than the {MAX_REQUESTS} one run may answer")
+        raise ValueError(f"{n} report requests, more than the {MAX_REQUESTS} one run may answer")
     return requests.orderBy("request_id").collect()
 
 
@@ -58,7 +58,7 @@ def _active_visitors(events: DataFrame, rows: list) -> dict[int, int]:
     return {i: int(totals[f"a{i}"]) for i in range(len(rows))}
 
 
-def dashboard_request_overview(events: DataFrame, requests: DataFrame, clv: C.ClvParams = C.ClvParams()) -> DataFrame:
+def report_request_overview(events: DataFrame, requests: DataFrame, clv: C.ClvParams = C.ClvParams()) -> DataFrame:
     """One row per stored request: headline figures at its settings, active and listed visitors."""
     rows = _requests(requests)
     spark = events.sparkSession

@@ -55,6 +55,10 @@ def event_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet event files landing in `folder`, typed like the batch reader, in arrival order."""
+    named = f"{folder.rstrip('/')}/{file_glob}"
+    file = spark.read.format("binaryFile").load(named).select("path").first()
+    if file and "*" not in file_glob and not file["path"].endswith(f"/{file_glob}"):  # a folder of part files
+        folder, file_glob = named, "*.parquet"
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("shop_events", "event_uploads", "scenario_grid", "dashboard_requests")
+TABLES = ("shop_events", "event_uploads", "scenario_grid", "report_requests")
 
 
 def duck_rows(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:

@@ -150,12 +150,12 @@ def test_stored_table_is_replaced_whole(spark, sf001):
     assert a == b and len(b) == jobs.model(spark, sf001).stats.users
 
 
-def test_dashboard_requests_match_one_request_at_a_time(spark, sf001):
+def test_report_requests_match_one_request_at_a_time(spark, sf001):
     from churnkit.operators import events as E
     from churnkit.plans.model import ChurnModel
 
-    got = {r["request_id"]: r for r in jobs.dashboard_request_overview(spark, sf001).collect()}
-    requests = spark.read.parquet(os.path.join(sf001, "dashboard_requests.parquet")).orderBy("request_id").collect()
+    got = {r["request_id"]: r for r in jobs.report_request_overview(spark, sf001).collect()}
+    requests = spark.read.parquet(os.path.join(sf001, "report_requests.parquet")).orderBy("request_id").collect()
     assert len(got) == len(requests)
     events = jobs.valid_events(spark, sf001)
     for r in requests[:5]:
