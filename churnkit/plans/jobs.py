@@ -323,6 +323,11 @@ def export_segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.export_segment_users(model(spark, data_dir).scored(), _export_dir(spark), ACTION_SEGMENTS)
 
 
+def export_segment_users_all_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action list of every scored visitor, as when no segment is chosen."""
+    return ST.export_segment_users(model(spark, data_dir).scored(), _export_dir(spark))
+
+
 # -- uploads ---------------------------------------------------------------------------
 
 
@@ -388,3 +393,10 @@ def report_request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     requests = spark.read.parquet(f"{data_dir.rstrip('/')}/report_requests.parquet")
     return run(valid_events(spark, data_dir), requests)
+
+
+def profile_feature_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of the feature that each stored report request names, per risk segment."""
+    from churnkit.plans.requests import profile_feature_by_segment as run
+
+    return run(valid_events(spark, data_dir), spark.read.parquet(f"{data_dir.rstrip('/')}/report_requests.parquet"))

@@ -12,6 +12,7 @@ reaches the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from churnkit import config as C
 from churnkit.functions.metrics import calendar_date
 from churnkit.operators.activity import visitor_rollup
+from churnkit.operators.reports import feature_distribution_by_segment
 from churnkit.plans.checkpoints import materialize
 from churnkit.plans.model import ChurnModel
 
@@ -107,3 +109,37 @@ def report_request_overview(events: DataFrame, requests: DataFrame, clv: C.ClvPa
             )
         )
     return spark.createDataFrame(out, OUTPUT_SCHEMA)
+
+
+PROFILE_FEATURES = (
+    "recency", "frequency", "total_events", "conversion_rate", "view", "addtocart", "transaction",
+    "unique_items", "view_to_cart_rate", "cart_abandonment_rate", "events_per_session",
+)
+
+
+def profile_feature_by_segment(events: DataFrame, requests: DataFrame, clv: C.ClvParams = C.ClvParams()) -> DataFrame:
+    """Box-plot figures of the feature that each request names, per risk segment at the request's `min_events`.
+
+    One row per request and segment that has visitors; a request for an unknown feature has none.
+    Requests with equal settings share one calculation, and all settings share its three passes.
+    """
+    named = requests.where(F.col("profile_feature").isin(*PROFILE_FEATURES))
+    named = named.select("request_id", F.col("min_events").cast("int").alias("min_events"), F.col("profile_feature").alias("feature"))
+    wanted: dict[int, list[str]] = {}
+    for r in named.select("min_events", "feature").distinct().collect():  # at most the features of each setting
+        wanted.setdefault(r["min_events"], []).append(r["feature"])
+    if not wanted:
+        columns = "users bigint, q1 double, median double, q3 double, iqr double, lower_whisker double, upper_whisker double, outliers bigint"
+        return events.sparkSession.createDataFrame([], f"request_id bigint, risk_segment string, feature string, {columns}")
+    rollup = materialize(visitor_rollup(events), "visitor_rollup")
+    models = ChurnModel.fit_settings(rollup, [C.ModelParams(min_events=m, clv=clv) for m in wanted])
+    values = []
+    for (least, features), model in zip(wanted.items(), models):
+        pairs = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features))
+        values.append(model.scored().select("risk_segment", F.inline(pairs)).withColumn("min_events", F.lit(least)))
+    key = F.concat_ws("|", "min_events", "feature", "risk_segment")
+    figures = feature_distribution_by_segment(reduce(DataFrame.unionByName, values).select(key.alias("risk_segment"), "x"), "x")
+    part = F.split("risk_segment", "[|]")
+    figures = figures.drop("feature").select(part[0].cast("int").alias("min_events"), part[1].alias("feature"), part[2].alias("segment"), *[c for c in figures.columns if c not in ("risk_segment", "feature")])
+    joined = named.join(figures, ["min_events", "feature"]).withColumnRenamed("segment", "risk_segment")
+    return joined.select("request_id", "risk_segment", "feature", "users", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
