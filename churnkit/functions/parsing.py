@@ -12,12 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest epoch millisecond that a nanosecond int64 clock can hold
-# (2262-04-11 23:47:16.854), the upper end of the accepted time range.
-MAX_EPOCH_MILLIS = 9223372036854
-# Smallest such millisecond (1677-09-21 00:12:43.146); only reachable by
-# numeric input, since text input carries no sign.
-MIN_EPOCH_MILLIS = -9223372036854
+# The accepted years are 1677 to 2262, in epoch milliseconds. Times before 1970
+# are only reachable by numeric input, since text input carries no sign.
+MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS = -9246096000000, 9246182399999
 
 _PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
@@ -64,8 +61,8 @@ def coerce_timestamp(col: Column | str, dtype: T.DataType, unit: str = "ms") ->
 
     Zone-less timestamps are kept; zoned ones become their wall clock in the
     session zone; integers and doubles are epoch counts in `unit` (`s`, `ms`,
-    `us` or `ns`); text is read as epoch milliseconds, else as an ISO date-time.
-    Anything unreadable becomes NULL.
+    `us` or `ns`), kept to the microsecond; text is read as epoch milliseconds,
+    else as an ISO date-time. Anything unreadable becomes NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, T.TimestampNTZType):
@@ -75,15 +72,11 @@ def coerce_timestamp(col: Column | str, dtype: T.DataType, unit: str = "ms") ->
     if isinstance(dtype, T.DateType):
         return c.cast("timestamp_ntz")
     if isinstance(dtype, (T.IntegralType, T.FloatType, T.DoubleType, T.DecimalType)):
-        per_ms = {"s": 0.001, "ms": 1, "us": 1000, "ns": 1_000_000}[unit]
-        if isinstance(dtype, (T.FloatType, T.DoubleType)):
-            c = F.when(~F.isnan(c), c)
-        if isinstance(dtype, (T.IntegralType, T.DecimalType)):
-            # Exact decimal arithmetic: nanosecond counts exceed a double's precision.
-            c = c.cast("decimal(38,3)")
-        millis = F.floor(c * 1000) if per_ms < 1 else F.floor(c / per_ms)
-        ok = millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
-        return F.when(ok, _millis_to_ntz(millis.cast("bigint")))
+        # Exact decimal arithmetic: such counts exceed a double's precision. NaN and infinities become NULL.
+        count = c.try_cast("decimal(28,6)")
+        micros = F.floor(count / 1000) if unit == "ns" else F.floor(count * {"s": 1_000_000, "ms": 1000, "us": 1}[unit])
+        ok = micros.between(MIN_EPOCH_MILLIS * 1000, MAX_EPOCH_MILLIS * 1000 + 999)
+        return F.when(ok, F.timestamp_add("MICROSECOND", micros.cast("bigint"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
     if isinstance(dtype, T.StringType):
         return F.coalesce(parse_epoch_millis(c), _strip(c).try_cast("timestamp_ntz"))
     raise TypeError(f"cannot read a time from a column of type {dtype.simpleString()}")

@@ -416,7 +416,7 @@ p AS (
   FROM u
 )
 SELECT
-  CASE WHEN ms <= 9223372036854 THEN CAST(make_timestamp(ms * 1000) AS TIMESTAMP) END AS "timestamp",
+  CASE WHEN ms <= 9246182399999 THEN CAST(make_timestamp(ms * 1000) AS TIMESTAMP) END AS "timestamp",
   CASE WHEN regexp_matches(trim(visitorid), '^[+-]?[0-9]+(\\.0*)?$')
        THEN TRY_CAST(regexp_extract(trim(visitorid), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS visitorid,
   event,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,8 @@ from churnkit.functions.parsing import coerce_timestamp, nan_to_null, parse_epoc
 
 log = logging.getLogger(__name__)
 
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
 
 class EventInputError(ValueError):
     """The event input cannot be used: missing columns, no valid time, unknown format."""
@@ -42,7 +45,10 @@ def validate_event_columns(df: DataFrame) -> DataFrame:
 
 
 def _typed_events(df: DataFrame, unit: str) -> DataFrame:
-    """Cast the five event columns by name; extra columns are kept after them."""
+    """Cast the five event columns by name; extra columns are kept after them.
+
+    Visitor keys stored as text stay text, so that keys other than numbers keep their visitors apart.
+    """
     types = dict(df.dtypes)
     fields = {f.name: f.dataType for f in df.schema.fields}
 
@@ -56,7 +62,7 @@ def _typed_events(df: DataFrame, unit: str) -> DataFrame:
 
     cols = [
         coerce_timestamp("timestamp", fields["timestamp"], unit).alias("timestamp"),
-        ident("visitorid").alias("visitorid"),
+        (F.col("visitorid") if isinstance(fields["visitorid"], T.StringType) else ident("visitorid")).alias("visitorid"),
         F.col("event").cast("string").alias("event"),
         ident("itemid").alias("itemid"),
         ident("transactionid").alias("transactionid"),
@@ -65,13 +71,40 @@ def _typed_events(df: DataFrame, unit: str) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+def _refuses_nanoseconds(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's default settings refuse the files for their times in nanoseconds."""
+    plain = spark.newSession()
+    plain.conf.set(NANOS_AS_LONG, "false")
+    try:
+        plain.read.parquet(path)
+    except AnalysisException as refused:
+        if "NANOS" not in str(refused):
+            raise
+        return True
+    return False
+
+
 def read_events_parquet(spark: SparkSession, path: str, unit: str = "ms") -> DataFrame:
     """Read a Parquet event log into the typed event schema.
 
     Integer time columns are read as epoch counts in `unit` (milliseconds by
     default, as in CSV exports). Nothing is dropped here.
+
+    Spark reads times in nanoseconds only as integers, and only under a session
+    setting. For files that hold them it is switched on, and stays on because
+    the plan is run later; it has no effect on other files.
     """
-    return _typed_events(validate_event_columns(spark.read.parquet(path)), unit)
+    try:
+        raw = spark.read.parquet(path)
+    except AnalysisException as refused:
+        if "NANOS" not in str(refused):
+            raise
+        log.warning("%s holds times in nanoseconds; %s is switched on for this session", path, NANOS_AS_LONG)
+        spark.conf.set(NANOS_AS_LONG, "true")
+        raw = spark.read.parquet(path)
+    if dict(raw.dtypes).get("timestamp") == "bigint" and spark.conf.get(NANOS_AS_LONG) == "true" and _refuses_nanoseconds(spark, path):
+        unit = "ns"
+    return _typed_events(validate_event_columns(raw), unit)
 
 
 def read_events_text(df: DataFrame) -> DataFrame:

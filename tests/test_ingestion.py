@@ -51,7 +51,7 @@ def test_append_is_exactly_once_across_reruns_and_stops(spark, scratch):
     store = UP.EventStore(spark, f"{scratch}/store")
     store.ensure_base(base)
     # A run that stopped after writing file a's rows but before recording them.
-    parsed.where("source_file = 'a.csv' AND timestamp IS NOT NULL").write.partitionBy("source_file").parquet(
+    parsed.where("source_file = 'a.csv' AND timestamp IS NOT NULL").write.parquet(
         f"{scratch}/store/uploads/run=00-stopped"
     )
     assert store.read().count() == 0
@@ -60,7 +60,7 @@ def test_append_is_exactly_once_across_reruns_and_stops(spark, scratch):
         result = store.append_uploads(parsed.where(F.col("source_file") == name))
     assert_same_rows([tuple(r) for r in result.store.collect()], expected, "append")
     assert [r["source_file"] for r in result.rejected.collect()] == []
-    assert store.append_uploads(parsed).appended == []
+    assert store.append_uploads(parsed).appended.collect() == []
 
 
 def _split_events(spark, sf001, landing, parts=3):

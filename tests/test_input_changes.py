@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from churnkit.operators import events as E
 from churnkit.operators import reports as R
 from churnkit.plans import jobs
 from churnkit.plans.model import ChurnModel
+from churnkit.sources.events import NANOS_AS_LONG, load_events
 from churnkit.streaming import jobs as streaming
 
 LOG = "timestamp timestamp_ntz, visitorid bigint, event string, itemid bigint, transactionid bigint"
@@ -53,3 +58,41 @@ def test_summary_has_a_row_for_each_feature_when_nobody_is_scored(spark):
 def test_min_events_keeps_all_rows_of_busy_visitors(spark):
     events = log(spark, 3).unionByName(log(spark, 1))
     assert {r["visitorid"]: r["count"] for r in E.filter_min_events(events, 3).groupBy("visitorid").count().collect()} == {0: 4}
+
+
+TIME = dt.datetime(2022, 3, 1, 12, 0, 0, 123456)
+
+
+@pytest.mark.parametrize("unit, count", [("us", 1646136000123456), ("ns", 1646136000123456789), ("ms", 1646136000123)])
+def test_whole_numbers_are_read_as_times_to_the_microsecond(spark, scratch, unit, count):
+    rows = spark.createDataFrame([(count, 1, "view"), (2**62, 1, "view")], "timestamp long, visitorid long, event string")
+    rows.write.parquet(f"{scratch}/log.parquet")
+    loaded = load_events(spark, f"{scratch}/log.parquet", unit=unit)
+    assert loaded.events.agg(F.min("timestamp")).first()[0] == (TIME.replace(microsecond=123000) if unit == "ms" else TIME)
+    assert loaded.dropped_rows == (0 if unit == "ns" else 1)
+
+
+def test_times_stored_in_nanoseconds_are_read(spark, scratch):
+    table = pa.table({"timestamp": pa.array([TIME, None], pa.timestamp("ns")), "visitorid": [1, 2], "event": ["view", "view"]})
+    pq.write_table(table, f"{scratch}/log.parquet")
+    try:
+        for _ in range(2):  # the second read finds the session's setting switched on
+            loaded = load_events(spark, f"{scratch}/log.parquet")
+            assert [r["timestamp"] for r in loaded.events.collect()] == [TIME]
+    finally:
+        spark.conf.unset(NANOS_AS_LONG)
+
+
+def test_visitors_with_text_keys_are_scored(spark, scratch):
+    # The keys are made up for the test.
+    log(spark, 3).withColumn("visitorid", F.concat(F.lit("a1b2-"), "visitorid")).write.parquet(f"{scratch}/log.parquet")
+    scores = ChurnModel.fit(load_events(spark, f"{scratch}/log.parquet").events).scores()
+    assert sorted(r["visitorid"] for r in scores.collect()) == ["a1b2-0", "a1b2-1", "a1b2-2"]
+
+
+def test_a_csv_export_is_loaded(spark, scratch):
+    with open(f"{scratch}/log.csv", "w") as file:
+        file.write("visitorid,timestamp,event\n7,1646136000123,view\n8,n/a,view\n")
+    loaded = load_events(spark, f"{scratch}/log.csv")
+    assert loaded.dropped_rows == 1
+    assert tuple(loaded.events.first())[:3] == (TIME.replace(microsecond=123000), 7, "view")
