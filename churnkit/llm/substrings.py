@@ -2,6 +2,7 @@
 
 Seed and extend: in every window of `window` words, the anchor is the ten-word run with the lowest
 hash, so equal windows have equal anchors at the same place. The windows of an anchor form a span.
+A span that a text repeats, as when one line fills pages, is one row with a list of its places.
 Where a whole span also lies in an earlier document, the match extends as far as the anchor reaches.
 Elsewhere, if an earlier document has the anchor among other words, the match is extended word by
 word: each window of the anchor is compared. Only the first document of a span or window is kept at
@@ -21,8 +22,7 @@ from churnkit.llm.components import beside, stored
 from churnkit.llm.words import WORD_BASE, buffers, run_hashes, slices, words_of
 
 ANCHOR_WORDS = 10
-SPAN = "doc_id long, text_hash long, anchor long, span long, start int, windows int"
-SPAN_NAMES = ["doc_id", "text_hash", "anchor", "span", "start", "windows"]
+PLACES = "array<struct<start: int, windows: int>>"
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,16 +55,32 @@ def spans(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarra
     return text[new], start - first[text[new]], windows, anchors[at[new]], content
 
 
+def gathered(text: np.ndarray, start: np.ndarray, windows: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """One index for each distinct span of each text, and the places of that span; adjoining places are one."""
+    order = np.lexsort((start, content, text))
+    text, start, windows, content = text[order], start[order], windows[order], content[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (text[1:] != text[:-1]) | (content[1:] != content[:-1])
+    apart = new.copy()
+    apart[1:] |= start[1:] != start[:-1] + windows[:-1]
+    runs = np.flatnonzero(apart)
+    length = np.add.reduceat(windows, runs) if len(runs) else windows
+    bounds = np.append(np.flatnonzero(new[runs]), len(runs)).astype(np.int32)
+    places = pa.StructArray.from_arrays([pa.array(start[runs].astype(np.int32)), pa.array(length.astype(np.int32))], ["start", "windows"])
+    return order[new], pa.ListArray.from_arrays(pa.array(bounds), places)
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows that start in an earlier document, too: (doc_id, text_hash, start, windows)."""
+    """Runs of windows that start in an earlier document, too: (doc_id, text_hash, places)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             words = words_of(*buffers(batch.column("text")))
             text, start, windows, anchor, content = spans(words.hashes, words.first, window)
-            rows = pa.array(text)
+            one, places = gathered(text, start, windows, content)
+            rows = pa.array(text[one])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))], SPAN_NAMES
+                [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(anchor[one].view(np.int64)), pa.array(content[one].view(np.int64)), places], ["doc_id", "text_hash", "anchor", "span", "places"]
             )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,17 +97,17 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(content.view(np.int64)), pa.array(start.astype(np.int32))], ["doc_id", "text_hash", "content", "start"])
 
     row = ["doc_id", "text_hash"]
-    every = stored(docs.where("doc_id is not null").mapInArrow(find, SPAN), "spans")
+    every = stored(docs.where("doc_id is not null").mapInArrow(find, f"doc_id long, text_hash long, anchor long, span long, places {PLACES}"), "spans")
     by_span = every.groupBy("anchor", "span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     by_anchor = by_span.groupBy("anchor").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.sum("n").alias("n")).where("n > 1")
     by_span = stored(by_span.drop("n").join(by_anchor, "anchor").select("anchor", "span", "first_id", (F.col("low") != F.col("high")).alias("contested")), "shared-spans")
-    shared = stored(every.join(by_span, ["anchor", "span"]), "shared")
-    whole = shared.where("doc_id > first_id").select(*row, "start", "windows")
+    shared = stored(every.join(by_span, ["anchor", "span"]).where("doc_id > first_id or contested"), "shared")
+    whole = shared.where("doc_id > first_id").select(*row, "places")
 
-    first = shared.where("contested and doc_id = first_id").groupBy(row).agg(F.collect_list(F.struct("start", "windows")).alias("open"))
+    first = shared.where("contested and doc_id = first_id").groupBy(row).agg(F.flatten(F.collect_list("places")).alias("open"))
     windows = stored(docs.join(first, row).select(*row, "text", "open").mapInArrow(extend, "doc_id long, text_hash long, content long, start int"), "windows")
     earliest = windows.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    single = windows.join(earliest, "content").where("doc_id > low").select(*row, "start", F.lit(1).alias("windows"))
+    single = windows.join(earliest, "content").where("doc_id > low").select(*row, F.array(F.struct("start", F.lit(1).alias("windows"))).alias("places"))
     return whole.unionByName(single)
 
 
@@ -108,7 +124,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), beside(others))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     row = ["doc_id", "text_hash"]
-    runs = repeated_windows(docs.drop("others"), window).groupBy(row).agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
+    runs = repeated_windows(docs.drop("others"), window).groupBy(row).agg(F.flatten(F.collect_set("places")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):

@@ -30,7 +30,7 @@ def made_up_texts() -> list[str | None]:
             texts.append("  ".join(copy).replace("a", "A", edits))
     passage = " ".join(pick.choices(words, k=55))
     texts += [f"{pick.choice(words)}\n{passage} {pick.choice(words)} {i}" for i in range(8)]
-    return [*texts, None, "", " \t\n", "one", "one two", "one two", "the the " * 90, "x" * 5000, "Σ É <|endoftext|> it's 東京 \x1c ٣"]
+    return [*texts, None, "", " \t\n", "one", "one two", "one two", "the the " * 90, "of the the " * 70 + "end", "so " + "the of " * 99, "the of " * 60, "x" * 5000, "Σ É <|endoftext|> it's 東京 \x1c ٣"]
 
 
 @pytest.fixture(scope="module")
