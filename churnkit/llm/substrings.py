@@ -71,7 +71,7 @@ def gathered(text: np.ndarray, start: np.ndarray, windows: np.ndarray, content:
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows that start in an earlier document, too: (doc_id, text_hash, places)."""
+    """Runs of windows that start in an earlier document, too: (doc_id, text_hash, start, windows)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -102,12 +102,12 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     by_anchor = by_span.groupBy("anchor").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.sum("n").alias("n")).where("n > 1")
     by_span = stored(by_span.drop("n").join(by_anchor, "anchor").select("anchor", "span", "first_id", (F.col("low") != F.col("high")).alias("contested")), "shared-spans")
     shared = stored(every.join(by_span, ["anchor", "span"]).where("doc_id > first_id or contested"), "shared")
-    whole = shared.where("doc_id > first_id").select(*row, "places")
+    whole = shared.where("doc_id > first_id").select(*row, F.inline("places"))
 
     first = shared.where("contested and doc_id = first_id").groupBy(row).agg(F.flatten(F.collect_list("places")).alias("open"))
     windows = stored(docs.join(first, row).select(*row, "text", "open").mapInArrow(extend, "doc_id long, text_hash long, content long, start int"), "windows")
     earliest = windows.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    single = windows.join(earliest, "content").where("doc_id > low").select(*row, F.array(F.struct("start", F.lit(1).alias("windows"))).alias("places"))
+    single = windows.join(earliest, "content").where("doc_id > low").select(*row, "start", F.lit(1).alias("windows"))
     return whole.unionByName(single)
 
 
@@ -124,7 +124,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), beside(others))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     row = ["doc_id", "text_hash"]
-    runs = repeated_windows(docs.drop("others"), window).groupBy(row).agg(F.flatten(F.collect_set("places")).alias("runs"))
+    runs = repeated_windows(docs.drop("others"), window).groupBy(row).agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
