@@ -105,11 +105,8 @@ class ModelParams:
 
     min_events: int = 2
     clv: ClvParams = field(default_factory=ClvParams)
-    # Exact cut points by default; approximate ones for very large populations.
+    # Cut points of score, frequency and value from sketches; the p99 caps stay exact, as scores depend on them.
     approximate_quantiles: bool = False
-    # Largest population whose exact cut points one task may merge; larger ones are
-    # selected by distributed bracketing instead.
-    exact_quantile_bound: int = 2_000_000
 
 
 DEFAULT_THRESHOLD = 0.7

@@ -13,13 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.plans.checkpoints import materialize
+from churnkit.plans.checkpoints import stored
 from churnkit import config as C
 from churnkit.functions.metrics import calendar_date
-
-# Up to this many sampled visitors the sample is picked with a bounded top-k
-# and broadcast to the event scan; beyond it, by an exact hash threshold.
-SMALL_SAMPLE = 200_000
+from churnkit.operators.quantiles import first_rows
 
 
 def _day_bounds(start: dt.date, end: dt.date) -> tuple[Column, Column]:
@@ -60,7 +57,7 @@ def filter_min_events(events: DataFrame, min_events: int = 2) -> DataFrame:
     The kept visitors are stored first: Spark then splits a heavy visitor's rows in the inner join,
     which it doesn't do for a semi-join or beside an aggregate.
     """
-    keep = materialize(visitor_event_counts(events).where(F.col("event_count") >= min_events).select("visitorid"), "kept_visitors")
+    keep = stored(visitor_event_counts(events).where(F.col("event_count") >= min_events).select("visitorid"), "kept_visitors")
     return events.join(keep, "visitorid").select(*events.columns)
 
 
@@ -68,37 +65,15 @@ def sample_users(events: DataFrame, sample_size: int, seed: int = 42) -> DataFra
     """All events of exactly min(sample_size, visitors) visitors chosen by a seeded hash.
 
     The choice depends only on the visitor ids and the seed, never on row
-    order or partitioning. Small samples are a bounded top-k; large ones select
-    the hash threshold exactly and filter by it, so no task ever holds the
-    whole visitor list.
+    order or partitioning. As in `filter_min_events`, the chosen visitors are
+    stored first, so that Spark can split a heavy visitor's rows in the join.
     """
     if sample_size < 0:
         raise ValueError("sample_size must be non-negative")
-    users = (
-        events.where(F.col("visitorid").isNotNull())
-        .select("visitorid")
-        .distinct()
-        .withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("visitorid")))
-    )
-    if sample_size <= SMALL_SAMPLE:
-        chosen = users.orderBy("_h", "visitorid").limit(sample_size).select("visitorid")
-        # The side is bounded by sample_size rows, so broadcasting it is safe.
-        return events.join(F.broadcast(chosen), "visitorid", "left_semi").select(*events.columns)
-    from churnkit.operators.quantiles import kth_smallest
-
-    users = users.checkpoint()
-    threshold = kth_smallest(users, "_h", sample_size)
-    if threshold is None:  # fewer visitors than the sample size: keep all
-        return events.where(F.col("visitorid").isNotNull())
-    below = users.where(F.col("_h") < threshold)
-    taken = below.count()
-    ties = (
-        users.where(F.col("_h") == threshold)
-        .orderBy("visitorid")
-        .limit(sample_size - taken)
-    )
-    chosen = below.select("visitorid").unionByName(ties.select("visitorid"))
-    return events_for_users(events, chosen)
+    users = events.where(F.col("visitorid").isNotNull()).select("visitorid").distinct()
+    hashed = users.withColumn("hash", F.xxhash64(F.lit(int(seed)), F.col("visitorid")))
+    chosen = stored(first_rows(hashed, sample_size, "hash", "visitorid").select("visitorid"), "sampled_visitors")
+    return events.join(chosen, "visitorid").select(*events.columns)
 
 
 # Relative standard deviation of approximate distinct counts (HyperLogLog++).

@@ -1,39 +1,23 @@
-"""Exact and approximate population quantiles that scale past one task.
+"""Exact and approximate quantiles, and first rows of an order, that scale past one task.
 
-Spark's exact `percentile` aggregate merges every distinct value into a single
-task, which does not survive a billion-visitor population. The exact path here
-selects order statistics instead:
+Spark's exact `percentile` merges every distinct value into a single task, which does not survive
+a billion-visitor population. Here the values are counted, dealt into ranges of the order and
+stored with the number of their range. The sizes of the ranges tell which one holds a wanted rank,
+and only that range is counted through. Input of any size takes this same way.
 
-1. a `percentile_approx` sketch (bounded memory) brackets each wanted rank;
-2. one aggregate counts the rows below and inside each bracket, proving that
-   the rank lies inside it (the bracket is widened if the sketch missed);
-3. a bracket holding more than `max_bracket` rows is narrowed with another
-   sketch over its rows only, until it is small or a single value; when heavy
-   ties stop the sketch from narrowing, counting the ties at both ends decides
-   whether the rank lies in one of them or strictly between;
-4. the rows of each small bracket are counted per value and a window
-   partitioned by bracket, ordered by value, finds the value at the rank.
-
-Every step is a distributed aggregate; only a handful of scalars per wanted
-quantile reach the driver. A q-quantile of m values is the linear
-interpolation at position (m - 1) * q of the ascending values.
+A q-quantile of m values is the linear interpolation at position (m - 1) * q of the ascending values.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from churnkit.plans.checkpoints import stored
 
 DEFAULT_ACCURACY = 10_000
-# Largest number of rows a bracket may hold before the final selection.
-DEFAULT_MAX_BRACKET = 2_000_000
-# Bracket half-width in multiples of the sketch's rank error.
-_SLACK = 3.0
-_MAX_ROUNDS = 12
 
 
 @dataclass(frozen=True)
@@ -45,276 +29,50 @@ class QuantileSpec:
     q: float
 
 
-def _long_form(df: DataFrame, columns: list[str]) -> tuple[DataFrame, T.DataType]:
-    """One row per non-NULL value: (k, v) with k the column's index."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    kinds = {type(types[c]) for c in columns}
-    vtype = types[columns[0]] if len(kinds) == 1 else T.DoubleType()
-    if len(columns) == 1:
-        long = df.select(F.lit(0).alias("k"), F.col(columns[0]).alias("v"))
-    else:
-        entries = [
-            F.struct(F.lit(i).alias("k"), F.col(c).cast(vtype).alias("v")) for i, c in enumerate(columns)
-        ]
-        long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.k", "e.v")
-    long = long.where(F.col("v").isNotNull())
-    if isinstance(vtype, (T.DoubleType, T.FloatType)):
-        long = long.where(~F.isnan("v"))
-    return long, vtype
-
-
-def _key_stats(long: DataFrame) -> dict[int, tuple[int, object, object]]:
-    rows = long.groupBy("k").agg(F.count(F.lit(1)).alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-    return {r["k"]: (int(r["m"]), r["lo"], r["hi"]) for r in rows.collect()}
-
-
-@dataclass
-class _Target:
-    key: int
-    rank: int  # 0-based rank among the key's m values
-    m: int
-    low: object
-    high: object
-    below: int = -1  # rows with v < low
-    upto: int = -1  # rows with v <= high
-
-
-def _in_bracket(t: _Target) -> Column:
-    return (F.col("k") == t.key) & (F.col("v") >= F.lit(t.low)) & (F.col("v") <= F.lit(t.high))
-
-
-def _approx_in_brackets(long: DataFrame, targets: list[_Target], accuracy: int) -> list[_Target]:
-    """Narrow each target's bracket with a sketch over the bracket's rows; return those that did not narrow."""
-    aggs, probs = [], []
-    d = _SLACK / accuracy
-    for i, t in enumerate(targets):
-        inside = t.m if t.below < 0 else t.upto - t.below
-        offset = 0 if t.below < 0 else t.below
-        p = (t.rank - offset) / max(inside - 1, 1)
-        probs.append(p)
-        window = [max(p - d, 0.0), min(p + d, 1.0)]
-        aggs.append(F.percentile_approx(F.when(_in_bracket(t), F.col("v")), window, accuracy).alias(f"a{i}"))
-    row = long.agg(*aggs).first()
-    stuck = []
-    for i, t in enumerate(targets):
-        approx, p = row[f"a{i}"], probs[i]
-        before = (t.low, t.high)
-        if approx is not None:
-            if p - d > 0:
-                t.low = approx[0]
-            if p + d < 1:
-                t.high = approx[1]
-        if (t.low, t.high) == before and t.below >= 0:
-            stuck.append(t)
-        else:
-            t.below = t.upto = -1
-    return stuck
-
-
-def _split_ties(long: DataFrame, targets: list[_Target]) -> None:
-    """Resolve brackets whose ends are heavy ties: the rank lies in a tie, or strictly inside."""
-    aggs = []
-    for i, t in enumerate(targets):
-        key = F.col("k") == t.key
-        inner = key & (F.col("v") > F.lit(t.low)) & (F.col("v") < F.lit(t.high))
-        aggs += [
-            F.count_if(key & (F.col("v") == F.lit(t.low))).alias(f"l{i}"),
-            F.count_if(key & (F.col("v") == F.lit(t.high))).alias(f"h{i}"),
-            F.min(F.when(inner, F.col("v"))).alias(f"il{i}"),
-            F.max(F.when(inner, F.col("v"))).alias(f"ih{i}"),
-        ]
-    row = long.agg(*aggs).first()
-    for i, t in enumerate(targets):
-        if t.rank < t.below + row[f"l{i}"]:
-            t.high = t.low
-        elif t.rank >= t.upto - row[f"h{i}"]:
-            t.low = t.high
-        else:
-            t.low, t.high = row[f"il{i}"], row[f"ih{i}"]
-        t.below = t.upto = -1
-
-
-def _count_brackets(long: DataFrame, targets: list[_Target]) -> None:
-    aggs = []
-    for i, t in enumerate(targets):
-        key = F.col("k") == t.key
-        aggs.append(F.count_if(key & (F.col("v") < F.lit(t.low))).alias(f"b{i}"))
-        aggs.append(F.count_if(key & (F.col("v") <= F.lit(t.high))).alias(f"u{i}"))
-    row = long.agg(*aggs).first()
-    for i, t in enumerate(targets):
-        t.below, t.upto = int(row[f"b{i}"]), int(row[f"u{i}"])
-
+def _in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """`df` stored in ranges of `order`; `slice` is the number of a row's range."""
+    return stored(df.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "ranges")
 
-def _select_ranks(
-    long: DataFrame,
-    wanted: list[tuple[int, int]],
-    stats: dict[int, tuple[int, object, object]],
-    accuracy: int,
-    max_bracket: int,
-) -> dict[tuple[int, int], object]:
-    """Exact values at (key, 0-based rank) pairs."""
-    targets = []
-    for key, rank in sorted(set(wanted)):
-        m, lo, hi = stats[key]
-        targets.append(_Target(key, rank, m, lo, hi))
-    if not targets:
-        return {}
-    # Initial brackets from one sketch over the whole column when it is large.
-    large = [t for t in targets if t.m > max_bracket]
-    if large:
-        _approx_in_brackets(long, large, accuracy)
-        for t in large:
-            t.below = t.upto = -1
-    pending = list(targets)
-    for _ in range(_MAX_ROUNDS):
-        if not pending:
-            break
-        whole = [t for t in pending if t.low == stats[t.key][1] and t.high == stats[t.key][2]]
-        for t in whole:  # a bracket spanning the column needs no counting
-            t.below, t.upto = 0, t.m
-        if len(whole) < len(pending):
-            _count_brackets(long, [t for t in pending if t not in whole])
-        retry, narrow = [], []
-        for t in pending:
-            m, lo, hi = stats[t.key]
-            if t.below > t.rank:  # the sketch missed low: widen downwards
-                t.low = lo
-                retry.append(t)
-            elif t.upto <= t.rank:  # the sketch missed high: widen upwards
-                t.high = hi
-                retry.append(t)
-            elif t.upto - t.below > max_bracket and t.low != t.high:
-                narrow.append(t)
-        if narrow:
-            stuck = _approx_in_brackets(long, narrow, accuracy)
-            if stuck:
-                _split_ties(long, stuck)
-        pending = retry + narrow
-    if pending:
-        raise RuntimeError("quantile brackets did not converge")
 
-    tagged = long.select(
-        F.explode(
-            F.filter(
-                F.array(*[F.when(_in_bracket(t), F.lit(i)) for i, t in enumerate(targets)]),
-                lambda x: x.isNotNull(),
-            )
-        ).alias("t"),
-        "v",
-    )
-    counts = tagged.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    below = F.element_at(F.array(*[F.lit(t.below) for t in targets]), F.col("t") + 1)
-    rank_ = F.element_at(F.array(*[F.lit(t.rank) for t in targets]), F.col("t") + 1)
-    last = below + F.sum("c").over(w) - 1
-    first = last - F.col("c") + 1
-    hits = (
-        counts.select("t", "v", first.alias("first"), last.alias("last"), rank_.alias("r"))
-        .where((F.col("first") <= F.col("r")) & (F.col("r") <= F.col("last")))
-        .collect()
-    )
-    found = {h["t"]: h["v"] for h in hits}
-    return {(t.key, t.rank): found.get(i) for i, t in enumerate(targets)}
+def quantiles_by_key(values: DataFrame, qs: list[float]) -> DataFrame:
+    """Exact quantiles (k, q, value) of a table (k, v); null keys, null values and NaN take no part."""
+    v = F.col("v").cast("double")
+    kept = values.select("k", v.alias("v")).where(F.col("k").isNotNull() & F.col("v").isNotNull() & ~F.isnan("v"))
+    counts = _in_ranges(kept.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")), "k", "v")
 
+    def end(q: float, rank) -> Column:
+        position = (F.col("m") - 1) * F.lit(q)
+        return F.struct(F.lit(q).alias("q"), rank(position).cast("long").alias("rank"), (position - F.floor(position)).alias("part"))
 
-def _interpolate(a: float, b: float, frac: float) -> float:
-    if frac == 0 or a == b:
-        return float(a)
-    return float(a) + (float(b) - float(a)) * frac
+    key = Window.partitionBy("k")
+    ends = F.array(*[end(float(q), rank) for q in qs for rank in (F.floor, F.ceil)])
+    slices = counts.groupBy("k", "slice").agg(F.sum("n").alias("size"))
+    slices = slices.select("k", "slice", "size", (F.sum("size").over(key.orderBy("slice")) - F.col("size")).alias("before"), F.sum("size").over(key).alias("m"))
+    wanted = slices.select("k", "slice", "before", F.filter(ends, lambda e: (e.rank >= F.col("before")) & (e.rank < F.col("before") + F.col("size"))).alias("ends"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("k", "slice").orderBy("v"))
+    found = counts.join(wanted.where(F.size("ends") > 0), ["k", "slice"]).withColumn("upto", upto)
+    mine = F.filter("ends", lambda e: (e.rank >= F.col("upto") - F.col("n")) & (e.rank < F.col("upto")))
+    low, high = F.min("v"), F.max("v")
+    return found.select("k", "v", F.inline(mine)).groupBy("k", "q").agg(F.when(low == high, low).otherwise(low + (high - low) * F.max("part")).alias("value"))
 
 
-def exact_quantiles(
-    df: DataFrame,
-    specs: list[QuantileSpec],
-    accuracy: int = DEFAULT_ACCURACY,
-    max_bracket: int = DEFAULT_MAX_BRACKET,
-    rows_at_most: int | None = None,
-) -> dict[str, float | None]:
-    """Exact linearly interpolated quantiles of non-NULL values; None for an empty column.
-
-    When the caller knows the table has at most `max_bracket` rows
-    (`rows_at_most`), one `percentile` aggregate answers directly: its single
-    merging task then holds at most that many values, the same bound as the
-    bracket selection. Larger tables take the bracket path.
-    """
+def exact_quantiles(df: DataFrame, specs: list[QuantileSpec]) -> dict[str, float | None]:
+    """Exact quantiles of a few columns; None for a column without values."""
     columns = list(dict.fromkeys(s.column for s in specs))
-    long, _ = _long_form(df, columns)
-    requests = [(s.name, columns.index(s.column), s.q) for s in specs]
-    return exact_quantiles_keyed(long, requests, accuracy, max_bracket, rows_at_most)
-
+    entries = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)])
+    found = {(columns[r["k"]], r["q"]): r["value"] for r in quantiles_by_key(df.select(F.inline(entries)), sorted({s.q for s in specs})).collect()}
+    return {s.name: found.get((s.column, float(s.q))) for s in specs}
 
-def grouped_exact_quantiles(
-    df: DataFrame,
-    group: str,
-    column: str,
-    qs: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    max_bracket: int = DEFAULT_MAX_BRACKET,
-) -> dict[object, list[float | None]]:
-    """Exact quantiles of `column` within each value of `group`.
 
-    Meant for a small, bounded number of groups (report categories such as
-    risk segments); each group may be arbitrarily large.
-    """
-    groups = [r[0] for r in df.select(group).where(F.col(group).isNotNull()).distinct().collect()]
-    if not groups:
-        return {}
-    key = F.element_at(F.create_map(*[x for i, g in enumerate(groups) for x in (F.lit(g), F.lit(i))]), F.col(group))
-    long = df.select(key.alias("k"), F.col(column).alias("v")).where(F.col("v").isNotNull())
-    vtype = dict(df.dtypes)[column]
-    if vtype in ("double", "float"):
-        long = long.where(~F.isnan("v"))
-    requests = [((i, q), i, q) for i in range(len(groups)) for q in qs]
-    values = exact_quantiles_keyed(long, requests, accuracy, max_bracket, None)
-    return {g: [values[(i, q)] for q in qs] for i, g in enumerate(groups)}
-
-
-def exact_quantiles_keyed(
-    long: DataFrame, requests: list, accuracy: int, max_bracket: int, rows_at_most: int | None
-) -> dict:
-    """Exact quantiles of a long table (k int, v): `requests` are (name, k, q); returns name -> value."""
-    if rows_at_most is not None and rows_at_most <= max_bracket:
-        return _small_on_long(long, requests)
-    stats = _key_stats(long)
-    if all(m <= max_bracket for m, _, _ in stats.values()):
-        return _small_on_long(long, requests)
-    plan = {}
-    wanted = []
-    for name, key, q in requests:
-        if key not in stats:
-            plan[name] = None
-            continue
-        m = stats[key][0]
-        pos = (m - 1) * q
-        lo = min(max(int(math.floor(pos)), 0), m - 1)
-        hi = min(lo + 1, m - 1) if pos > lo else lo
-        plan[name] = (key, lo, hi, pos - lo)
-        wanted += [(key, lo), (key, hi)]
-    values = _select_ranks(long, wanted, stats, accuracy, max_bracket)
-    out = {}
-    for name, p in plan.items():
-        if p is None:
-            out[name] = None
-        else:
-            key, lo, hi, frac = p
-            out[name] = _interpolate(values[(key, lo)], values[(key, hi)], frac)
-    return out
-
-
-def _small_on_long(long: DataFrame, requests: list) -> dict:
-    """Every key holds at most the bracket bound: one `percentile` per key answers exactly.
-
-    Grouped by key, so each row meets one aggregate buffer; the merge of a
-    key's values happens in one task, which the bound keeps small.
-    """
-    qs = sorted({q for _, _, q in requests})
-    rows = long.groupBy("k").agg(F.percentile(F.col("v").cast("double"), qs).alias("p")).collect()
-    found = {r["k"]: dict(zip(qs, r["p"])) for r in rows}
-    out = {}
-    for name, key, q in requests:
-        v = found.get(key, {}).get(q)
-        out[name] = None if v is None else float(v)
-    return out
+def first_rows(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """The first `n` rows in ascending `order`, which must tell all rows apart."""
+    rows = _in_ranges(df, *order)
+    slices = rows.groupBy("slice").agg(F.count(F.lit(1)).alias("size"))
+    # One row for each range, so that a single task may number them.
+    before = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("slice")) - F.col("size")
+    place = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
+    placed = rows.join(slices.select("slice", before.alias("before")).where(F.col("before") < n), "slice").withColumn("place", place)
+    return placed.where(F.col("before") + F.col("place") <= n).select(df.columns)
 
 
 def approx_quantiles(df: DataFrame, specs: list[QuantileSpec], accuracy: int = DEFAULT_ACCURACY) -> dict[str, float | None]:
@@ -335,12 +93,3 @@ def approx_quantiles(df: DataFrame, specs: list[QuantileSpec], accuracy: int = D
 
 def nan_free(c: str) -> Column:
     return F.when(~F.isnan(F.col(c).cast("double")), F.col(c)).alias(c)
-
-
-def kth_smallest(df: DataFrame, column: str, k: int, max_bracket: int = DEFAULT_MAX_BRACKET):
-    """The k-th smallest (1-based) non-NULL value of `column`, or None when there are fewer than k."""
-    long, _ = _long_form(df, [column])
-    stats = _key_stats(long)
-    if 0 not in stats or stats[0][0] < k or k < 1:
-        return None
-    return _select_ranks(long, [(0, k - 1)], stats, DEFAULT_ACCURACY, max_bracket)[(0, k - 1)]

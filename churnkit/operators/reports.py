@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from churnkit import config as C
 from churnkit.functions.metrics import week_start
-from churnkit.operators.quantiles import QuantileSpec, exact_quantiles, grouped_exact_quantiles
-
+from churnkit.operators.quantiles import QuantileSpec, approx_quantiles, exact_quantiles, quantiles_by_key
+from churnkit.plans.checkpoints import stored
 
 
 
@@ -118,7 +118,7 @@ def risk_segment_counts(segments: DataFrame) -> DataFrame:
     )
 
 
-def weekly_churn_trend(events: DataFrame, scores: DataFrame, approximate: bool = False) -> DataFrame:
+def weekly_churn_trend(events: DataFrame, scores: DataFrame) -> DataFrame:
     """Per Monday-to-Sunday week: event-weighted mean current score and distinct active visitors.
 
     Events are first reduced to (visitor, week) counts, so the join with the
@@ -132,14 +132,11 @@ def weekly_churn_trend(events: DataFrame, scores: DataFrame, approximate: bool =
     )
     joined = per_visit_week.join(scores.select("visitorid", "churn_probability"), "visitorid", "left")
     scored_n = F.when(F.col("churn_probability").isNotNull(), F.col("n"))
-    active = (
-        F.approx_count_distinct("visitorid", 0.01) if approximate else F.count("visitorid")
-    ).alias("active_users")
     return joined.groupBy("week_start").agg(
         F.try_divide(F.sum(F.col("n") * F.col("churn_probability")), F.sum(scored_n)).alias(
             "avg_churn_probability"
         ),
-        active,
+        F.count("visitorid").alias("active_users"),
     )
 
 
@@ -176,50 +173,26 @@ def feature_importance(correlations: DataFrame) -> DataFrame:
     return ranked.select("feature", "correlation", "abs_correlation", F.row_number().over(w).alias("rank"))
 
 
-def _by_segment(values: dict, default=None) -> Column:
-    """A literal per risk segment, chosen by the row's segment."""
-    expr = None
-    for seg, v in values.items():
-        lit = F.lit(v).cast("double")
-        cond = F.col("risk_segment") == seg
-        expr = F.when(cond, lit) if expr is None else expr.when(cond, lit)
-    return expr if expr is not None else F.lit(default).cast("double")
-
-
 def feature_distribution_by_segment(scored: DataFrame, feature: str = "recency") -> DataFrame:
     """Box-plot figures of one feature per risk segment: quartiles, whiskers within 1.5 IQR, outliers.
 
-    Three passes, each an aggregate over the scored table grouped by the
-    (three) segments: exact quartiles, then the whiskers, then counts.
-    Segment figures travel as literals, so no pass joins or shuffles visitors.
+    The quartiles are stored as a table of one row per segment and joined back, so one more
+    aggregate gives the rest.
     """
-    qs = grouped_exact_quantiles(scored, "risk_segment", feature, [0.25, 0.5, 0.75])
     x = F.col(feature).cast("double")
-    q1 = _by_segment({g: v[0] for g, v in qs.items()})
-    q3 = _by_segment({g: v[2] for g, v in qs.items()})
-    iqr = q3 - q1
-    whiskers = {
-        r["risk_segment"]: (r["lw"], r["uw"])
-        for r in scored.groupBy("risk_segment")
-        .agg(
-            F.min(F.when(x >= q1 - F.lit(1.5) * iqr, x)).alias("lw"),
-            F.max(F.when(x <= q3 + F.lit(1.5) * iqr, x)).alias("uw"),
-        )
-        .collect()
-    }
-    lw = _by_segment({g: w[0] for g, w in whiskers.items()})
-    uw = _by_segment({g: w[1] for g, w in whiskers.items()})
-    return scored.groupBy("risk_segment").agg(
-        F.lit(feature).alias("feature"),
+    found = quantiles_by_key(scored.select(F.col("risk_segment").alias("k"), x.alias("v")), [0.25, 0.5, 0.75])
+    quartiles = {name: F.max(F.when(F.col("q") == q, F.col("value"))).alias(name) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
+    box = stored(found.groupBy(F.col("k").alias("risk_segment")).agg(*quartiles.values()), "quartiles")
+    iqr = F.col("q3") - F.col("q1")
+    low, high = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
+    figures = scored.select("risk_segment", x.alias("x")).join(box, "risk_segment", "left").groupBy("risk_segment").agg(
         F.count(F.lit(1)).alias("users"),
-        F.first(q1).alias("q1"),
-        F.first(_by_segment({g: v[1] for g, v in qs.items()})).alias("median"),
-        F.first(q3).alias("q3"),
-        F.first(iqr).alias("iqr"),
-        F.first(lw).alias("lower_whisker"),
-        F.first(uw).alias("upper_whisker"),
-        F.count_if(x.isNotNull() & ((x < lw) | (x > uw))).alias("outliers"),
+        *[F.first(c).alias(c) for c in quartiles],
+        F.min(F.when(F.col("x") >= low, F.col("x"))).alias("lower_whisker"),
+        F.max(F.when(F.col("x") <= high, F.col("x"))).alias("upper_whisker"),
+        F.count_if((F.col("x") < low) | (F.col("x") > high)).alias("outliers"),
     )
+    return figures.select("risk_segment", F.lit(feature).alias("feature"), "users", *quartiles, iqr.alias("iqr"), "lower_whisker", "upper_whisker", "outliers")
 
 
 def feature_summary(
@@ -227,12 +200,7 @@ def feature_summary(
 ) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of each feature."""
     specs = [QuantileSpec(f"{f}|{q}", f, q) for f in features for q in (0.25, 0.5, 0.75)]
-    if approximate:
-        from churnkit.operators.quantiles import approx_quantiles
-
-        cuts = approx_quantiles(scores, specs)
-    else:
-        cuts = exact_quantiles(scores, specs)
+    cuts = (approx_quantiles if approximate else exact_quantiles)(scores, specs)
 
     def cut(q: float) -> Column:
         expr = None

@@ -4,14 +4,10 @@ A scenario scales each visitor's recency and purchase events, recomputes the
 value estimate from the clipped event count and rescales the raw score over
 the scenario's own range.
 
-A stored grid of S scenarios is evaluated in two passes over the visitor
-table, whatever S is. The grid is a bounded list (its size is checked before
-it reaches the driver); its settings travel as one literal array, and a
-generator pairs each visitor row with each setting inside the scan. The
-formula is one expression over setting columns, so the generated code stays
-small. Every expanded row is consumed at once by a map-side partial
-aggregate grouped by scenario, so only S partial rows per task are ever
-shuffled.
+A stored grid stays a table. Each distinct setting is paired with every visitor
+once, and the pairs are summed per setting in the task that makes them, before
+any shuffle. The range of the raw score depends on the cut to recency alone, so
+a first pass finds it per cut.
 """
 
 from __future__ import annotations
@@ -23,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnkit import config as C
 from churnkit.functions import metrics as M
+from churnkit.plans.checkpoints import stored
 
 # Sweep thresholds 0.1 + i * 0.1 in double precision, so 0.30000000000000004
 # and 0.7000000000000001 appear as computed.
@@ -130,132 +127,55 @@ def threshold_sweep(scenario_scored: DataFrame, thresholds: tuple[float, ...] =
     return wide.select(F.inline(rows))
 
 
-@dataclass(frozen=True)
-class GridRow:
-    scenario_id: int
-    scenario_name: str
-    scenario: C.Scenario
-    churn_threshold: float
-
-
-def read_scenario_grid(grid: DataFrame, max_rows: int = 10_000) -> list[GridRow]:
-    """The stored what-if settings, checked to be a bounded list before they reach the driver."""
-    n = grid.count()
-    if n > max_rows:
-        raise ValueError(f"scenario grid has {n} rows, more than the {max_rows} a grid may hold")
-    out = []
-    for r in grid.orderBy("scenario_id").collect():
-        clv = C.ClvParams(float(r["avg_transaction_value"]), float(r["decay_factor"]), float(r["base_event_value"]))
-        sc = C.Scenario(clv, float(r["recency_reduction"]), float(r["transaction_increase"]))
-        out.append(GridRow(int(r["scenario_id"]), r["scenario_name"], sc, float(r["churn_threshold"])))
-    return out
-
-
-def _grid_settings(rows: list[GridRow], bounds: dict[int, tuple] | None = None) -> Column:
-    entries = []
-    for i, r in enumerate(rows):
-        lo, hi = (bounds or {}).get(i, (None, None))
-        entries.append(
-            F.struct(
-                F.lit(i).alias("s"),
-                F.lit(r.scenario.recency_reduction).cast("double").alias("rr"),
-                F.lit(r.scenario.transaction_increase).cast("double").alias("ti"),
-                F.lit(r.scenario.clv.avg_transaction_value).cast("double").alias("atv"),
-                F.lit(r.scenario.clv.decay_factor).cast("double").alias("df"),
-                F.lit(r.scenario.clv.base_event_value).cast("double").alias("bev"),
-                F.lit(r.churn_threshold).cast("double").alias("thr"),
-                F.lit(lo).cast("double").alias("lo"),
-                F.lit(hi).cast("double").alias("hi"),
-            )
-        )
-    return F.array(*entries)
-
-
-def _grid_rows(features: DataFrame, rows: list[GridRow], fmax: Column, bounds=None) -> DataFrame:
-    """Visitor rows paired with each setting: scenario index, raw score, value, threshold, range."""
-    x = features.select(
-        "recency",
-        "transaction",
-        "total_events",
-        "frequency",
-        "conversion_rate",
-        "cart_abandonment_rate",
-        "total_transactions",
-        F.inline(_grid_settings(rows, bounds)),
-    )
-    rec = F.col("recency").cast("double") * (F.lit(1.0) - F.col("rr") / F.lit(100.0))
-    tx = F.col("transaction").cast("double") * (F.lit(1.0) + F.col("ti") / F.lit(100.0))
-    clv = M.clv_estimate(tx, F.col("total_events"), rec, C.ClvParams(F.col("atv"), F.col("df"), F.col("bev")))
-    raw = M.raw_churn_score(
-        rec, F.col("frequency"), F.col("conversion_rate"), F.col("cart_abandonment_rate"), F.col("total_transactions"), fmax
-    )
-    return x.select("s", "thr", "lo", "hi", raw.alias("raw"), clv.alias("clv"))
+SETTINGS = ("recency_reduction", "transaction_increase", "avg_transaction_value", "decay_factor", "base_event_value")
+
+
+def _typed_grid(grid: DataFrame) -> DataFrame:
+    return grid.select("scenario_id", "scenario_name", *[F.col(c).cast("double").alias(c) for c in (*SETTINGS, "churn_threshold")])
 
 
-def _grid_passes(features: DataFrame, rows: list[GridRow], max_frequency: float | None, figure_aggs, by_bucket=None) -> dict:
-    """Per scenario: the raw-score range, then `figure_aggs` over (p, clv); grouped by scenario (and bucket)."""
+def _rescored(features: DataFrame, settings: DataFrame, max_frequency: float | None) -> DataFrame:
+    """Score `p` and `clv` of every visitor under every row of `settings`, beside that row's columns."""
     fmax = _max_frequency(features, max_frequency)
-    ranges = _grid_rows(features, rows, fmax).groupBy("s").agg(F.min("raw").alias("lo"), F.max("raw").alias("hi"))
-    bounds = {r["s"]: (r["lo"], r["hi"]) for r in ranges.collect()}
-    g = _grid_rows(features, rows, fmax, bounds)
-    g = g.select("s", "thr", M.min_max_scale("raw", F.col("lo"), F.col("hi")).alias("p"), "clv")
-    keys = ["s"] if by_bucket is None else ["s", by_bucket(F.col("p")).alias("b")]
-    out: dict = {}
-    for r in g.groupBy(*keys).agg(*figure_aggs(F.col("p"), F.col("clv"), F.col("thr"))).collect():
-        out.setdefault(r["s"], []).append(r.asDict())
-    return out
+    inputs = ("recency", "transaction", "total_events", "frequency", "conversion_rate", "cart_abandonment_rate", "total_transactions")
+    # The visitors lie in few files; dealt out anew, their pairs keep every core busy.
+    visitors = features.select(*inputs).repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rec = F.col("recency").cast("double") * (F.lit(1.0) - F.col("recency_reduction") / F.lit(100.0))
+    raw = M.raw_churn_score(rec, *inputs[3:], fmax)
+    cuts = settings.select("recency_reduction").distinct()
+    ranges = visitors.crossJoin(cuts).groupBy("recency_reduction").agg(F.min(raw).alias("lo"), F.max(raw).alias("hi"))
+    tx = F.col("transaction").cast("double") * (F.lit(1.0) + F.col("transaction_increase") / F.lit(100.0))
+    clv = M.clv_estimate(tx, F.col("total_events"), rec, C.ClvParams(*map(F.col, SETTINGS[2:])))
+    pairs = visitors.crossJoin(stored(settings.join(ranges, "recency_reduction"), "scenario_settings"))
+    return pairs.select(*settings.columns, M.min_max_scale(raw, F.col("lo"), F.col("hi")).alias("p"), clv.alias("clv"))
 
 
 def scenario_grid_comparison(
     features: DataFrame, grid: DataFrame, base_avg_clv: float | None, max_frequency: float | None = None
 ) -> DataFrame:
-    """Every stored scenario under its own settings and threshold: at-risk figures and mean value."""
-    rows = read_scenario_grid(grid)
-
-    def aggs(p, clv, thr):
-        risk = p > thr
-        return [
-            F.count(F.lit(1)).alias("users"),
-            F.count_if(risk).alias("n"),
-            F.coalesce(F.sum(F.when(risk, clv * p)), F.lit(0.0)).alias("rev"),
-            F.avg(clv).alias("clv"),
-        ]
+    """Every stored scenario under its own settings and threshold: at-risk figures and mean value.
 
-    res = _grid_passes(features, rows, max_frequency, aggs)
-    figures = []
-    for i, r in enumerate(rows):
-        (x,) = res.get(i, [{"users": 0, "n": 0, "rev": 0.0, "clv": None}])
-        users, n, rev = x["users"], x["n"], x["rev"]
-        figures.append(
-            (
-                r.scenario_id,
-                n,
-                (n / users) if users else 0.0,
-                float(rev),
-                (rev / n) if n else 0.0,
-                x["clv"],
-            )
-        )
-    spark = features.sparkSession
-    fig = spark.createDataFrame(
-        figures,
-        "scenario_id bigint, at_risk_users bigint, churn_rate double, revenue_at_risk double, "
-        "revenue_per_at_risk_user double, avg_clv double",
+    A scenario that lacks a setting has no visitors at risk and no mean value.
+    """
+    grid = _typed_grid(grid)
+    keys = [*SETTINGS, "churn_threshold"]
+    risk = F.col("p") > F.col("churn_threshold")
+    figures = _rescored(features, grid.select(*keys).distinct(), max_frequency).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(risk).alias("n"),
+        F.sum(F.when(risk, F.col("clv") * F.col("p"))).alias("revenue"),
+        F.avg("clv").alias("avg_clv"),
     )
-    # The grid was checked to be bounded above, so joining its figures back is a broadcast of a bounded side.
-    return (
-        grid.select("scenario_id", "scenario_name")
-        .join(F.broadcast(fig), "scenario_id")
-        .select(
-            "scenario_id",
-            "scenario_name",
-            "at_risk_users",
-            "churn_rate",
-            "revenue_at_risk",
-            "revenue_per_at_risk_user",
-            "avg_clv",
-            F.lit(base_avg_clv).cast("double").alias("base_avg_clv"),
-        )
+    n, revenue = F.coalesce("n", F.lit(0)), F.coalesce("revenue", F.lit(0.0))
+    return grid.join(figures, keys, "left").select(
+        "scenario_id",
+        "scenario_name",
+        n.alias("at_risk_users"),
+        F.coalesce(F.try_divide(n.cast("double"), F.col("users")), F.lit(0.0)).alias("churn_rate"),
+        revenue.alias("revenue_at_risk"),
+        F.coalesce(F.try_divide(revenue, n), F.lit(0.0)).alias("revenue_per_at_risk_user"),
+        "avg_clv",
+        F.lit(base_avg_clv).cast("double").alias("base_avg_clv"),
     )
 
 
@@ -266,29 +186,13 @@ def scenario_threshold_surface(
     thresholds: tuple[float, ...] = SWEEP_THRESHOLDS,
 ) -> DataFrame:
     """For every stored scenario, visitors and revenue at risk at each sweep threshold."""
-    rows = read_scenario_grid(grid)
-
-    def bucket(p):
-        # Bucket j holds scores in (t_j, t_j+1]; visitors above t_j are those in buckets > j.
-        b = F.lit(0)
-        for t in thresholds:
-            b = b + (p > F.lit(t)).cast("int")
-        return b
-
-    def aggs(p, clv, thr):
-        return [F.count(F.lit(1)).alias("n"), F.sum(clv * p).alias("rev")]
-
-    res = _grid_passes(features, rows, max_frequency, aggs, by_bucket=bucket)
-    figures = []
-    for i, r in enumerate(rows):
-        cells = {c["b"]: c for c in res.get(i, [])}
-        for j, t in enumerate(thresholds):
-            above = [cells[b] for b in range(j + 1, len(thresholds) + 1) if b in cells]
-            figures.append(
-                (r.scenario_id, t, sum(c["n"] for c in above), float(sum(c["rev"] or 0.0 for c in above)))
-            )
-    spark = features.sparkSession
-    fig = spark.createDataFrame(
-        figures, "scenario_id bigint, threshold double, users_at_risk bigint, revenue_at_risk double"
+    grid = _typed_grid(grid)
+    # Visitors that exceed i thresholds count at each of the first i.
+    exceeded = sum((F.col("p") > F.lit(t)).cast("int") for t in thresholds)
+    levels = _rescored(features, grid.select(*SETTINGS).distinct(), max_frequency).groupBy(*SETTINGS, exceeded.alias("exceeded"))
+    levels = levels.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("clv") * F.col("p")).alias("revenue"))
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(t).alias("threshold")) for i, t in enumerate(thresholds)])
+    figures = levels.select("*", F.inline(steps)).where("exceeded > step").groupBy(*SETTINGS, "threshold").agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
+    return grid.select("scenario_id", *SETTINGS, F.inline(steps)).join(figures, [*SETTINGS, "threshold"], "left").select(
+        "scenario_id", "threshold", F.coalesce("n", F.lit(0)).alias("users_at_risk"), F.coalesce("revenue", F.lit(0.0)).alias("revenue_at_risk")
     )
-    return grid.select("scenario_id").join(F.broadcast(fig), "scenario_id")

@@ -37,6 +37,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/churnkit-intermediate/{run_id()}/{name}"
 
 
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write `df` as Parquet under the checkpoint folder now and return it read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write `df` as Parquet under the checkpoint folder now and return it read back, cached.
 
@@ -45,10 +52,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     the columnar file lets later passes read only the columns they use, and
     the cache serves repeated passes from memory.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).cache()
+    return stored(df, name).cache()
 
 
 def store_root(spark: SparkSession) -> str:

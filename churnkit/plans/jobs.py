@@ -86,7 +86,11 @@ def model(spark: SparkSession, data_dir: str, params: C.ModelParams = C.ModelPar
     with _lock:
         if not refit and key in _models:
             return _models[key]
-    fitted = ChurnModel.fit(valid_events(spark, data_dir), params)
+        same_log = None if refit else next((known for k, known in _models.items() if k[:-1] == key[:-1]), None)
+    if same_log:  # fitted with other settings; its visitor rollup serves these, too
+        fitted = ChurnModel.fit_materialized(same_log.rollup, params)
+    else:
+        fitted = ChurnModel.fit(valid_events(spark, data_dir), params)
     with _lock:
         for old in [k for k in _models if k[:2] == key[:2] and k[-1] == params]:  # of files that have changed since, or a refit
             _models.pop(old).rollup.unpersist()
@@ -355,6 +359,9 @@ def incremental_upload_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- approximate variants for very large logs -------------------------------------------
+# Those on scored visitors use a model whose cut points, but for the p99 caps, come from sketches.
+
+APPROXIMATE = C.ModelParams(approximate_quantiles=True)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,22 +373,21 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = model(spark, data_dir)
+    fitted = model(spark, data_dir, APPROXIMATE)
     return fitted.population_quantiles(fitted.approximate_quantiles())
 
 
 def approx_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = model(spark, data_dir)
-    cuts = fitted.approximate_quantiles()
-    return fitted.segments_with_cuts(cuts.q60_churn, cuts.q85_churn)
+    return model(spark, data_dir, APPROXIMATE).scored().select("visitorid", "churn_probability", "risk_segment")
 
 
 def approx_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.feature_summary(model(spark, data_dir).scores(), approximate=True)
+    return R.feature_summary(model(spark, data_dir, APPROXIMATE).scores(), approximate=True)
 
 
 def approx_weekly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.weekly_churn_trend(valid_events(spark, data_dir), model(spark, data_dir).scores(), approximate=True)
+    """Exact figures: visitors are counted once a week anyway, so an estimate would save nothing."""
+    return R.weekly_churn_trend(valid_events(spark, data_dir), model(spark, data_dir, APPROXIMATE).scores())
 
 
 # -- stored report requests --------------------------------------------------------------

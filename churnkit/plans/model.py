@@ -2,11 +2,9 @@
 
 Plan: the event log is reduced once to the visitor rollup, which is written
 to shared storage under the checkpoint folder and read back. The population
-figures are then computed in three or four small passes over that rollup:
-the reference time (with the p99 caps when the population is within the
-exact bound, otherwise the caps in a pass of their own); the raw score range;
-and the cut points of score, frequency and value. Each is a distributed
-aggregate returning a few scalars. Every output table is a narrow projection
+figures are then computed in four small steps over that rollup: the
+reference time; the p99 caps; the raw score range; and the cut points of
+score, frequency and value. Each returns a few scalars. Every output table is a narrow projection
 of the stored rollup with those scalars as literals: no further shuffle and no
 recomputation of the log.
 """
@@ -31,10 +29,19 @@ from churnkit.operators.features import (
     raw_score_column,
     unclipped_features,
 )
-from churnkit.operators.quantiles import QuantileSpec, approx_quantiles, exact_quantiles, exact_quantiles_keyed
+from churnkit.operators.quantiles import QuantileSpec, approx_quantiles, exact_quantiles, quantiles_by_key
 from churnkit.plans.checkpoints import materialize
 
 
+CAPS = [QuantileSpec("p99_events", "total_events", 0.99), QuantileSpec("p99_frequency", "frequency", 0.99)]
+CUTS = [
+    QuantileSpec("q60_churn", "churn_probability", 0.60),
+    QuantileSpec("q85_churn", "churn_probability", 0.85),
+    QuantileSpec("median_frequency", "frequency", 0.50),
+    QuantileSpec("p75_clv", "clv_estimate", 0.75),
+]
+
+
 def _lit(value, dtype: str) -> Column:
     return F.lit(value).cast(dtype)
 
@@ -87,43 +94,19 @@ class ChurnModel:
         params = params or C.ModelParams()
         return cls(rollup, params, cls._population(rollup, params))
 
-    @staticmethod
-    def _quantiles(df: DataFrame, specs: list[QuantileSpec], params: C.ModelParams, rows: int) -> dict:
-        if params.approximate_quantiles:
-            return approx_quantiles(df, specs)
-        return exact_quantiles(df, specs, max_bracket=params.exact_quantile_bound, rows_at_most=rows)
-
     @classmethod
     def _population(cls, rollup: DataFrame, params: C.ModelParams) -> PopulationStats:
         eligible = F.col("visitorid").isNotNull() & (F.col("event_count") >= params.min_events)
-        head_aggs = [
+        head = rollup.agg(
             F.max("last_activity").alias("as_of"),
             F.count_if(eligible).alias("users"),
             F.min(F.when(eligible, F.col("last_activity"))).alias("oldest_last"),
-        ]
-        # When the whole rollup is within the exact bound, the caps join the first pass.
-        caps_now = not params.approximate_quantiles and rollup.count() <= params.exact_quantile_bound
-        if caps_now:
-            n = F.when(eligible, F.col("event_count").cast("double"))
-            freq = M.frequency("event_count", M.activity_span("first_activity", "last_activity"))
-            head_aggs += [
-                F.percentile(n, 0.99).alias("p99_events"),
-                F.percentile(F.when(eligible, freq), 0.99).alias("p99_frequency"),
-            ]
-        head = rollup.agg(*head_aggs).first()
+        ).first()
         stats = PopulationStats(as_of=head["as_of"], users=int(head["users"]))
         if stats.users == 0:
             return stats
         raw = unclipped_features(rollup, cls._as_of_lit(stats), params.min_events, params.clv)
-        if caps_now:
-            caps = {"p99_events": head["p99_events"], "p99_frequency": head["p99_frequency"]}
-        else:
-            caps = cls._quantiles(
-                raw,
-                [QuantileSpec("p99_events", "total_events", 0.99), QuantileSpec("p99_frequency", "frequency", 0.99)],
-                params,
-                stats.users,
-            )
+        caps = exact_quantiles(raw, CAPS)
         # The largest clipped frequency is the cap itself, which never exceeds the maximum.
         stats = replace(stats, max_frequency=caps["p99_frequency"], **caps)
         feats = clipped_features(raw, _lit(stats.p99_events, "double"), _lit(stats.p99_frequency, "double"))
@@ -134,17 +117,7 @@ class ChurnModel:
         srange = feats.select(score.alias("s")).agg(F.min("s").alias("lo"), F.max("s").alias("hi")).first()
         stats = replace(stats, score_min=srange["lo"], score_max=srange["hi"])
         scored = feats.withColumn("churn_probability", cls._probability(feats, stats))
-        cuts = cls._quantiles(
-            scored,
-            [
-                QuantileSpec("q60_churn", "churn_probability", 0.60),
-                QuantileSpec("q85_churn", "churn_probability", 0.85),
-                QuantileSpec("median_frequency", "frequency", 0.50),
-                QuantileSpec("p75_clv", "clv_estimate", 0.75),
-            ],
-            params,
-            stats.users,
-        )
+        cuts = (approx_quantiles if params.approximate_quantiles else exact_quantiles)(scored, CUTS)
         return replace(stats, **cuts)
 
     @classmethod
@@ -155,7 +128,7 @@ class ChurnModel:
         generator over a literal array, so each population figure of every
         setting comes from one aggregate grouped by setting, and each exact
         quantile from one keyed selection. Settings differ in `min_events`;
-        they share the CLV settings and quantile bound of the first one.
+        they share the CLV settings of the first one.
         """
         if not settings:
             return []
@@ -181,7 +154,6 @@ class ChurnModel:
         live = [i for i in stats if stats[i].users > 0]
         if not live:
             return [cls(rollup, p, stats[i]) for i, p in enumerate(settings)]
-        bound = first.exact_quantile_bound
 
         def by_setting(values: dict[int, object], dtype: str) -> Column:
             arr = F.array(*[F.lit(values.get(i)).cast(dtype) for i in range(len(settings))])
@@ -197,7 +169,7 @@ class ChurnModel:
             ).alias("e")
         ).select("e.k", "e.v")
         wanted_caps = [((i, c), 2 * i + c, 0.99) for i in live for c in (0, 1)]
-        caps = exact_quantiles_keyed(long, wanted_caps, 10_000, bound, None)
+        caps = cls._by_name(long, wanted_caps)
         for i in live:
             stats[i] = replace(
                 stats[i],
@@ -248,7 +220,7 @@ class ChurnModel:
                 ((i, "med"), 3 * i + 1, 0.5),
                 ((i, "p75"), 3 * i + 2, 0.75),
             ]
-        cuts = exact_quantiles_keyed(cuts_long, wanted, 10_000, bound, None)
+        cuts = cls._by_name(cuts_long, wanted)
         for i in live:
             stats[i] = replace(
                 stats[i],
@@ -259,6 +231,12 @@ class ChurnModel:
             )
         return [cls(rollup, p, stats[i]) for i, p in enumerate(settings)]
 
+    @staticmethod
+    def _by_name(values: DataFrame, wanted: list[tuple]) -> dict:
+        """Quantiles of a table (k, v) for each (name, k, q)."""
+        found = {(r["k"], r["q"]): r["value"] for r in quantiles_by_key(values, sorted({q for _, _, q in wanted})).collect()}
+        return {name: found.get((k, q)) for name, k, q in wanted}
+
     # -- literals ---------------------------------------------------------------------
 
     @staticmethod
@@ -313,29 +291,10 @@ class ChurnModel:
         if self.stats.users == 0:
             return replace(self.stats, p99_events=None, p99_frequency=None, q60_churn=None, q85_churn=None,
                            median_frequency=None, p75_clv=None)
-        raw = approx_quantiles(
-            self.unclipped(),
-            [QuantileSpec("p99_events", "total_events", 0.99), QuantileSpec("p99_frequency", "frequency", 0.99)],
-            accuracy,
-        )
-        cuts = approx_quantiles(
-            self.scores(),
-            [
-                QuantileSpec("q60_churn", "churn_probability", 0.60),
-                QuantileSpec("q85_churn", "churn_probability", 0.85),
-                QuantileSpec("median_frequency", "frequency", 0.50),
-                QuantileSpec("p75_clv", "clv_estimate", 0.75),
-            ],
-            accuracy,
-        )
+        raw = approx_quantiles(self.unclipped(), CAPS, accuracy)
+        cuts = {} if self.params.approximate_quantiles else approx_quantiles(self.scores(), CUTS, accuracy)
         return replace(self.stats, **raw, **cuts)
 
-    def segments_with_cuts(self, q60: float | None, q85: float | None) -> DataFrame:
-        """visitorid, churn_probability and the risk segment under the given cut points."""
-        sc = self.scores()
-        seg = M.risk_segment("churn_probability", _lit(q60, "double"), _lit(q85, "double"))
-        return sc.select("visitorid", "churn_probability", seg.alias("risk_segment"))
-
     def population_quantiles(self, stats: PopulationStats | None = None) -> DataFrame:
         """One row of the cut points behind clipping, segments, causes and the high-value list."""
         s = stats or self.stats

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import events as E
-from churnkit.operators.quantiles import QuantileSpec, exact_quantiles, grouped_exact_quantiles, kth_smallest
+from churnkit.operators.quantiles import QuantileSpec, exact_quantiles, first_rows, quantiles_by_key
 
 
 def brute(values, q):
@@ -27,30 +27,41 @@ def skewed(spark):
     return df, values
 
 
-@pytest.mark.parametrize("max_bracket", [10, 200, 10_000_000])
-def test_bracket_path_is_exact(skewed, max_bracket):
+@pytest.fixture(params=[1, 8, 60])
+def partitions(spark, request):
+    """Numbers of ranges, kept apart as Spark would keep them on large data."""
+    settings = {"spark.sql.shuffle.partitions": str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield request.param
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_quantiles_are_exact(skewed, partitions):
     df, values = skewed
     qs = [0.0, 0.01, 0.25, 0.333, 0.5, 0.6, 0.85, 0.99, 1.0]
-    got = exact_quantiles(df, [QuantileSpec(str(q), "x", q) for q in qs], accuracy=100, max_bracket=max_bracket)
+    got = exact_quantiles(df, [QuantileSpec(str(q), "x", q) for q in qs])
     for q in qs:
         assert got[str(q)] == pytest.approx(brute(values, q), rel=1e-12, abs=1e-12), q
 
 
-def test_grouped_quantiles(skewed):
+def test_grouped_quantiles(skewed, partitions):
     df, values = skewed
-    got = grouped_exact_quantiles(df, "g", "x", [0.25, 0.75], accuracy=100, max_bracket=20)
+    got = {(r["k"], r["q"]): r["value"] for r in quantiles_by_key(df.select(F.col("g").alias("k"), F.col("x").alias("v")), [0.25, 0.75]).collect()}
     for g in range(3):
         mine = [v for i, v in enumerate(values) if i % 3 == g]
-        assert got[g][0] == pytest.approx(brute(mine, 0.25))
-        assert got[g][1] == pytest.approx(brute(mine, 0.75))
+        assert got[g, 0.25] == pytest.approx(brute(mine, 0.25))
+        assert got[g, 0.75] == pytest.approx(brute(mine, 0.75))
 
 
-def test_kth_smallest(skewed):
+def test_first_rows(skewed, partitions):
     df, values = skewed
+    numbered = df.withColumn("i", F.monotonically_increasing_id())
     xs = sorted(values)
-    for k in (1, 2, 700, 1500, len(xs)):
-        assert kth_smallest(df, "x", k, max_bracket=50) == xs[k - 1]
-    assert kth_smallest(df, "x", len(xs) + 1) is None
+    for k in (0, 1, 2, 700, 1500, len(xs), len(xs) + 1):
+        assert sorted(r["x"] for r in first_rows(numbered, k, "x", "i").collect()) == xs[:k]
 
 
 def test_empty_column_gives_none(spark):
@@ -71,26 +82,28 @@ def test_sample_keeps_whole_visitors_and_exact_size(spark, sf001):
     assert chosen.exceptAll(other).count() > 0
 
 
-def test_large_sample_path_picks_the_same_visitors(spark, sf001, monkeypatch):
+def test_samples_hold_the_same_visitors_in_any_number_of_ranges(spark, sf001, partitions):
     ev = spark.read.parquet(f"{sf001}/shop_events.parquet")
-    small = E.sample_users(ev, 300, seed=1).select("visitorid").distinct()
-    monkeypatch.setattr(E, "SMALL_SAMPLE", 10)
-    large = E.sample_users(ev, 300, seed=1).select("visitorid").distinct()
-    assert large.count() == 300 and small.exceptAll(large).count() == 0
+    users = ev.where(F.col("visitorid").isNotNull()).select("visitorid").distinct()
+    expected = users.orderBy(F.xxhash64(F.lit(1), "visitorid"), "visitorid").limit(300)
+    chosen = E.sample_users(ev, 300, seed=1).select("visitorid").distinct()
+    assert chosen.count() == 300 and expected.exceptAll(chosen).count() == 0
     everyone = E.sample_users(ev, 10**9, seed=1).select("visitorid").distinct().count()
     assert everyone == ev.where(F.col("visitorid").isNotNull()).select("visitorid").distinct().count()
 
 
-def test_model_cut_points_agree_on_the_large_population_path(spark, sf001):
-    from churnkit import config as C
+def test_model_cut_points_agree_with_percentile(spark, sf001):
     from churnkit.plans import jobs
-    from churnkit.plans.model import ChurnModel
 
-    small = jobs.model(spark, sf001).stats
-    large = ChurnModel.fit(jobs.valid_events(spark, sf001), C.ModelParams(exact_quantile_bound=50)).stats
-    for name in ("p99_events", "p99_frequency", "q60_churn", "q85_churn", "median_frequency", "p75_clv"):
-        assert getattr(large, name) == pytest.approx(getattr(small, name), rel=1e-12, abs=1e-12), name
-    assert (large.users, large.score_min, large.score_max) == (small.users, small.score_min, small.score_max)
+    fitted = jobs.model(spark, sf001)
+    columns = {
+        "total_events": {"p99_events": 0.99}, "frequency": {"p99_frequency": 0.99},
+        "churn_probability": {"q60_churn": 0.6, "q85_churn": 0.85}, "clv_estimate": {"p75_clv": 0.75},
+    }
+    for column, cuts in columns.items():
+        table = fitted.unclipped() if column in ("total_events", "frequency") else fitted.scores()
+        for name, q in cuts.items():
+            assert getattr(fitted.stats, name) == pytest.approx(table.agg(F.percentile(column, q)).first()[0], rel=1e-12, abs=1e-12), name
 
 
 def test_fitting_several_settings_at_once_matches_one_at_a_time(spark, sf001):
@@ -102,7 +115,7 @@ def test_fitting_several_settings_at_once_matches_one_at_a_time(spark, sf001):
 
     events = jobs.valid_events(spark, sf001)
     rollup = materialize(visitor_rollup(events))
-    settings = [C.ModelParams(min_events=m, exact_quantile_bound=b) for m in (1, 2, 7) for b in (2_000_000, 40)]
+    settings = [C.ModelParams(min_events=m) for m in (1, 2, 7)]
     together = ChurnModel.fit_settings(rollup, settings)
     for p, model in zip(settings, together):
         alone = ChurnModel.fit_materialized(rollup, p).stats

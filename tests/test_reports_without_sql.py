@@ -88,8 +88,10 @@ def test_grid_matches_one_scenario_at_a_time(spark, sf001, fitted):
     base = R.churn_overview(fitted.scores()).first()["avg_clv"]
     got = {r["scenario_id"]: r for r in S.scenario_grid_comparison(fitted.features(), grid, base, fitted.stats.max_frequency).collect()}
     surface = S.scenario_threshold_surface(fitted.features(), grid, fitted.stats.max_frequency).collect()
-    for row in S.read_scenario_grid(grid)[:6]:
-        scen = S.scenario_scores(fitted.features(), row.scenario, fitted.stats.max_frequency)
+    for row in grid.orderBy("scenario_id").limit(6).collect():
+        clv = C.ClvParams(row.avg_transaction_value, row.decay_factor, row.base_event_value)
+        scenario = C.Scenario(clv, row.recency_reduction, row.transaction_increase)
+        scen = S.scenario_scores(fitted.features(), scenario, fitted.stats.max_frequency)
         one = S.scenario_revenue_at_risk(scen, base, row.churn_threshold).first()
         g = got[row.scenario_id]
         assert g["at_risk_users"] == one["at_risk_users"]
@@ -111,7 +113,7 @@ def test_sampled_overview_laws(spark, sf001):
 
 def test_approximate_variants_stay_within_their_bounds(spark, sf001, fitted):
     exact = fitted.stats
-    approx = fitted.approximate_quantiles()
+    approx = jobs.approx_population_quantiles(spark, sf001).first()
     scores = fitted.scores().collect()
     unclipped = fitted.unclipped().collect()
 
@@ -132,6 +134,15 @@ def test_approximate_variants_stay_within_their_bounds(spark, sf001, fitted):
         p = r["churn_probability"]
         want = C.LOW_RISK if p <= approx.q60_churn else C.MEDIUM_RISK if p <= approx.q85_churn else C.HIGH_RISK
         assert r["risk_segment"] == want
+    summary = {r["feature"]: r for r in jobs.approx_feature_summary(spark, sf001).collect()}
+    for feature, row in summary.items():
+        values = [r[feature] for r in scores]
+        assert row["count"] == len(values) and row["mean"] == pytest.approx(np.mean([float(v) for v in values]))
+        assert all(rank_ok([float(v) for v in values], q, row[c]) for q, c in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")))
+    trend = sorted(jobs.approx_weekly_churn_trend(spark, sf001).collect())
+    for got, want in zip(trend, sorted(jobs.weekly_churn_trend(spark, sf001).collect()), strict=True):
+        assert (got["week_start"], got["active_users"]) == (want["week_start"], want["active_users"])
+        assert got["avg_churn_probability"] == pytest.approx(want["avg_churn_probability"])
     exact_active = jobs.active_users(spark, sf001).first()[0]
     assert abs(jobs.approx_active_users(spark, sf001).first()[0] - exact_active) <= 0.05 * exact_active
     exact_profile = jobs.dataset_profile(spark, sf001).first()
