@@ -11,12 +11,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit import config as C
 from churnkit.functions.parsing import coerce_timestamp, nan_to_null, parse_epoch_millis, parse_whole_number
+from churnkit.plans.checkpoints import stored
 
 log = logging.getLogger(__name__)
 
@@ -107,16 +108,17 @@ def read_events_parquet(spark: SparkSession, path: str, unit: str = "ms") -> Dat
     return _typed_events(validate_event_columns(raw), unit)
 
 
-def read_events_text(df: DataFrame) -> DataFrame:
+def read_events_text(df: DataFrame, text_visitors: bool = False) -> DataFrame:
     """Type an all-text event table by column name, keeping extra columns and every row.
 
     `timestamp` is epoch milliseconds as a plain decimal number; ids are whole
-    numbers (`123.0` accepted); `event` is kept as stored.
+    numbers (`123.0` accepted); `event` is kept as stored, and with
+    `text_visitors` so is `visitorid`, for logs whose visitors have no numbers.
     """
     df = validate_event_columns(df)
     cols = [
         parse_epoch_millis("timestamp").alias("timestamp"),
-        parse_whole_number("visitorid").alias("visitorid"),
+        (F.col("visitorid") if text_visitors else parse_whole_number("visitorid")).alias("visitorid"),
         F.col("event").cast("string").alias("event"),
         parse_whole_number(F.col("itemid").cast("string")).alias("itemid"),
         parse_whole_number(F.col("transactionid").cast("string")).alias("transactionid"),
@@ -125,21 +127,52 @@ def read_events_text(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+def _header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first line with all required column names of each text file: (file, header)."""
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), place, "value")
+    for name in C.REQUIRED_EVENT_COLUMNS:
+        lines = lines.where(F.col("value").contains(name))
+    return lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+
+
+def _read_by_own_headers(csv: DataFrameReader, path: str, headers: DataFrame) -> DataFrame:
+    """Rows of CSV files whose columns differ, each read by the header of its own file."""
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0]
+    cells = [f"c{i}" for i in range(width)]
+    schema = ", ".join(f"{c} string" for c in cells)
+    parsed = headers.withColumn("parsed", F.from_csv("header", schema, {"escape": '"'}))
+    names = stored(parsed.select("file", F.array(*[f"parsed.{c}" for c in cells]).alias("names")), "csv_headers")
+    rows = csv.schema(schema).csv(path).select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file")).join(names, "file")
+    columns = [r[0] for r in names.select(F.explode("names").alias("name")).where("name is not null").distinct().orderBy("name").collect()]
+    # A file without the column has it at place 0, and no cell lies before the first.
+    return rows.select(*[F.get("cells", (F.array_position("names", F.lit(c)) - 1).cast("int")).alias(c) for c in columns])
+
+
+def read_events_csv(spark: SparkSession, path: str, text_visitors: bool = False) -> DataFrame:
     """Read event CSV files with a header, every field as text, then type them by name.
 
     White space inside fields is kept so that event values stay exactly as
-    written; quoted fields may hold commas.
+    written; quoted fields may hold commas. Files of a folder may order their
+    columns differently: one pass over the text of several files finds that out.
     """
-    raw = (
+    csv = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
-    return read_events_text(raw)
+    raw = csv.csv(path)
+    files = spark.read.format("binaryFile").load(path).where("length > 0").count()
+    if files > 1:
+        headers = stored(_header_lines(spark, path), "csv_header_lines")
+        found, kinds = headers.agg(F.count("*"), F.count_distinct("header")).first()
+        if found < files:
+            raise EventInputError(f"{files - found} of {files} event files lack a required column: {', '.join(C.REQUIRED_EVENT_COLUMNS)}")
+        if kinds > 1:
+            raw = _read_by_own_headers(csv, path, headers)
+    return read_events_text(raw, text_visitors)
 
 
 @dataclass(frozen=True)
@@ -229,15 +262,17 @@ def load_events(
     seed: int = 42,
     unit: str = "ms",
     fallback: bool = False,
+    text_visitors: bool = False,
 ) -> LoadedEvents:
     """Pick the reader by suffix, validate, clean times, and optionally sample visitors.
 
     `.csv` paths are read as CSV text, `.parquet` paths as Parquet; any other
-    suffix is rejected. A failed load raises; only with `fallback=True` does it
+    suffix is rejected. `text_visitors` keeps the visitor keys of CSV files as
+    text; Parquet files tell their type themselves. A failed load raises; only with `fallback=True` does it
     log a warning and return the synthetic demo log instead.
     """
     try:
-        return _load_events(spark, path, sample_size, on_invalid, seed, unit)
+        return _load_events(spark, path, sample_size, on_invalid, seed, unit, text_visitors)
     except Exception:
         if not fallback:
             raise
@@ -249,11 +284,11 @@ def load_events(
 
 
 def _load_events(
-    spark: SparkSession, path: str, sample_size: int | None, on_invalid: str, seed: int, unit: str
+    spark: SparkSession, path: str, sample_size: int | None, on_invalid: str, seed: int, unit: str, text_visitors: bool
 ) -> LoadedEvents:
     lowered = path.rstrip("/").lower()
     if lowered.endswith(".csv"):
-        events = read_events_csv(spark, path).select(*C.EVENT_COLUMNS)
+        events = read_events_csv(spark, path, text_visitors).select(*C.EVENT_COLUMNS)
     elif lowered.endswith(".parquet"):
         events = read_events_parquet(spark, path, unit).select(*C.EVENT_COLUMNS)
     else:
@@ -266,8 +301,8 @@ def _load_events(
     return LoadedEvents(kept, quality)
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str, on_invalid: str = "drop") -> DataFrame:
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, on_invalid: str = "drop", text_visitors: bool = False) -> DataFrame:
     """Convert a cleaned event CSV to Snappy Parquet at `dst` and read it back."""
-    kept, _ = drop_invalid_timestamps(read_events_csv(spark, src), on_invalid)
+    kept, _ = drop_invalid_timestamps(read_events_csv(spark, src, text_visitors), on_invalid)
     kept.write.mode("errorifexists").option("compression", "snappy").parquet(dst)
     return spark.read.parquet(dst)

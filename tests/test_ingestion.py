@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from churnkit.sources import events as SRC
 from churnkit.sources import uploads as UP
 from churnkit.sources.events import ingest_event_parquet
 from churnkit.streaming import pipelines as P
@@ -102,3 +104,27 @@ def test_streaming_partials_give_batch_activity(spark, sf001, scratch):
     got = P.user_activity_from_partials(partials)
     want = user_activity(ingest_event_parquet(spark, f"{sf001}/shop_events.parquet").events).select(*got.columns)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "activity")
+
+
+def test_csv_files_of_a_folder_may_order_their_columns_differently(spark, scratch):
+    # Rows made up for this test; the second file has an extra column and a quoted comma, and lacks one id.
+    folder = os.path.join(scratch, "log.csv")
+    os.mkdir(folder)
+    texts = {
+        "a.csv": "timestamp,visitorid,event,itemid,transactionid\n1641031200000,7,view,10,\n1641031201000,u-8,addtocart,11,5\n",
+        "b.csv": 'visitorid,note,event,timestamp,itemid\n9,"x, y",view,1641031202000,12\n',
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    rows = {r["itemid"]: r for r in SRC.read_events_csv(spark, folder).collect()}
+    assert {i: (r["visitorid"], r["event"], r["transactionid"], r["note"]) for i, r in rows.items()} == {
+        10: (7, "view", None, None), 11: (None, "addtocart", 5, None), 12: (9, "view", None, "x, y"),
+    }
+    assert [rows[i]["timestamp"].second for i in (10, 11, 12)] == [0, 1, 2]
+    kept = SRC.load_events(spark, folder, text_visitors=True).events
+    assert {r["visitorid"] for r in kept.collect()} == {"7", "u-8", "9"}
+    with open(os.path.join(folder, "c.csv"), "w") as f:
+        f.write("timestamp,event\n1641031200000,view\n")
+    with pytest.raises(SRC.EventInputError, match="1 of 3"):
+        SRC.read_events_csv(spark, folder)
