@@ -1,17 +1,14 @@
 """Run the report settings that analysts stored.
 
 Each request names a minimum event count, an at-risk threshold, an optional
-date range and a list of risk segments. One visitor rollup is written once and
-shared by every request; one model is fitted per distinct minimum event count
-(at most ten); every request of that model is then answered in a single pass
-of conditional aggregates. Active visitors per date range come from one pass
-over (visitor, day) rows. The request list is checked to be bounded before it
-reaches the driver.
+date range and a list of risk segments. The requests stay a table: every figure
+is worked out once for each distinct setting and joined back to the requests.
+Only the distinct minimum event counts, a handful, reach the driver; one
+visitor rollup serves the models of all of them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,94 +18,75 @@ from churnkit import config as C
 from churnkit.functions.metrics import calendar_date
 from churnkit.operators.activity import visitor_rollup
 from churnkit.operators.reports import feature_distribution_by_segment
-from churnkit.plans.checkpoints import materialize
+from churnkit.plans.checkpoints import materialize, stored
 from churnkit.plans.model import ChurnModel
 
-MAX_REQUESTS = 10_000
-
-OUTPUT_SCHEMA = (
-    "request_id bigint, min_events int, churn_threshold double, total_users bigint, at_risk_users bigint, "
-    "churn_rate double, revenue_at_risk double, active_users bigint, segment_users bigint"
-)
+ALWAYS = ("0001-01-01", "9999-12-31")
 
 
-def _requests(requests: DataFrame) -> list:
-    n = requests.count()
-    if n > MAX_REQUESTS:
-        raise ValueError(f"{n} report requests, more than the {MAX_REQUESTS} one run may answer")
-    return requests.orderBy("request_id").collect()
+def _scored(events: DataFrame, settings: list[int], clv: C.ClvParams) -> list[DataFrame]:
+    """The scored visitors at each minimum event count, from one rollup."""
+    rollup = materialize(visitor_rollup(events), "visitor_rollup")
+    models = ChurnModel.fit_settings(rollup, [C.ModelParams(min_events=m, clv=clv) for m in settings])
+    return [model.scored().withColumn("min_events", F.lit(m)) for m, model in zip(settings, models)]
 
 
-def _active_visitors(events: DataFrame, rows: list) -> dict[int, int]:
-    """Distinct visitors per request date range (start 00:00:00.000 to end 23:59:59.000)."""
+def _active_visitors(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct visitors from `since` 00:00:00.000 to `until` 23:59:59.000, for each range."""
     days = (
         events.where(F.col("visitorid").isNotNull())
-        .groupBy("visitorid", calendar_date("timestamp").alias("d"))
+        .groupBy("visitorid", calendar_date("timestamp").alias("day"))
         .agg(F.min("timestamp").alias("first"))
     )
-    flags = []
-    for i, r in enumerate(rows):
-        start, end = r["start_date"], r["end_date"]
-        if start is None or end is None:
-            cond = F.lit(True)
-        else:
-            last = F.lit(f"{end.isoformat()} 23:59:59").cast("timestamp_ntz")
-            cond = (F.col("d") >= F.lit(start)) & (F.col("d") <= F.lit(end)) & (F.col("first") <= last)
-        flags.append(F.max(cond.cast("int")).alias(f"a{i}"))
-    per_visitor = days.groupBy("visitorid").agg(*flags)
-    totals = per_visitor.agg(*[F.coalesce(F.sum(f"a{i}"), F.lit(0)).alias(f"a{i}") for i in range(len(rows))]).first()
-    return {i: int(totals[f"a{i}"]) for i in range(len(rows))}
+    last = F.col("until").cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+    inside = F.col("day").between(F.col("since"), F.col("until")) & (F.col("first") <= last)
+    return days.join(ranges, inside).groupBy("since", "until").agg(F.count_distinct("visitorid").alias("active"))
 
 
 def report_request_overview(events: DataFrame, requests: DataFrame, clv: C.ClvParams = C.ClvParams()) -> DataFrame:
-    """One row per stored request: headline figures at its settings, active and listed visitors."""
-    rows = _requests(requests)
-    spark = events.sparkSession
-    if not rows:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    rollup = materialize(visitor_rollup(events), "visitor_rollup")
-    active = _active_visitors(events, rows)
-    settings = sorted({int(r["min_events"]) for r in rows})
-    models = ChurnModel.fit_settings(rollup, [C.ModelParams(min_events=m, clv=clv) for m in settings])
-    # One pass over every model's scored rows, tagged by setting, answers every request.
-    tagged = None
-    for k, model in enumerate(models):
-        part = model.scored().select(
-            F.lit(k).alias("k"), "churn_probability", "clv_estimate", "risk_segment"
-        )
-        tagged = part if tagged is None else tagged.unionByName(part)
-    p, value, k = F.col("churn_probability"), F.col("clv_estimate"), F.col("k")
-    aggs = [F.count_if(k == i).alias(f"u{i}") for i in range(len(models))]
-    for j, r in enumerate(rows):
-        mine = k == settings.index(int(r["min_events"]))
-        risk = mine & (p > F.lit(float(r["churn_threshold"])))
-        segs = list(r["segments"] or [])
-        listed = mine & (F.col("risk_segment").isin(segs) if segs else F.lit(True))
-        aggs += [
-            F.count_if(risk).alias(f"n{j}"),
-            F.coalesce(F.sum(F.when(risk, value * p)), F.lit(0.0)).alias(f"r{j}"),
-            F.count_if(listed).alias(f"s{j}"),
-        ]
-    got = tagged.agg(*aggs).first()
-    out = []
-    for j, r in enumerate(rows):
-        m = int(r["min_events"])
-        users = int(got[f"u{settings.index(m)}"])
-        n = int(got[f"n{j}"])
-        out.append(
-            (
-                int(r["request_id"]),
-                m,
-                float(r["churn_threshold"]),
-                users,
-                n,
-                n / users if users else 0.0,
-                float(got[f"r{j}"]),
-                active[j],
-                int(got[f"s{j}"]),
-            )
-        )
-    return spark.createDataFrame(out, OUTPUT_SCHEMA)
+    """One row per stored request: headline figures at its settings, active and listed visitors.
+
+    Without both dates a request covers the whole log, and without segments all scored visitors.
+    Requests without a minimum event count are left out.
+    """
+    always = F.col("start_date").isNull() | F.col("end_date").isNull()
+    asked = requests.where("min_events is not null").select(
+        F.col("request_id").cast("long").alias("request_id"),
+        F.col("min_events").cast("int").alias("min_events"),
+        F.col("churn_threshold").cast("double").alias("churn_threshold"),
+        F.when(always, F.lit(ALWAYS[0]).cast("date")).otherwise(F.col("start_date")).alias("since"),
+        F.when(always, F.lit(ALWAYS[1]).cast("date")).otherwise(F.col("end_date")).alias("until"),
+        F.array_distinct("segments").alias("segments"),
+    )
+    settings = [r[0] for r in asked.select("min_events").distinct().orderBy("min_events").collect()]
+    # Without requests, the model of any setting gives the columns.
+    visitors = reduce(DataFrame.unionByName, _scored(events, settings or [C.ModelParams().min_events], clv))
+    visitors = visitors.select("min_events", "churn_probability", "clv_estimate", "risk_segment")
+
+    thresholds = stored(asked.select("min_events", "churn_threshold").distinct(), "thresholds")
+    p = F.col("churn_probability")
+    risk = p > F.col("churn_threshold")
+    at_risk = visitors.join(thresholds, "min_events").where(risk).groupBy("min_events", "churn_threshold")
+    at_risk = at_risk.agg(F.count("*").alias("n"), F.sum(F.col("clv_estimate") * p).alias("revenue"))
+    sizes = visitors.groupBy("min_events", "risk_segment").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("min_events").agg(F.sum("n").alias("users"), F.map_from_entries(F.collect_list(F.struct("risk_segment", "n"))).alias("sizes"))
+    active = _active_visitors(events, stored(asked.select("since", "until").distinct(), "date_ranges"))
+
+    none = F.lit(0).cast("long")
+    listed = F.aggregate("segments", none, lambda total, segment: total + F.coalesce(F.try_element_at("sizes", segment), none))
+    users, n = F.coalesce("users", none), F.coalesce("n", none)
+    answered = asked.join(sizes, "min_events", "left").join(at_risk, ["min_events", "churn_threshold"], "left").join(active, ["since", "until"], "left")
+    return answered.select(
+        "request_id",
+        "min_events",
+        "churn_threshold",
+        users.alias("total_users"),
+        n.alias("at_risk_users"),
+        F.coalesce(F.try_divide(n.cast("double"), users), F.lit(0.0)).alias("churn_rate"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue_at_risk"),
+        F.coalesce("active", none).alias("active_users"),
+        F.when(F.size("segments") > 0, F.coalesce(listed, none)).otherwise(users).alias("segment_users"),
+    )
 
 
 PROFILE_FEATURES = (
@@ -131,12 +109,10 @@ def profile_feature_by_segment(events: DataFrame, requests: DataFrame, clv: C.Cl
     if not wanted:
         columns = "users bigint, q1 double, median double, q3 double, iqr double, lower_whisker double, upper_whisker double, outliers bigint"
         return events.sparkSession.createDataFrame([], f"request_id bigint, risk_segment string, feature string, {columns}")
-    rollup = materialize(visitor_rollup(events), "visitor_rollup")
-    models = ChurnModel.fit_settings(rollup, [C.ModelParams(min_events=m, clv=clv) for m in wanted])
     values = []
-    for (least, features), model in zip(wanted.items(), models):
+    for features, scored in zip(wanted.values(), _scored(events, list(wanted), clv)):
         pairs = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features))
-        values.append(model.scored().select("risk_segment", F.inline(pairs)).withColumn("min_events", F.lit(least)))
+        values.append(scored.select("min_events", "risk_segment", F.inline(pairs)))
     key = F.concat_ws("|", "min_events", "feature", "risk_segment")
     figures = feature_distribution_by_segment(reduce(DataFrame.unionByName, values).select(key.alias("risk_segment"), "x"), "x")
     part = F.split("risk_segment", "[|]")
