@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length with little padding.
 
 Shortest pack first, over the histogram of lengths: lengths are placed longest first, each into
-the packs with the most room. Packs alike are counted, not listed, so the work depends on the
-number of lengths alone. Documents then take the places of their length by rank.
+the packs with the most room; a new pack takes as many of one length as fit. Packs alike are
+counted, not listed, so the work depends on the number of lengths alone. Documents then take the
+places of their length by rank.
 """
 
 from __future__ import annotations
@@ -53,7 +54,13 @@ def plan(histogram: dict[int, int], max_length: int) -> tuple[Places, int]:
         left = histogram[length]
         while left:
             if not open_packs or -open_packs[0][0] < length:
-                put(max_length - length, left, (length, None))
+                most = max_length // length
+                for count, held in ((left // most, most), (1, left % most)):
+                    if count and held:
+                        pieces = None
+                        for _ in range(held):
+                            pieces = (length, pieces)
+                        put(max_length - held * length, count, pieces)
                 break
             room, _, count, pieces = heapq.heappop(open_packs)
             used = min(count, left)

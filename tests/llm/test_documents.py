@@ -94,6 +94,20 @@ def test_packing_places_every_token_once(docs, nothing, texts):
     assert packing.pack(packing.cut(nothing, VOCABULARY)).count() == 0
 
 
+@pytest.mark.parametrize("histogram,sequences", [({1000: 2}, 1), ({100: 1001}, 51), ({1: 5000}, 3), ({2048: 2, 1500: 3, 20: 1000}, 15)])
+def test_equal_lengths_share_sequences(histogram, sequences):
+    places, n = packing.plan(histogram, 2048)
+    assert n == sequences
+    free = np.ones((n, 2048), bool)
+    for length, count in histogram.items():
+        at = np.flatnonzero(places.length == length)
+        for rank in range(count):
+            i = at[np.searchsorted(places.rank[at], rank, "right") - 1]
+            piece = free[places.sequence[i] + rank - places.rank[i], places.offset[i] : places.offset[i] + length]
+            assert len(piece) == length and piece.all()
+            piece[:] = False
+
+
 @pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_match_all_pairs(docs, nothing, texts, width, percent):
     sets = {}
