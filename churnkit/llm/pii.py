@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import beside, stored
-from churnkit.llm.words import buffers, mix, slices, words_of
+from churnkit.llm.minhash import near_duplicates
+from churnkit.llm.words import buffers, slices, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -32,7 +33,9 @@ WORD = re.compile(r"(?:[A-Za-z]|[^\x00-\x7f])+")
 
 #: Words on either side of an entity that may reveal it, and code points in which they lie.
 NEAR_WORDS, NEAR_CHARS = 5, 80
-DISCLOSURE, SOURCES = 0.8, 3.0
+DISCLOSURE, SOURCES = 0.8, 3
+#: Texts that share this many of 100 of their runs of 3 words are copies of one source.
+COPY_PERCENT = 50
 #: Bits of the map of words whose documents are counted: fixed, so more words only make it less selective.
 MAP_BITS = 20
 
@@ -81,6 +84,16 @@ def _hashes(words: list[str]) -> np.ndarray:
     return words_of(*buffers(pa.array(words, pa.string())), lower=True, between=np.zeros(256, bool)).hashes
 
 
+def without(text: str, spans: list[Span]) -> str:
+    """The text with blanks in the place of each span, so that all else stays where it is."""
+    pieces, at = [], 0
+    for span in sorted(spans, key=lambda s: s.start):
+        start = max(at, span.start)
+        pieces += [text[at:start], " " * (span.end - start)]
+        at = max(at, span.end)
+    return "".join([*pieces, text[at:]])
+
+
 def near_words(text: str, spans: list[Span]) -> Iterator[tuple[int, Span]]:
     """(number of the entity among `spans`, word) for the words beside each entity, other entities left out."""
     for i, span in enumerate(spans):
@@ -98,9 +111,8 @@ NEAR = "array<struct<entity:long,term:long,first:boolean,start:int,end:int>>"
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole)):
-        words = words_of(*buffers(batch.column("text")), lower=True, between=_BETWEEN_WORDS)
-        spans, near, sources = [], [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
+        spans, near, rests = [], [], []
+        for text in batch.column("text").to_pylist():
             found = find_patterns(text)
             spans.append([s._asdict() for s in found])
             beside = list(near_words(text, found)) if found else []
@@ -113,18 +125,24 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append({"entity": entities[i], "term": term, "first": (entities[i], term) not in met, "start": t.start, "end": t.end})
                     met.add((entities[i], term))
                 near.append(rows)
-                # Copies of a text mostly share the lowest hash of its words.
-                sources.append(int(mix(words.hashes[words.first[row] : words.first[row + 1]]).min().view(np.int64)))
+                rests.append(without(text, found))
             else:
                 near.append([])
-                sources.append(0)
+                rests.append(None)
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         beside_kind = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("first", pa.bool_()), ("start", pa.int32()), ("end", pa.int32())])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(spans, pa.list_(kind)), pa.array(near, pa.list_(beside_kind)), pa.array(sources, pa.int64())], ["doc_id", "text_hash", "spans", "near", "source"]
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(spans, pa.list_(kind)), pa.array(near, pa.list_(beside_kind)), pa.array(rests, pa.string())], ["doc_id", "text_hash", "spans", "near", "rest"]
         )
 
 
+def _sources(texts: DataFrame) -> DataFrame:
+    """(text_hash, source) of rows of (text_hash, rest): near copies, and copies of these, are one source."""
+    texts = stored(texts.groupBy("text_hash").agg(F.first("rest").alias("rest")), "texts")
+    copies = near_duplicates(texts, width=3, percent=COPY_PERCENT, doc_id="text_hash", text="rest")
+    return copies.select(F.col("doc_id").alias("text_hash"), F.col("component_id").alias("source"))
+
+
 def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(term, documents): how many documents hold each of `words`."""
     size = 1 << MAP_BITS
@@ -147,11 +165,12 @@ def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
 
 def _disclosing(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(doc_id, text_hash, terms): spans of the words that disclose an entity beside them."""
-    near = found.where(F.size("near") > 0).select("doc_id", "text_hash", "source", F.explode("near").alias("n")).select("doc_id", "text_hash", "source", "n.*")
-    by_source = near.where("first").groupBy("entity", "term", "source").agg(F.count("*").alias("n"))
-    # Of sources as even as these, that many would be as diverse: 1 if all are copies.
-    diverse = F.pow(F.sum("n"), F.lit(2)) / F.sum(F.col("n") * F.col("n")) >= SOURCES
-    pairs = by_source.groupBy("entity", "term").agg(F.sum("n").alias("together"), diverse.alias("diverse")).where("diverse").select("entity", "term", "together")
+    near = found.where(F.size("near") > 0).select("doc_id", "text_hash", F.explode("near").alias("n")).select("doc_id", "text_hash", "n.*")
+    shared = near.groupBy("entity", "text_hash").agg(F.lit(1)).groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= SOURCES)
+    holders = near.join(shared, "entity", "left_semi").select("text_hash").distinct()
+    sources = _sources(found.where("rest is not null").join(holders, "text_hash", "left_semi"))
+    by_source = near.where("first").join(sources, "text_hash").groupBy("entity", "term", "source").agg(F.count("*").alias("n"))
+    pairs = by_source.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("sources")).where(F.col("sources") >= SOURCES).drop("sources")
     pairs = stored(pairs, "near-pairs")
     spans = "doc_id long, text_hash long, terms array<struct<kind:string,start:int,end:int>>"
     if pairs.isEmpty():
@@ -178,7 +197,7 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     Rows may repeat or lack an id; disclosing words are marked in rows with an id only.
     """
     docs = _prepared(docs, doc_id, text)
-    found = stored(docs.drop("others").mapInArrow(_find, f"doc_id long, text_hash long, spans {SPANS}, near {NEAR}, source long"), "personal-data")
+    found = stored(docs.drop("others").mapInArrow(_find, f"doc_id long, text_hash long, spans {SPANS}, near {NEAR}, rest string"), "personal-data")
     joined = found.join(_disclosing(docs, found), ["doc_id", "text_hash"], "left")
     return joined.select("doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans"))
 
@@ -190,7 +209,7 @@ def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", others
     `others` is a struct of the input's columns of these names.
     """
     docs = _prepared(docs, doc_id, text, others)
-    found = stored(docs.drop("others").mapInArrow(_find, f"doc_id long, text_hash long, spans {SPANS}, near {NEAR}, source long"), "personal-data")
+    found = stored(docs.drop("others").mapInArrow(_find, f"doc_id long, text_hash long, spans {SPANS}, near {NEAR}, rest string"), "personal-data")
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):

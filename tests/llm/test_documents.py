@@ -171,6 +171,19 @@ def test_words_that_give_an_address_away_are_marked(spark):
     assert "Zebulon" in terms and not terms & {"and", "Quentin", "wrote"}
 
 
+def test_copies_of_a_text_count_as_one_source(spark):
+    """Made-up names: one in ten independent texts, one of them copied often; the other in edited copies of one text only."""
+    pick = random.Random(3)
+    filler = lambda n: ["".join(pick.choices("abcdef", k=6)) for _ in range(n)]
+    independent = [" ".join([*filler(20), "Zebulon z@own.example", *filler(20)]) for _ in range(10)]
+    copied = [*filler(20), "Quentin q@own.example", *filler(40)]
+    edited = [" ".join([*copied[:i], *filler(1), *copied[i + 1 :]]) for i in range(30, 60)]
+    rows = independent + independent[:1] * 19 + edited + [" ".join(filler(20)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    marked = {r["doc_id"]: {rows[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"} for r in pii.find(docs).collect()}
+    assert all(marked[i] == {"Zebulon"} for i in range(29)) and not any(marked[i] for i in range(29, len(rows)))
+
+
 def test_quality_is_learnt(spark):
     """Shouted texts are made up as bad ones; every third row is held out."""
     pick = random.Random(2)
