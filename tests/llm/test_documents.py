@@ -184,6 +184,17 @@ def test_copies_of_a_text_count_as_one_source(spark):
     assert all(marked[i] == {"Zebulon"} for i in range(29)) and not any(marked[i] for i in range(29, len(rows)))
 
 
+def test_words_that_give_an_address_away_are_marked_everywhere(spark):
+    """A made-up name far from the address that it discloses; without the address, it stays."""
+    pick = random.Random(4)
+    filler = lambda: " ".join("".join(pick.choices("abcdéf", k=6)) for _ in range(30))
+    rows = [f"Zebulon {filler()} ZEBULON, {filler()} z@own.example {filler()} Zebulon" for _ in range(6)] + [f"{filler()} Zebulon"] + [filler() for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    marked = {r["doc_id"]: [rows[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"] for r in pii.find(docs).collect()}
+    assert marked == {i: ["Zebulon", "ZEBULON", "Zebulon"] if i < 6 else [] for i in range(len(rows))}
+    assert not any("zebulon" in r["text"].lower() for r in pii.sanitise(docs).collect() if r["doc_id"] < 6)
+
+
 def test_quality_is_learnt(spark):
     """Shouted texts are made up as bad ones; every third row is held out."""
     pick = random.Random(2)
