@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from churnkit.llm.components import components, stored
 
 QUERY_BLOCK, ROW_BLOCK = 1024, 16_384
-#: Vectors next to each other in one order that are compared, and orders. More of either find more of the pairs
-#: in a larger table: a pair at a cosine of 0.98 agrees in one bit of the order with a chance of 0.94.
-WINDOW, PASSES = 512, 16
+#: Vectors next to each other in one order that are compared, and orders made at a time. A pair at a cosine of 0.98
+#: agrees in one bit of an order with a chance of 0.94, so large labels of similar vectors need many orders.
+WINDOW, ORDERS = 512, 16
 TILE = 512
 
 
@@ -132,12 +132,12 @@ def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
     return close
 
 
-def near_copies(rows: DataFrame, cosine: float = 0.98, row_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
+def near_copies(rows: DataFrame, cosine: float = 0.98, row_id: str = "vec_id", vector: str = "embedding", label: str = "label", window: int = WINDOW) -> DataFrame:
     """One row per input row: (vec_id, n_links, component_id, kept).
 
-    Vectors with equal labels are linked if their cosine reaches the threshold. In each pass, vectors
-    lie in the order of a concatenation of random hashes, and each is compared with those near it;
-    links of all passes are united. All links lie within the components found, so their number is then
+    Vectors with equal labels are linked if their cosine reaches the threshold. Vectors are put in the
+    order of a concatenation of random hashes, and each is compared with the `window` next to it. New
+    orders follow until `ORDERS` of them in a row bring no link between components. All links lie within the components found, so their number is then
     counted exactly there, tile by tile. component_id is the smallest vec_id that links reach. Rows
     without a label or a usable vector link with nothing. Ids should be unique; a row without one is kept.
     """
@@ -148,28 +148,37 @@ def near_copies(rows: DataFrame, cosine: float = 0.98, row_id: str = "vec_id", v
         weights = np.uint64(1) << np.arange(63, -1, -1, dtype=np.uint64)
         for batch in batches:
             vectors = matrix(batch.column("vector"))
-            for number in range(PASSES):
+            for number in range(made, made + ORDERS):
                 planes = np.random.default_rng(number).standard_normal((vectors.shape[1], 64))
                 bits = ((vectors @ planes > 0) * weights).sum(1, dtype=np.uint64) ^ np.uint64(1 << 63)  # so that signed numbers sort alike
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(bits), number, np.int32)), pa.array(bits.view(np.int64))], [*batch.schema.names, "number", "bits"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in (whole.slice(at, WINDOW) for whole in batches for at in range(0, whole.num_rows, WINDOW)):
+        for batch in (whole.slice(at, window) for whole in batches for at in range(0, whole.num_rows, window)):
             vectors = matrix(batch.column("vector"))
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             now = (batch.column("vec_id").to_numpy(), batch.column("place").to_numpy(), vectors)
             ids, reached = _local_links(*(now if held is None else map(np.concatenate, zip(held, now))), cosine)
-            held = tuple(x[-WINDOW:] for x in (now if held is None or len(vectors) >= WINDOW else map(np.concatenate, zip(held, now))))
+            held = tuple(x[-window:] for x in (now if held is None or len(vectors) >= window else map(np.concatenate, zip(held, now))))
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(reached)], ["vec_id", "reached"]).filter(pa.array(ids != reached))
 
     kind = part.schema["label"].dataType.simpleString()
     item = part.schema["vector"].dataType.simpleString()
-    ordered = part.mapInArrow(order, f"vec_id long, vector {item}, label {kind}, number int, bits long")
-    keys = ["number", "label", "bits", F.xxhash64("vec_id", "number")]  # the last deals out equal hashes anew in each pass
-    ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    links = ordered.select("vec_id", F.xxhash64("number", "label").alias("place"), "vector").mapInArrow(compare, "vec_id long, reached long").distinct()
-    reached = stored(components(links), "vector-components")
+    keys = ["number", "label", "bits", F.xxhash64("vec_id", "number")]  # the last deals out equal hashes anew in each order
+    reached = rows.sparkSession.createDataFrame([], "id long, component long")
+    made, joins = 0, True
+    while joins:
+        ordered = part.mapInArrow(order, f"vec_id long, vector {item}, label {kind}, number int, bits long")
+        ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        links = ordered.select("vec_id", F.xxhash64("number", "label").alias("place"), "vector").mapInArrow(compare, "vec_id long, reached long").distinct()
+        for end in ("vec_id", "reached"):
+            links = links.join(reached.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        links = stored(links.where("vec_id != reached").select(F.col("vec_id").alias("id"), F.col("reached").alias("component")), "vector-links")
+        made += ORDERS
+        joins = not links.isEmpty()
+        if joins:
+            reached = components(reached.unionByName(links))
 
     members = reached.select("id", "component").unionByName(reached.select(F.col("component").alias("id"), "component").distinct())
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))

@@ -44,6 +44,18 @@ def test_near_copies_match_all_cosines(rows):
     assert vectors.near_copies(df.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_similar_vectors(spark):
+    """One label with a mean cosine of 0.94; a narrow window makes it as hard as a label of many more vectors."""
+    pick = np.random.default_rng(6)
+    x = 0.5 + pick.standard_normal((2000, 64)) / 8
+    x = np.concatenate([x, x[:200] + 0.02 * pick.standard_normal((200, 64))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.near_copies(df, window=4).collect()}
+    assert links.sum() >= 400 and found == dict(enumerate(links.tolist()))
+
+
 def test_archive_files_hold_the_derived_records(spark, scratch):
     page = '<html lang="de"><title>A &amp; B</title><script>x="</p>"</script><body><p>One<br>two&nbsp;<a href="/c">three</a></p><!-- no --></body>'
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None), (None, "http://b.example/", "")], "page_id long, url string, html string")
