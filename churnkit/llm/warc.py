@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnkit.llm.words import slices
 
-RESPONSE = "page_id {}, record_id string, target_uri string, warc_date string, http_headers string, payload string"
+RESPONSE = "page_id {}, record_id string, target_uri string, warc_date string, http_headers string, payload string, payload_digest string"
 DERIVED = (
     "page_id {}, record_type string, record_id string, refers_to string, target_uri string, warc_date string, content_type string, "
     "source_headers string, source_payload_digest string, block_digest string, content_length long, block string"
@@ -35,6 +36,8 @@ _LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"<>]*)\"|'([^'<>]*)'|([^\s
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[/!?A-Za-z][^<>]*>")
 _LINES = re.compile(r"\s*\n\s*")
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
+_CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 
 
@@ -59,6 +62,7 @@ def metadata_fields(response: dict) -> str:
     page = response["payload"]
     title = _TITLE.search(page)
     fields = [("title", _BLANKS.sub(" ", html.unescape(title[1]).replace("\n", " ")).strip() if title else ""), ("language", m[1] if (m := _LANGUAGE.search(page)) else "")]
+    fields += [("source-payload-digest", response["payload_digest"])]
     fields += [("http-header", line) for line in response["http_headers"].split("\r\n") if line]
     fields += [("outlink", re.sub(r"\s+", " ", html.unescape(a or b or c))) for a, b, c in _LINK.findall(page)]
     return "".join(f"{name}: {value}\r\n" for name, value in fields if value)
@@ -70,15 +74,75 @@ def responses(pages: DataFrame, captured_at: str, page_id: str = "page_id", url:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "payload")):
             rows = list(zip(batch.column("page_id").to_pylist(), batch.column("target_uri").to_pylist(), batch.column("payload").to_pylist()))
-            ids = [record_id("response", str(i), str(uri), captured_at, digest(payload.encode())) for i, uri, payload in rows]
+            digests = [digest(payload.encode()) for *_, payload in rows]
+            ids = [record_id("response", str(i), str(uri), captured_at, own) for (i, uri, _), own in zip(rows, digests)]
             heads = [HTTP_HEADERS.format(len(payload.encode())) for *_, payload in rows]
-            columns = [batch.column("page_id"), pa.array(ids, pa.string()), batch.column("target_uri"), pa.array([captured_at] * len(rows), pa.string()), pa.array(heads, pa.string()), batch.column("payload")]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "record_id", "target_uri", "warc_date", "http_headers", "payload"])
+            columns = [batch.column("page_id"), pa.array(ids, pa.string()), batch.column("target_uri"), pa.array([captured_at] * len(rows), pa.string()), pa.array(heads, pa.string()), batch.column("payload"), pa.array(digests, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "record_id", "target_uri", "warc_date", "http_headers", "payload", "payload_digest"])
 
     chosen = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("target_uri"), F.coalesce(F.col(page), F.lit("")).alias("payload"))
     return chosen.mapInArrow(run, RESPONSE.format(pages.schema[page_id].dataType.simpleString()))
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body without the sizes of its chunks; as it is if it has none, as archives often store it."""
+    parts, at = [], 0
+    while m := _CHUNK.match(body, at):
+        size = int(m[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[m.end() : m.end() + size])
+        at = m.end() + size + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _inflated(body: bytes) -> bytes:
+    """A gzip or deflate body unpacked, as far as it goes; as it is if it is neither."""
+    for bits in (47, -15):
+        try:
+            return zlib.decompressobj(bits).decompress(body)
+        except zlib.error:
+            pass
+    return body
+
+
+def http_message(block: bytes) -> tuple[str, bytes, str]:
+    """Headers, payload and page of an HTTP response. The page is empty if it isn't text, or packed otherwise than by gzip or deflate."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    head = head.decode("latin-1")
+    fields = {name.strip().lower(): value.strip().lower() for name, _, value in (line.partition(":") for line in head.split("\r\n")[1:])}
+    payload = _unchunked(body) if "chunked" in fields.get("transfer-encoding", "") else body
+    kind, packed = fields.get("content-type", "text/html"), fields.get("content-encoding", "identity")
+    if not re.match(r"text/|application/(xhtml|xml)", kind) or packed not in ("", "identity", "gzip", "x-gzip", "deflate"):
+        return f"{head}\r\n\r\n", payload, ""
+    page = payload if packed in ("", "identity") else _inflated(payload)
+    charset = _CHARSET.search(kind.encode()) or _CHARSET.search(page[:1024])
+    try:
+        return f"{head}\r\n\r\n", payload, page.decode(charset[1].decode() if charset else "utf-8", "replace")
+    except LookupError:  # no such character set
+        return f"{head}\r\n\r\n", payload, page.decode("utf-8", "replace")
+
+
+def archived(records: DataFrame) -> DataFrame:
+    """Rows for `derive` of the HTTP responses among rows of `read`, with the ids, dates, headers and digests that they have.
+
+    page_id is the record's id. A response without a payload digest gets that of its payload.
+    """
+    names = ["page_id", "record_id", "target_uri", "warc_date", "http_headers", "payload", "payload_digest"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for headers, block in zip(batch.column("headers"), batch.column("block")):
+                fields, block = {name.lower(): value for name, value in headers.as_py()}, block.as_py()
+                if fields.get("warc-type") == "response" and block.startswith(b"HTTP/"):
+                    head, payload, page = http_message(block)
+                    own = fields.get("warc-record-id")
+                    row = [own, own, fields.get("warc-target-uri"), fields.get("warc-date"), head, page, fields.get("warc-payload-digest") or digest(payload)]
+                    yield pa.RecordBatch.from_arrays([pa.array([x], pa.string()) for x in row], names)
+
+    return records.select("headers", "block").mapInArrow(run, RESPONSE.format("string"))
+
+
 def derive(found: DataFrame) -> DataFrame:
     """Two rows for each response: its metadata record and its conversion record, both complete."""
     kind = found.schema["page_id"].dataType.simpleString()
@@ -87,19 +151,18 @@ def derive(found: DataFrame) -> DataFrame:
         for batch in (part for whole in batches for part in slices(whole, "payload")):
             rows = []
             for response in batch.to_pylist():
-                source = digest(response["payload"].encode())
                 for record_type, content_type, block in (("metadata", "application/warc-fields", metadata_fields(response)), ("conversion", "text/plain; charset=utf-8", plain_text(response["payload"]))):
                     content = block.encode()
                     rows.append({
                         "page_id": response["page_id"], "record_type": record_type, "record_id": record_id(record_type, response["record_id"]), "refers_to": response["record_id"],
                         "target_uri": response["target_uri"], "warc_date": response["warc_date"], "content_type": content_type, "source_headers": response["http_headers"],
-                        "source_payload_digest": source, "block_digest": digest(content), "content_length": len(content), "block": block,
+                        "source_payload_digest": response["payload_digest"], "block_digest": digest(content), "content_length": len(content), "block": block,
                     })
             names = [c.split()[0] for c in DERIVED.split(", ")]
             kinds = [batch.schema.field("page_id").type, *[pa.string()] * 9, pa.int64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], k) for n, k in zip(names, kinds)], names)
 
-    return found.select("page_id", "record_id", "target_uri", "warc_date", "http_headers", "payload").mapInArrow(run, DERIVED.format(kind))
+    return found.select("page_id", "record_id", "target_uri", "warc_date", "http_headers", "payload", "payload_digest").mapInArrow(run, DERIVED.format(kind))
 
 
 def write(records: DataFrame, path: str) -> None:
@@ -116,7 +179,7 @@ def parse(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     at = 0
     while (at := content.find(b"WARC/", at)) >= 0:
         end = content.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in content[at:end].decode().split("\r\n")[1:])
+        headers = {name: value.strip() for name, _, value in (line.partition(":") for line in content[at:end].decode().split("\r\n")[1:])}
         at = end + 4 + int(headers["Content-Length"])
         yield headers, content[end + 4 : at]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +70,24 @@ def test_archive_files_hold_the_derived_records(spark, scratch):
     read = {r["headers"]["WARC-Record-ID"]: r for r in warc.read(spark, f"{scratch}/warc").collect()}
     assert {i: bytes(r["block"]).decode() for i, r in read.items()} == {r["record_id"]: r["block"] for r in by.values()}
     assert all(warc.digest(bytes(r["block"])) == r["headers"]["WARC-Block-Digest"] for r in read.values())
+    assert f"source-payload-digest: {warc.digest(page.encode())}\r\n".encode() in read[by[1, "metadata"]["record_id"]]["block"]
+
+
+def test_responses_of_an_archive_keep_what_they_have(spark, scratch):
+    """A made-up archive: a page in chunks, packed and in Latin-1, with a digest of its own; an image; a request."""
+    packed = gzip.compress("<title>Caf\u00e9</title><p>Th\u00e9".encode("latin-1"))
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(x), x) for x in (packed[:9], packed[9:], b""))
+    page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=ISO-8859-1\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks
+    image = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG"
+    content = b""
+    for name, kind, more, block in (("a", "response", "WARC-Payload-Digest: sha1:OWN\r\n", page), ("b", "response", "", image), ("c", "request", "", b"GET / HTTP/1.1\r\n\r\n")):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Date: 2020-02-0{len(name)}T00:00:00Z\r\nWARC-Target-URI: http://{name}.example/\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+        content += gzip.compress(head.encode() + block + b"\r\n\r\n")
+    with open(f"{scratch}/made-up.warc.gz", "wb") as file:
+        file.write(content)
+    by = {(r["refers_to"], r["record_type"]): r for r in warc.derive(warc.archived(warc.read(spark, scratch))).collect()}
+    assert {i for i, _ in by} == {"<urn:a>", "<urn:b>"} and len(by) == 4
+    text = by["<urn:a>", "conversion"]
+    assert (text["block"], text["warc_date"], text["target_uri"], text["source_payload_digest"]) == ("Th\u00e9", "2020-02-01T00:00:00Z", "http://a.example/", "sha1:OWN")
+    assert {"title: Caf\u00e9", "source-payload-digest: sha1:OWN", "http-header: Content-Encoding: gzip"} <= set(by["<urn:a>", "metadata"]["block"].split("\r\n"))
+    assert by["<urn:b>", "conversion"]["block"] == "" and by["<urn:b>", "metadata"]["source_payload_digest"] == warc.digest(b"\x89PNG")
