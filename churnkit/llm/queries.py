@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, minhash, packing, pii, quality, substrings, token_counts, vectors, warc
+from churnkit.llm import bpe, html, minhash, packing, phrases, pii, quality, substrings, token_counts, vectors, warc
 from churnkit.plans.checkpoints import scratch_path
 
 
@@ -85,3 +85,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def derive_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata and plain-text records of each web page; the pages carry no time of capture, so all get one."""
     return warc.derive(warc.responses(_table(spark, folder, "pages"), "2024-01-01T00:00:00Z"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page without what surrounds it."""
+    return html.extract(_table(spark, folder, "pages"))
