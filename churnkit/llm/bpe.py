@@ -27,7 +27,10 @@ from churnkit.llm.words import slices
 
 #: Words up to this many bytes are merged together in arrays; longer ones through a heap, as repeated scans would take quadratic time.
 SHORT_WORD = 32
-CACHED_WORDS = 600_000
+#: Bytes of encoded words that a worker keeps, about ENTRY_BYTES of them for each entry's objects.
+CACHED_BYTES, ENTRY_BYTES = 128 << 20, 200
+#: Bytes of text that are encoded together.
+ENCODED_BYTES = 4 << 20
 NO_RANK = (1 << 31) - 1
 #: Unicode's White_Space characters. Python's str.split() also splits at U+001C to U+001F.
 WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -69,7 +72,7 @@ class PairRanks:
 
 
 class WordEncoder:
-    """Encodes and decodes text as the `tokenizers` library does with the same file and no added tokens."""
+    """Encodes text as the `tokenizers` library does with the same file and no added tokens."""
 
     def __init__(self, content: bytes):
         spec = json.loads(content)
@@ -81,9 +84,6 @@ class WordEncoder:
         end = model["end_of_word_suffix"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = {name: i.to_bytes(4, "little") for name, i in special.items()}
-        self.names = [""] * (max([*vocab.values(), *special.values()]) + 1)
-        for name, i in [*vocab.items(), *special.items()]:
-            self.names[i] = name
         letters = _byte_letters()
         self.inner = np.array([vocab[c] for c in letters], np.int32)
         self.last = np.array([vocab[c + end] for c in letters], np.int32)
@@ -97,8 +97,8 @@ class WordEncoder:
         self.pair_ranks = PairRanks(self.ranks)
         self.pattern = regex.compile(next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"])
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
-        self.words: dict[str, bytes] = {}
         self.chunks = dict(self.special)
+        self.cached_bytes = 0
         self.recent: set[str] = set()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -128,18 +128,27 @@ class WordEncoder:
                 single[chunk] = plain
             else:
                 several[chunk] = self.pattern.findall(plain)
-        new = list({*single.values(), *itertools.chain.from_iterable(several.values())}.difference(self.words))
-        self.words.update(zip(new, self.merge([w.encode() for w in new])))
-        ids = self.words.__getitem__
-        self.chunks.update(zip(single, map(ids, single.values())))
-        self.chunks.update((chunk, b"".join(map(ids, found))) for chunk, found in several.items())
+        wanted = {*single.values(), *itertools.chain.from_iterable(several.values())}
+        words = {word: self.chunks[word] for word in wanted if word.isalpha() and word in self.chunks}
+        new = list(wanted.difference(words))
+        words.update(zip(new, self.merge([w.encode() for w in new])))
+        learnt = {chunk: words[word] for chunk, word in single.items()}
+        learnt.update((chunk, b"".join(map(words.__getitem__, found))) for chunk, found in several.items())
+        self.chunks.update(learnt)
+        self.cached_bytes += self._size(learnt)
+
+    @staticmethod
+    def _size(chunks: dict[str, bytes]) -> int:
+        return sum(map(len, chunks)) + sum(map(len, chunks.values())) + ENTRY_BYTES * len(chunks)
 
     def forget(self) -> None:
-        """Once the tables of words are large, keep only what the last texts held."""
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        if len(self.chunks) > CACHED_WORDS:
-            self.chunks = self.special | {chunk: self.chunks[chunk] for chunk in self.recent}
+        """Once the table of words is large, keep only what the last texts held, or nothing if that is large too."""
+        if self.cached_bytes > CACHED_BYTES:
+            recent = {chunk: self.chunks[chunk] for chunk in self.recent}
+            self.cached_bytes = self._size(recent)
+            if self.cached_bytes > CACHED_BYTES // 2:
+                recent, self.cached_bytes = {}, 0
+            self.chunks = self.special | recent
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids of single words. Those of a like length are merged side by side, a row of parts and ranks each."""
@@ -204,15 +213,22 @@ class WordEncoder:
                     heapq.heappush(waiting, (rank, a, parts[a], parts[b]))
         return [p for p in parts if p >= 0]
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' texts, joined by spaces, special ones included."""
-        return " ".join(map(self.names.__getitem__, ids))
+
+def token_names(content: bytes) -> list[str]:
+    """The text of each token id, special tokens included."""
+    spec = json.loads(content)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = [""] * (max(ids.values()) + 1)
+    for name, i in ids.items():
+        names[i] = name
+    return names
 
 
 class Vocabulary:
     """A vocabulary file, read once on the driver and sent to the executors (a few MB, whatever the data)."""
 
-    _loaded: dict[str, WordEncoder] = {}
+    _encoders: dict[str, WordEncoder] = {}
+    _names: dict[str, list[str]] = {}
 
     def __init__(self, df: DataFrame, path: str):
         content = Path(path).read_bytes()
@@ -221,10 +237,16 @@ class Vocabulary:
 
     def encoder(self) -> WordEncoder:
         """This process's encoder, with the words it has met so far."""
-        if self.digest not in self._loaded:
-            self._loaded[self.digest] = WordEncoder(self.content.value)
-        self._loaded[self.digest].forget()
-        return self._loaded[self.digest]
+        if self.digest not in self._encoders:
+            self._encoders[self.digest] = WordEncoder(self.content.value)
+        self._encoders[self.digest].forget()
+        return self._encoders[self.digest]
+
+    def names(self) -> list[str]:
+        """This process's texts of token ids."""
+        if self.digest not in self._names:
+            self._names[self.digest] = token_names(self.content.value)
+        return self._names[self.digest]
 
 
 def encode(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -235,7 +257,7 @@ def encode(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id", text:
     vocabulary = Vocabulary(docs, vocabulary_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, most=ENCODED_BYTES)):
             encoder = vocabulary.encoder()
             ids = encoder.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
@@ -247,15 +269,18 @@ def encode(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id", text:
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Rows of `encode` with their decoded text: (doc_id, token_ids, decoded). Null ids decode to an empty text."""
+    """Rows of `encode` with their decoded text: (doc_id, token_ids, decoded).
+
+    The tokens' texts are joined by spaces, special ones included. Null ids decode to an empty text.
+    """
     vocabulary = Vocabulary(encoded, vocabulary_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.encoder()
+        name = vocabulary.names().__getitem__
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                texts = [encoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in batch.column("token_ids")]
+                texts = [" ".join(map(name, ids.values.to_numpy().tolist())) if ids.is_valid else "" for ids in batch.column("token_ids")]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

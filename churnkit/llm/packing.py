@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnkit.llm.bpe import Vocabulary
+from churnkit.llm.bpe import ENCODED_BYTES, Vocabulary
 from churnkit.llm.words import slices
 from churnkit.plans.checkpoints import scratch_path
 
@@ -95,7 +95,7 @@ def cut(docs: DataFrame, vocabulary_path: str, max_length: int = 2048, end_id: i
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, most=ENCODED_BYTES)):
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for row, ids in enumerate(vocabulary.encoder().encode(batch.column("text").to_pylist())):
                 ids = memoryview(ids + end)

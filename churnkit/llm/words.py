@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLAB_BYTES = 1 << 20
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 #: Odd multipliers of the polynomial hashes: one over bytes, one over word hashes.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
