@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import components, stored
+from churnkit.llm.filters import HashFilter, hash_filters
 from churnkit.llm.words import WORD_BASE, buffers, mix, powers, slices, words_of
 
 #: A band of 4 values agrees for 52 % of pairs with a similarity of 0.85, and one in 24 bands for all but 2 in 100 million.
@@ -82,12 +83,19 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
+def _sets(docs: DataFrame, width: int, wanted: HashFilter) -> DataFrame:
+    """(doc_id, set_a, shingles): whole sets of the documents that may be wanted."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch, width)], pa.binary())], ["doc_id", "shingles"])
+        for whole in batches:
+            held = whole.filter(pa.array(wanted.might_hold(whole.column("hash").to_numpy().view(np.uint64))))
+            for batch in slices(held):
+                sets = list(shingle_sets(batch, width))
+                sums = np.array([s.sum() for s in sets], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sums), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "set_a", "shingles"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles binary")
+    hashed = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
+    return hashed.mapInArrow(run, "doc_id long, set_a long, shingles binary")
 
 
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
@@ -149,7 +157,9 @@ def _links_in_blocks(apart: DataFrame, percent: int) -> DataFrame:
         found = np.unique(np.stack([docs[x[i]], components[y[j]]]), axis=1)
         return pa.table({"id": found[0], "component": found[1]})
 
-    return asking.unionByName(asked).groupBy("leader", "a", "b").applyInArrow(run, "id long, component long")
+    # Without this exchange, the blocks of a group would stay in the one task that its leader's hash names.
+    tiles = asking.unionByName(asked).repartition("leader", "a", "b")
+    return tiles.groupBy("leader", "a", "b").applyInArrow(run, "id long, component long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,14 +177,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     classes = linked.groupBy(one_set).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     classes = stored(classes, "classes")
 
-    groups = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc"))
-    leaders = groups.groupBy("band").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader != last").select("band", "leader")
-    pairs = stored(groups.join(leaders, "band").where("leader != doc").select("leader", F.col("doc").alias("member")).distinct(), "pairs")
+    groups = classes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc"), F.col("n_shingles").alias("n"))
+    # Rows that share an id may differ in size, so the leader has a range of sizes.
+    low, high = F.min(F.struct("doc", "n")), F.max(F.struct(-F.col("doc"), "n"))
+    leaders = groups.groupBy("band").agg(low.alias("low"), high.alias("high"), F.max("doc").alias("last")).where("low.doc != last")
+    leaders = leaders.select("band", F.col("low.doc").alias("leader"), F.col("low.n").alias("least_n"), F.col("high.n").alias("most_n"))
+    # Sets of too different sizes can't share enough. That is known before any set is moved.
+    may_link = 100 * F.least("n", "most_n") >= percent * F.greatest("n", "least_n")
+    pairs = groups.join(leaders, "band").where("leader != doc").select("leader", F.col("doc").alias("member"), may_link.alias("may_link"))
+    pairs = stored(pairs.distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("leader", "member")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id", F.xxhash64("text")).agg(F.first("text").alias("text"))
-    sets = stored(_sets(texts.select("doc_id", "text"), width), "shingle-sets")
+    filters = hash_filters(wanted.select(F.xxhash64("doc_id").alias("hash")))
+    sets = _sets(docs if filters else docs.limit(0), width, filters.get(0)).join(wanted, "doc_id", "left_semi").groupBy("doc_id", "set_a").agg(F.first("shingles").alias("shingles"))
+    sets = stored(sets.select("doc_id", "shingles"), "shingle-sets")
     of_leader, of_member = (sets.select(F.col("doc_id").alias(a), F.col("shingles").alias(b)) for a, b in (("leader", "x"), ("member", "y")))
-    compared = stored(_linked(pairs.join(of_leader, "leader").join(of_member, "member").select("leader", "member", "x", "y"), percent), "compared")
+    near = pairs.where("may_link").join(of_leader, "leader").join(of_member, "member").select("leader", "member", "x", "y")
+    far = pairs.where("not may_link").select("leader", "member", F.lit(False).alias("linked"))
+    compared = stored(_linked(near, percent).unionByName(far), "compared")
     reached = components(compared.where("linked").select("leader", "member"))
 
     own = lambda name: reached.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))

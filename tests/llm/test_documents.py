@@ -206,3 +206,9 @@ def test_quality_is_learnt(spark):
     assert sum((scored[i] >= 0.5) == q for i, _, q in rows if i % 3 == 0) >= 98
     assert scored[900] == scored[901] and 0 <= scored[900] <= 1
     assert {r["quality_score"] for r in quality.score(docs, quality.train(docs, labels.limit(0))).collect()} == {0.5}
+
+
+def test_blocks_of_one_group_are_dealt_to_many_tasks(spark, capsys):
+    rows = spark.createDataFrame([], "leader long, doc long, component long, outside boolean, shingles binary")
+    minhash._links_in_blocks(rows, 80).explain()
+    assert re.search(r"hashpartitioning\(leader#\d+L?, a#\d+L?, b#\d+L?, ", capsys.readouterr().out)
