@@ -39,7 +39,7 @@ COPY_PERCENT = 50
 #: Bits of the maps that select words: fixed, so more words only make them less selective.
 MAP_BITS = 20
 #: Pairs of a word and entities that are counted together, to bound a task's memory.
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 19
 
 _BETWEEN_WORDS = np.ones(256, bool)
 _BETWEEN_WORDS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
