@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The accepted years are 1677 to 2262, in epoch milliseconds. Times before 1970
-# are only reachable by numeric input, since text input carries no sign.
-MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS = -9246096000000, 9246182399999
+# Accepted epoch milliseconds, from the year 1677 to 2262-04-11 23:47:16.854, the last that 64 bits of
+# nanoseconds hold. Times before 1970 are only reachable by numeric input, since text input carries no sign.
+MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS = -9246096000000, 9223372036854
 
 _PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
@@ -30,7 +30,7 @@ def parse_epoch_millis(col: Column | str) -> Column:
     Accepts a plain decimal number, digits with an optional fraction, and
     surrounding white space. Digits below one millisecond are dropped. Returns
     NULL for NULL, for anything else (signs, units, exponents, dates, NaN) and
-    for instants outside the years 1677 to 2262.
+    for instants after 2262-04-11 23:47:16.854.
     """
     text = _strip(F.col(col) if isinstance(col, str) else col)
     whole = F.regexp_extract(text, r"^0*([0-9]*)", 1)

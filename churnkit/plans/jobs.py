@@ -26,9 +26,11 @@ from churnkit.operators import reports as R
 from churnkit.operators import scenarios as S
 from churnkit.plans.checkpoints import run_id, store_root
 from churnkit.plans.model import ChurnModel
+from churnkit.plans import history as H
 from churnkit.plans import store as ST
 from churnkit.plans.store import store_scored_users
 from churnkit.sources import events as SRC
+from churnkit.sources import stored_uploads as OLD
 from churnkit.sources import uploads as UP
 
 START = dt.date(2022, 6, 1)
@@ -358,6 +360,42 @@ def incremental_upload_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.append_uploads(_parsed_uploads(spark, data_dir)).store
 
 
+def score_uploaded_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded event files to scored visitors in one run; visitor keys are text, so numbers, UUIDs and names all do."""
+    parsed = UP.parse_uploads(spark.read.parquet(uploads_path(data_dir)), text_visitors=True)
+    rows = UP.accept_uploads(parsed).rows
+    # An empty key is no visitor; its rows still count for the latest time of the log.
+    return ChurnModel.fit(rows.withColumn("visitorid", F.nullif("visitorid", F.lit("")))).scored()
+
+
+def migrate_stored_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the Parquet files that an older application stored over into a new event store."""
+    store = UP.EventStore(spark, f"{store_root(spark)}/event_store/{run_id()}")
+    store.ensure_base(OLD.read_stored_uploads(spark, folder))
+    return store.read()
+
+
+# -- how customers develop -----------------------------------------------------------------
+
+
+def risk_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.risk_segment_migration(valid_events(spark, data_dir))
+
+
+def churn_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.churn_score_backtest(valid_events(spark, data_dir))
+
+
+def cart_recovery_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.cart_recovery_list(valid_events(spark, data_dir), model(spark, data_dir).scores())
+
+
+def newly_at_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who became at risk once the uploads were appended to the event log."""
+    log_with_uploads = incremental_upload_append(spark, data_dir)
+    return H.newly_at_risk_users(model(spark, data_dir).scores(), ChurnModel.fit(log_with_uploads).scored())
+
+
 # -- approximate variants for very large logs -------------------------------------------
 # Those on scored visitors use a model whose cut points, but for the p99 caps, come from sketches.
 

@@ -404,7 +404,10 @@ FROM t LEFT JOIN s ON s.churn_probability > t.threshold
 GROUP BY t.threshold
 """
 
-READ_EVENTS_CSV_SQL = """
+WHOLE_VISITOR = """CASE WHEN regexp_matches(trim(visitorid), '^[+-]?[0-9]+(\\.0*)?$')
+       THEN TRY_CAST(regexp_extract(trim(visitorid), '^([+-]?[0-9]+)', 1) AS BIGINT) END"""
+
+READ_EVENTS_CSV_SQL = f"""
 WITH u AS (
   SELECT *, regexp_replace("timestamp", '^\\s+|\\s+$', '', 'g') AS ts_text FROM event_uploads
 ),
@@ -416,9 +419,8 @@ p AS (
   FROM u
 )
 SELECT
-  CASE WHEN ms <= 9246182399999 THEN CAST(make_timestamp(ms * 1000) AS TIMESTAMP) END AS "timestamp",
-  CASE WHEN regexp_matches(trim(visitorid), '^[+-]?[0-9]+(\\.0*)?$')
-       THEN TRY_CAST(regexp_extract(trim(visitorid), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS visitorid,
+  CASE WHEN ms <= 9223372036854 THEN CAST(make_timestamp(ms * 1000) AS TIMESTAMP) END AS "timestamp",
+  {WHOLE_VISITOR} AS visitorid,
   event,
   CASE WHEN regexp_matches(trim(itemid), '^[+-]?[0-9]+(\\.0*)?$')
        THEN TRY_CAST(regexp_extract(trim(itemid), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS itemid,
@@ -568,7 +570,66 @@ SELECT visitorid, CAST("timestamp" AS DATE) AS activity_date, CAST(count(*) AS B
 FROM ev WHERE visitorid IS NOT NULL GROUP BY visitorid, activity_date
 """
 
+CART_RECOVERY_LIST_SQL = f"""
+WITH moves AS (
+  SELECT visitorid, itemid, max("timestamp") FILTER (WHERE event = 'addtocart') AS last_added,
+         max("timestamp") FILTER (WHERE event = 'transaction') AS last_bought
+  FROM ({VALID_EVENTS_SQL}) WHERE itemid IS NOT NULL GROUP BY visitorid, itemid
+)
+SELECT visitorid, itemid, last_added, churn_probability, clv_estimate
+FROM moves JOIN ({CHURN_SCORES_SQL}) USING (visitorid)
+WHERE churn_probability > 7e-1 AND last_added > coalesce(last_bought, TIMESTAMP '0001-01-01')
+"""
+
+# Scores come from the events up to 90 days before the latest one.
+CUTOFF_SQL = """(SELECT max("timestamp") - INTERVAL 90 DAY FROM shop_events)"""
+CHURN_SCORE_BACKTEST_SQL = f"""
+WITH scores AS ({CHURN_SCORES_SQL.replace(VALID_EVENTS_SQL, f'{VALID_EVENTS_SQL} AND "timestamp" <= {CUTOFF_SQL}')}),
+judged AS (
+  SELECT least(CAST(floor(churn_probability * 20) AS INT) + 1, 20) AS bin, churn_probability,
+         visitorid NOT IN (SELECT visitorid FROM shop_events WHERE visitorid IS NOT NULL AND "timestamp" > {CUTOFF_SQL}) AS lost
+  FROM scores
+)
+SELECT CAST(b.bin AS INT) AS bin, count(lost) AS users, count(*) FILTER (WHERE lost) AS lost_users,
+  CASE WHEN count(lost) > 0 THEN CAST(count(*) FILTER (WHERE lost) AS DOUBLE) / count(lost) END AS lost_rate,
+  avg(churn_probability) AS avg_churn_probability
+FROM range(1, 21) b(bin) LEFT JOIN judged USING (bin) GROUP BY b.bin
+"""
+
+# One snapshot for each month, each with every event up to its end. A month without events would repeat the one before.
+MONTHS = ("2022-03-01", "2022-04-01", "2022-05-01", "2022-06-01", "2022-07-01", "2022-08-01")
+SNAPSHOTS_SQL = " UNION ALL ".join(
+    f"""SELECT DATE '{month}' AS month, visitorid, risk_segment, clv_estimate FROM ({
+        SCORED_USERS_SQL.replace(VALID_EVENTS_SQL, f"""{VALID_EVENTS_SQL} AND "timestamp" < DATE '{month}' + INTERVAL 1 MONTH""")})"""
+    for month in MONTHS
+)
+RISK_SEGMENT_MIGRATION_SQL = f"""
+WITH snapshots AS ({SNAPSHOTS_SQL})
+SELECT s.month, coalesce(b.risk_segment, 'Not scored') AS from_segment, s.risk_segment AS to_segment,
+  count(*) AS users, sum(s.clv_estimate) AS total_clv
+FROM snapshots s LEFT JOIN snapshots b ON b.visitorid = s.visitorid AND b.month = CAST(s.month - INTERVAL 1 MONTH AS DATE)
+GROUP BY ALL
+"""
+
+NEWLY_AT_RISK_USERS_SQL = f"""
+WITH after AS ({SCORED_USERS_SQL.replace(VALID_EVENTS_SQL, INCREMENTAL_UPLOAD_APPEND_SQL)})
+SELECT visitorid, b.churn_probability AS previous_churn_probability, a.churn_probability, a.clv_estimate,
+  a.recency, a.churn_cause, a.recommendation, a.risk_segment
+FROM after a LEFT JOIN ({CHURN_SCORES_SQL}) b USING (visitorid)
+WHERE a.churn_probability > 7e-1 AND coalesce(b.churn_probability, 0) <= 7e-1
+"""
+
+SCORE_UPLOADED_VISITORS_SQL = SCORED_USERS_SQL.replace(VALID_EVENTS_SQL, INGEST_CSV_UPLOADS_SQL.replace(WHOLE_VISITOR, "nullif(visitorid, '')"))
+
+MIGRATE_STORED_UPLOADS_SQL = f"SELECT * EXCLUDE (source_file) FROM ({INGEST_CSV_UPLOADS_SQL})"
+
 QUERIES = {
+    "cart_recovery_list": CART_RECOVERY_LIST_SQL,
+    "churn_score_backtest": CHURN_SCORE_BACKTEST_SQL,
+    "risk_segment_migration": RISK_SEGMENT_MIGRATION_SQL,
+    "newly_at_risk_users": NEWLY_AT_RISK_USERS_SQL,
+    "score_uploaded_visitors": SCORE_UPLOADED_VISITORS_SQL,
+    "migrate_stored_uploads": MIGRATE_STORED_UPLOADS_SQL,
     "ingest_event_parquet": VALID_EVENTS_SQL,
     "timestamp_quality": TIMESTAMP_QUALITY_SQL,
     "dataset_profile": DATASET_PROFILE_SQL,

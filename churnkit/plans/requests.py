@@ -3,14 +3,11 @@
 Each request names a minimum event count, an at-risk threshold, an optional
 date range and a list of risk segments. The requests stay a table: every figure
 is worked out once for each distinct setting and joined back to the requests.
-Only the distinct minimum event counts, a handful, reach the driver; one
-visitor rollup serves the models of all of them.
+One visitor rollup serves all minimum event counts, and the plan is the same however many there are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +15,20 @@ from churnkit import config as C
 from churnkit.functions.metrics import calendar_date
 from churnkit.operators.activity import visitor_rollup
 from churnkit.operators.reports import feature_distribution_by_segment
-from churnkit.plans.checkpoints import materialize, stored
-from churnkit.plans.model import ChurnModel
+from churnkit.functions.parsing import time_literal
+from churnkit.plans.checkpoints import stored
+from churnkit.plans.populations import score_populations
 
 ALWAYS = ("0001-01-01", "9999-12-31")
 
 
-def _scored(events: DataFrame, settings: list[int], clv: C.ClvParams) -> list[DataFrame]:
-    """The scored visitors at each minimum event count, from one rollup."""
-    rollup = materialize(visitor_rollup(events), "visitor_rollup")
-    models = ChurnModel.fit_settings(rollup, [C.ModelParams(min_events=m, clv=clv) for m in settings])
-    return [model.scored().withColumn("min_events", F.lit(m)) for m, model in zip(settings, models)]
+def _scored(events: DataFrame, requests: DataFrame, clv: C.ClvParams) -> DataFrame:
+    """The scored visitors at each minimum event count that `requests` name, from one rollup."""
+    rollup = stored(visitor_rollup(events), "visitor_rollup")
+    as_of = time_literal(rollup.agg(F.max("last_activity")).first()[0])
+    settings = stored(requests.select("min_events").distinct(), "minimum_events")
+    totals = rollup.join(settings, F.col("event_count") >= F.col("min_events"))
+    return score_populations(totals.withColumns({"population": F.col("min_events"), "as_of": as_of}), clv)
 
 
 def _active_visitors(events: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -58,10 +58,7 @@ def report_request_overview(events: DataFrame, requests: DataFrame, clv: C.ClvPa
         F.when(always, F.lit(ALWAYS[1]).cast("date")).otherwise(F.col("end_date")).alias("until"),
         F.array_distinct("segments").alias("segments"),
     )
-    settings = [r[0] for r in asked.select("min_events").distinct().orderBy("min_events").collect()]
-    # Without requests, the model of any setting gives the columns.
-    visitors = reduce(DataFrame.unionByName, _scored(events, settings or [C.ModelParams().min_events], clv))
-    visitors = visitors.select("min_events", "churn_probability", "clv_estimate", "risk_segment")
+    visitors = _scored(events, asked, clv).select("min_events", "churn_probability", "clv_estimate", "risk_segment")
 
     thresholds = stored(asked.select("min_events", "churn_threshold").distinct(), "thresholds")
     p = F.col("churn_probability")
@@ -99,22 +96,15 @@ def profile_feature_by_segment(events: DataFrame, requests: DataFrame, clv: C.Cl
     """Box-plot figures of the feature that each request names, per risk segment at the request's `min_events`.
 
     One row per request and segment that has visitors; a request for an unknown feature has none.
-    Requests with equal settings share one calculation, and all settings share its three passes.
+    Requests with equal settings share one calculation.
     """
     named = requests.where(F.col("profile_feature").isin(*PROFILE_FEATURES))
     named = named.select("request_id", F.col("min_events").cast("int").alias("min_events"), F.col("profile_feature").alias("feature"))
-    wanted: dict[int, list[str]] = {}
-    for r in named.select("min_events", "feature").distinct().collect():  # at most the features of each setting
-        wanted.setdefault(r["min_events"], []).append(r["feature"])
-    if not wanted:
-        columns = "users bigint, q1 double, median double, q3 double, iqr double, lower_whisker double, upper_whisker double, outliers bigint"
-        return events.sparkSession.createDataFrame([], f"request_id bigint, risk_segment string, feature string, {columns}")
-    values = []
-    for features, scored in zip(wanted.values(), _scored(events, list(wanted), clv)):
-        pairs = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features))
-        values.append(scored.select("min_events", "risk_segment", F.inline(pairs)))
+    wanted = stored(named.select("min_events", "feature").distinct(), "wanted_features")
+    value = F.coalesce(*(F.when(F.col("feature") == f, F.col(f).cast("double")) for f in PROFILE_FEATURES))
     key = F.concat_ws("|", "min_events", "feature", "risk_segment")
-    figures = feature_distribution_by_segment(reduce(DataFrame.unionByName, values).select(key.alias("risk_segment"), "x"), "x")
+    values = _scored(events, wanted, clv).join(wanted, "min_events").select(key.alias("risk_segment"), value.alias("x"))
+    figures = feature_distribution_by_segment(values, "x")
     part = F.split("risk_segment", "[|]")
     figures = figures.drop("feature").select(part[0].cast("int").alias("min_events"), part[1].alias("feature"), part[2].alias("segment"), *[c for c in figures.columns if c not in ("risk_segment", "feature")])
     joined = named.join(figures, ["min_events", "feature"]).withColumnRenamed("segment", "risk_segment")

@@ -35,8 +35,9 @@ def frame(spark, rows):
         ("0001433221332117", "2015-06-02 05:02:12.117"),
         ("0", "1970-01-01 00:00:00"),
         ("9223372036854", "2262-04-11 23:47:16.854"),
-        ("9246182399999", "2262-12-31 23:59:59.999"),
-        ("9246182400000", None),
+        ("9223372036854.999", "2262-04-11 23:47:16.854"),
+        ("9223372036855", None),
+        ("9246182399999", None),
         ("99999999999999999999999", None),
         ("NaN", None),
         ("n/a", None),

@@ -112,13 +112,27 @@ def test_fitting_several_settings_at_once_matches_one_at_a_time(spark, sf001):
     from churnkit.plans import jobs
     from churnkit.plans.checkpoints import materialize
     from churnkit.plans.model import ChurnModel
+    from churnkit.plans.requests import _scored
+    from tests.compare import assert_same_rows
 
     events = jobs.valid_events(spark, sf001)
     rollup = materialize(visitor_rollup(events))
-    settings = [C.ModelParams(min_events=m) for m in (1, 2, 7)]
-    together = ChurnModel.fit_settings(rollup, settings)
-    for p, model in zip(settings, together):
-        alone = ChurnModel.fit_materialized(rollup, p).stats
-        for name in alone.__dataclass_fields__:
-            a, b = getattr(model.stats, name), getattr(alone, name)
-            assert a == pytest.approx(b, rel=1e-12, abs=1e-12) if isinstance(a, float) else a == b, (p, name)
+    settings = (1, 2, 7, 10**6)
+    together = _scored(events, spark.createDataFrame([(m,) for m in settings], "min_events int"), C.ClvParams())
+    for m in settings:
+        alone = ChurnModel.fit_materialized(rollup, C.ModelParams(min_events=m)).scored()
+        assert_same_rows([tuple(r) for r in together.where(F.col("min_events") == m).select(alone.columns).collect()], [tuple(r) for r in alone.collect()])
+
+
+def test_the_plan_does_not_grow_with_the_settings(spark, sf001, capsys):
+    from churnkit.plans import jobs
+    from churnkit.plans.requests import report_request_overview
+
+    requests = spark.read.parquet(f"{sf001}/report_requests.parquet").limit(1)
+    lengths = []
+    for many in (2, 300):
+        several = requests.withColumn("min_events", F.explode(F.sequence(F.lit(1), F.lit(many))))
+        report_request_overview(jobs.valid_events(spark, sf001), several).explain()
+        lengths.append(capsys.readouterr().out.count("\n"))
+    assert lengths[0] == lengths[1]
+    assert report_request_overview(jobs.valid_events(spark, sf001), requests.limit(0)).count() == 0

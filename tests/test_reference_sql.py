@@ -13,8 +13,8 @@ from churnkit.plans import jobs
 from churnkit.plans.reference_sql import QUERIES
 from churnkit.streaming import jobs as streaming_jobs
 
-# The upload stream needs its landing folder staged first; the batch ingest it must equal is checked here.
-LIBRARY_JOBS = sorted(n for n in QUERIES if hasattr(jobs, n) or hasattr(streaming_jobs, n))
+# The upload stream and the takeover of stored files need files made first; the batch ingest that they must equal is checked here.
+LIBRARY_JOBS = sorted(n for n in QUERIES if (hasattr(jobs, n) or hasattr(streaming_jobs, n)) and n != "migrate_stored_uploads")
 from tests.compare import assert_same_rows, duck_rows
 
 
