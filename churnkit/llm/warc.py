@@ -8,7 +8,6 @@ target address and date, so a reader can go back to the source. Files follow WAR
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
@@ -36,6 +35,8 @@ _LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"<>]*)\"|'([^'<>]*)'|([^\s
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[/!?A-Za-z][^<>]*>")
 _LINES = re.compile(r"\s*\n\s*")
+#: Packed bytes that are read at once.
+GZIP_BYTES = 1 << 16
 _CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
@@ -173,15 +174,35 @@ def write(records: DataFrame, path: str) -> None:
     records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
+def unpacked(content: bytes) -> bytes:
+    """The content of all gzip members of a file, up to the first one that is damaged or cut off and what can be read of that."""
+    pieces, at = [], 0
+    while content[at : at + 2] == b"\x1f\x8b":
+        member = zlib.decompressobj(31)
+        while not member.eof and at < len(content):
+            part = content[at : at + GZIP_BYTES]
+            try:
+                pieces.append(member.decompress(part))
+            except zlib.error:
+                return b"".join(pieces)
+            at += len(part) - len(member.unused_data)
+    return b"".join(pieces)
+
+
 def parse(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of a WARC file, gzipped or not."""
-    content = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+    """Headers and block of each record of a WARC file, gzipped or not.
+
+    A record without a readable length is left out, and so is one that the end of the file cuts off.
+    """
+    content = unpacked(content) if content[:2] == b"\x1f\x8b" else content
     at = 0
-    while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
-        headers = {name: value.strip() for name, _, value in (line.partition(":") for line in content[at:end].decode().split("\r\n")[1:])}
-        at = end + 4 + int(headers["Content-Length"])
-        yield headers, content[end + 4 : at]
+    while (at := content.find(b"WARC/", at)) >= 0 and (end := content.find(b"\r\n\r\n", at)) >= 0:
+        lines = content[at:end].decode(errors="replace").split("\r\n")[1:]
+        headers = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        length = headers.get("Content-Length", "")
+        at = end + 4 + (int(length) if length.isdecimal() else 0)
+        if length.isdecimal() and at <= len(content):
+            yield headers, content[end + 4 : at]
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

@@ -91,3 +91,18 @@ def test_responses_of_an_archive_keep_what_they_have(spark, scratch):
     assert (text["block"], text["warc_date"], text["target_uri"], text["source_payload_digest"]) == ("Th\u00e9", "2020-02-01T00:00:00Z", "http://a.example/", "sha1:OWN")
     assert {"title: Caf\u00e9", "source-payload-digest: sha1:OWN", "http-header: Content-Encoding: gzip"} <= set(by["<urn:a>", "metadata"]["block"].split("\r\n"))
     assert by["<urn:b>", "conversion"]["block"] == "" and by["<urn:b>", "metadata"]["source_payload_digest"] == warc.digest(b"\x89PNG")
+
+
+def test_damaged_archives_give_their_whole_records():
+    import gzip
+
+    # Made-up records: the second has no length, the last is cut off.
+    record = lambda i, length, block: f"WARC/1.1\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {length}\r\n\r\n{block}\r\n\r\n".encode()
+    records = [record(1, 5, "first"), record(2, "?", "second"), record(3, 0, ""), record(4, 5, "WARC/"), record(5, 50_000, "x" * 50_000)]
+    want = [("<1>", b"first"), ("<3>", b""), ("<4>", b"WARC/"), ("<5>", b"x" * 50_000)]
+    found = lambda content: [(headers["WARC-Record-ID"], block) for headers, block in warc.parse(content)]
+    whole, members = b"".join(records), b"".join(map(gzip.compress, records))
+    assert found(whole) == found(gzip.compress(whole)) == found(members) == want
+    assert found(whole[:-100]) == found(members[:-20]) == want[:-1]
+    assert found(members + b"\x1f\x8bnot gzip") == want
+    assert found(b"") == found(b"WARC/1.1") == []
