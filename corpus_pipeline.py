@@ -28,7 +28,8 @@ def _others(docs: DataFrame) -> list[str]:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier scores below a half."""
     forest = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, forest).where("quality_score >= 0.5").drop("quality_score")
+    score = max(docs.columns, key=len) + "_"  # a name that no column has
+    return quality.score(docs, forest).toDF(*docs.columns, score).where(F.col(f"`{score}`") >= 0.5).drop(score)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
