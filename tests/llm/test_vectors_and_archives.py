@@ -106,3 +106,9 @@ def test_damaged_archives_give_their_whole_records():
     assert found(whole[:-100]) == found(members[:-20]) == want[:-1]
     assert found(members + b"\x1f\x8bnot gzip") == want
     assert found(b"") == found(b"WARC/1.1") == []
+
+
+def test_quoted_attributes_leave_nothing_in_the_text():
+    page = """<p title="a > b">x</p><i class='>'>y</i> <b title="it's">z</b><p title=it's>open quote</p> 1 < 2"""
+    assert warc.plain_text(page) == "x\ny z\nopen quote\n1 < 2"
+    warc.plain_text("<a '>\"" * 100_000)
