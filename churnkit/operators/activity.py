@@ -33,22 +33,13 @@ def visitor_day_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def rollup_time_partials(per_time: DataFrame) -> DataFrame:
-    """(visitor, time) partials → (visitor, day) → visitor: counts, first and last time, day statistics.
+def rollup_hour_partials(per_hour: DataFrame) -> DataFrame:
+    """(visitor, hour) partials → (visitor, day) → visitor: counts, first and last time, day statistics.
 
-    Used where partials per event time are kept anyway (the streaming
-    aggregates); each partial row is one distinct event time.
+    Used where partials per hour are kept anyway (the streaming aggregates).
     """
-    per_day = per_time.groupBy("visitorid", calendar_date("timestamp").alias("day")).agg(
-        F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("times"),
-        F.min("timestamp").alias("first"),
-        F.max("timestamp").alias("last"),
-        F.sum("ids").alias("ids"),
-        F.sum("v").alias("v"),
-        F.sum("c").alias("c"),
-        F.sum("t").alias("t"),
-    )
+    sums = [F.sum(c).alias(c) for c in ("n", "times", "ids", "v", "c", "t")]
+    per_day = per_hour.groupBy("visitorid", "day").agg(*sums, F.min("first").alias("first"), F.max("last").alias("last"))
     return per_day.groupBy("visitorid").agg(
         F.sum("n").alias("event_count"),
         F.min("first").alias("first_activity"),

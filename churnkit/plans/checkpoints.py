@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.churnkit.store.dir"
@@ -55,6 +56,16 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return stored(df, name).cache()
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at `path`, or no rows while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def store_root(spark: SparkSession) -> str:
     """Where stored tables and exports go unless the caller names a folder."""
     configured = spark.conf.get(STORE_CONF, None)

@@ -38,13 +38,11 @@ def ingest_uploads(spark: SparkSession, landing: str, root: str) -> DataFrame:
     return store.read_uploads()
 
 
-def maintain_time_partials(spark: SparkSession, folder: str, root: str, file_glob: str = EVENTS_FILE) -> DataFrame:
-    """Stream the event files into (visitor, time) partials under `root`; returns the latest partials."""
-    query = P.start_visitor_time_partials(
-        P.event_stream(spark, folder, file_glob), f"{root}/changelog", f"{root}/checkpoint"
-    )
-    query.awaitTermination()
-    return P.latest(spark, f"{root}/changelog", ["visitorid", "timestamp"])
+def maintain_hour_partials(spark: SparkSession, folder: str, root: str, file_glob: str = EVENTS_FILE) -> DataFrame:
+    """Stream the event files into (visitor, hour) partials under `root`; returns the latest partials."""
+    log = P.Changelog(spark, f"{root}/changelog", P.HOUR_KEYS)
+    P.start_visitor_hour_partials(P.event_stream(spark, folder, file_glob), log, f"{root}/checkpoint").awaitTermination()
+    return log.latest()
 
 
 def streaming_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +50,18 @@ def streaming_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    partials = maintain_time_partials(spark, data_dir, _run_dir(spark, "user_activity"))
+    partials = maintain_hour_partials(spark, data_dir, _run_dir(spark, "user_activity"))
     return P.user_activity_from_partials(partials)
 
 
 def streaming_user_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_dir(spark, "user_day_counts")
-    query = P.start_user_day_counts(
-        P.event_stream(spark, data_dir, EVENTS_FILE), f"{root}/changelog", f"{root}/checkpoint"
-    )
-    query.awaitTermination()
-    return P.latest(spark, f"{root}/changelog", ["visitorid", "activity_date"])
+    log = P.Changelog(spark, f"{root}/changelog", P.DAY_KEYS)
+    P.start_user_day_counts(P.event_stream(spark, data_dir, EVENTS_FILE), log, f"{root}/checkpoint").awaitTermination()
+    return log.latest()
 
 
 def streaming_churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures from the streamed partials: the model is refitted on the maintained rollup."""
-    partials = maintain_time_partials(spark, data_dir, _run_dir(spark, "churn_overview"))
+    partials = maintain_hour_partials(spark, data_dir, _run_dir(spark, "churn_overview"))
     return churn_overview(ChurnModel.fit_rollup(P.rollup_from_partials(partials)).scores())

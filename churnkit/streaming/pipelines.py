@@ -8,12 +8,12 @@
   file and appended to the ledgered event store (see
   `churnkit.sources.uploads.EventStore`), which stores a file whole or not at
   all and never twice.
-* Visitor aggregates: a stateful aggregation keyed by (visitor, event time)
-  or (visitor, day), in update mode, with no watermark, because late rows
-  count however late they are. Each micro-batch appends its updated keys with
-  the batch id to a changelog; readers take the latest row per key, so a
-  batch replayed after a stop changes nothing. User activity, daily counts and
-  the churn figures are computed from those partials, never from raw events.
+* Visitor aggregates: a stateful aggregation keyed by (visitor, hour) or
+  (visitor, day), in update mode, with no watermark, because late rows
+  count however late they are. Each micro-batch appends its updated keys to a
+  `Changelog`, whose readers take the latest row per key, so a batch replayed
+  after a stop changes nothing. User activity, daily counts and the churn
+  figures are computed from those partials, never from raw events.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnkit import config as C
 from churnkit.functions.metrics import calendar_date
-from churnkit.operators.activity import assemble_rollup, rollup_time_partials
+from churnkit.operators.activity import assemble_rollup, rollup_hour_partials
+from churnkit.plans.checkpoints import read_or_empty, run_id
 from churnkit.sources.events import _typed_events
 from churnkit.sources.uploads import EventStore, parse_uploads
 
@@ -141,41 +142,66 @@ def start_upload_ingest(
 # -- keyed aggregates with a changelog ----------------------------------------------------
 
 
-def start_keyed_aggregation(
-    stream: DataFrame,
-    keys: list,
-    aggs: list,
-    changelog_dir: str,
-    checkpoint_dir: str,
-    trigger: StreamTrigger = StreamTrigger(),
-) -> StreamingQuery:
-    """Maintain `aggs` per key in streaming state and append every update to a changelog."""
-    updated = stream.groupBy(*keys).agg(*aggs)
+class Changelog:
+    """Updates of keyed aggregates; the newest row of each key is the current one.
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changelog_dir)
+    Layout under `root`: `changes/<n>` holds the updates of `every` micro-batches in a row, `snapshots/<run>` the newest
+    row of each key up to the end of one such stretch, and `ledger` one row per finished snapshot. A reader needs
+    the last snapshot and the changes since, so its work doesn't grow with the number of batches before.
+    """
 
-    writer = updated.writeStream.outputMode("update").foreachBatch(append).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], every: int = 100):
+        self.spark, self.root, self.keys, self.every = spark, root.rstrip("/"), keys, every
+
+    def _newest(self) -> DataFrame:
+        """The newest row of each key, with the batch that wrote it; replayed batches carry identical rows."""
+        ledger = read_or_empty(self.spark, f"{self.root}/ledger", "stretch bigint, path string")
+        done = ledger.orderBy(F.desc("stretch"), "path").first()
+        log = self.spark.read.parquet(f"{self.root}/changes/{done['stretch'] + 1 if done else 0}")
+        if done:
+            log = log.unionByName(self.spark.read.parquet(done["path"]))
+        values = [c for c in log.columns if c not in self.keys]
+        return log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(*self.keys, "v.*")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the updates of one micro-batch; the first of a new stretch also sums up the one before."""
+        stretch = batch_id // self.every
+        path = f"{self.root}/snapshots/{run_id()}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{self.root}/changes/{stretch}")
+        if stretch and batch_id % self.every == 0:
+            self._newest().write.mode("errorifexists").parquet(path)
+            self.spark.createDataFrame([(stretch - 1, path)], "stretch bigint, path string").coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
+
+    def latest(self) -> DataFrame:
+        """The current row of each key."""
+        return self._newest().drop("batch_id")
+
+
+def start_keyed_aggregation(
+    stream: DataFrame, aggs: list, log: Changelog, checkpoint_dir: str, trigger: StreamTrigger = StreamTrigger()
+) -> StreamingQuery:
+    """Maintain `aggs` per key of the changelog in streaming state and append every update to it."""
+    updated = stream.groupBy(*log.keys).agg(*aggs)
+    writer = updated.writeStream.outputMode("update").foreachBatch(log.append).option("checkpointLocation", checkpoint_dir)
     return trigger.apply(writer).start()
 
 
-def latest(spark: SparkSession, changelog_dir: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of a changelog; replayed batches carry identical rows."""
-    log = spark.read.parquet(changelog_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return newest.select(*keys, "v.*")
+HOUR_KEYS = ["visitorid", "day", "hour"]
 
 
-def time_partial_aggs() -> list:
-    """Per (visitor, event time): counts plus the event values and items seen at that instant."""
+def hour_partial_aggs() -> list:
+    """Per (visitor, hour): counts, first and last time, and the event values and items seen.
+
+    An event time lies in one hour only, so its distinct times are counted here and add up later.
+    """
     def is_(value: str):
         return F.col("event") == F.lit(value)
 
     return [
         F.count(F.lit(1)).alias("n"),
+        F.size(F.collect_set("timestamp")).alias("times"),
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
         F.count("transactionid").alias("ids"),
         F.count_if(is_(C.VIEW)).alias("v"),
         F.count_if(is_(C.ADD_TO_CART)).alias("c"),
@@ -185,19 +211,21 @@ def time_partial_aggs() -> list:
     ]
 
 
-def start_visitor_time_partials(
-    events: DataFrame, changelog_dir: str, checkpoint_dir: str, trigger: StreamTrigger = StreamTrigger()
+def start_visitor_hour_partials(
+    events: DataFrame, log: Changelog, checkpoint_dir: str, trigger: StreamTrigger = StreamTrigger()
 ) -> StreamingQuery:
-    """Keep (visitor, event time) partials current; rows without a time are skipped."""
+    """Keep (visitor, hour) partials current in a changelog keyed by HOUR_KEYS; rows without a time are skipped.
+
+    State has one row per hour in which a visitor was active, and holds that hour's distinct times and items.
+    """
     valid = events.where(F.col("timestamp").isNotNull())
-    return start_keyed_aggregation(
-        valid, ["visitorid", "timestamp"], time_partial_aggs(), changelog_dir, checkpoint_dir, trigger
-    )
+    keyed = valid.withColumns({"day": calendar_date("timestamp"), "hour": F.hour("timestamp")})
+    return start_keyed_aggregation(keyed, hour_partial_aggs(), log, checkpoint_dir, trigger)
 
 
 def rollup_from_partials(partials: DataFrame) -> DataFrame:
-    """The visitor rollup of `churnkit.operators.activity.visitor_rollup`, from (visitor, time) partials."""
-    base = rollup_time_partials(partials)
+    """The visitor rollup of `churnkit.operators.activity.visitor_rollup`, from (visitor, hour) partials."""
+    base = rollup_hour_partials(partials)
 
     def distinct_count(set_col: str, name: str) -> DataFrame:
         return (
@@ -212,7 +240,7 @@ def rollup_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def user_activity_from_partials(partials: DataFrame) -> DataFrame:
-    """Per-visitor activity totals from (visitor, time) partials."""
+    """Per-visitor activity totals from (visitor, hour) partials."""
     return rollup_from_partials(partials).where(F.col("visitorid").isNotNull()).select(
         "visitorid",
         "event_count",
@@ -225,12 +253,13 @@ def user_activity_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+DAY_KEYS = ["visitorid", "activity_date"]
+
+
 def start_user_day_counts(
-    events: DataFrame, changelog_dir: str, checkpoint_dir: str, trigger: StreamTrigger = StreamTrigger()
+    events: DataFrame, log: Changelog, checkpoint_dir: str, trigger: StreamTrigger = StreamTrigger()
 ) -> StreamingQuery:
-    """Keep events per (visitor, calendar day) current, late rows included."""
+    """Keep events per (visitor, calendar day) current in a changelog keyed by DAY_KEYS, late rows included."""
     valid = events.where(F.col("timestamp").isNotNull() & F.col("visitorid").isNotNull())
     keyed = valid.withColumn("activity_date", calendar_date("timestamp"))
-    return start_keyed_aggregation(
-        keyed, ["visitorid", "activity_date"], [F.count(F.lit(1)).alias("events")], changelog_dir, checkpoint_dir, trigger
-    )
+    return start_keyed_aggregation(keyed, [F.count(F.lit(1)).alias("events")], log, checkpoint_dir, trigger)

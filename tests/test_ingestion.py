@@ -97,13 +97,31 @@ def test_streaming_partials_give_batch_activity(spark, sf001, scratch):
     from churnkit.operators.activity import user_activity
 
     os.makedirs(f"{scratch}/in")
-    _split_events(spark, sf001, scratch)
-    stream = P.event_stream(spark, f"{scratch}/in", "part*.parquet", max_files_per_trigger=1)
-    P.start_visitor_time_partials(stream, f"{scratch}/log", f"{scratch}/ck").awaitTermination()
-    partials = P.latest(spark, f"{scratch}/log", ["visitorid", "timestamp"])
-    got = P.user_activity_from_partials(partials)
-    want = user_activity(ingest_event_parquet(spark, f"{sf001}/shop_events.parquet").events).select(*got.columns)
-    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "activity")
+    _split_events(spark, sf001, scratch, 5)
+    log = P.Changelog(spark, f"{scratch}/log", P.HOUR_KEYS, every=2)
+    # The stream stops after three files; the rest, late rows among them, arrives before it starts again.
+    for late in ("part3.parquet", "part4.parquet"):
+        os.rename(f"{scratch}/in/{late}", f"{scratch}/{late}")
+    for arrived in ((), ("part3.parquet", "part4.parquet")):
+        for name in arrived:
+            os.rename(f"{scratch}/{name}", f"{scratch}/in/{name}")
+        stream = P.event_stream(spark, f"{scratch}/in", "part*.parquet", max_files_per_trigger=1)
+        P.start_visitor_hour_partials(stream, log, f"{scratch}/ck").awaitTermination()
+    events = ingest_event_parquet(spark, f"{sf001}/shop_events.parquet").events
+    got = P.user_activity_from_partials(log.latest())
+    want = [tuple(r) for r in user_activity(events).select(*got.columns).collect()]
+    assert_same_rows([tuple(r) for r in got.collect()], want, "activity")
+    assert log.latest().count() < events.count() / 2
+    # Two snapshots stand for the first four batches: only the last batch is read beside them.
+    read = log.latest().inputFiles()
+    assert not [f for f in read if "/changes/0/" in f or "/changes/1/" in f] and len({f.rsplit("/", 2)[1] for f in read}) == 2
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    log = P.Changelog(spark, scratch, ["k"], every=2)
+    for batch_id, rows in [(0, [(1, 1), (2, 1)]), (1, [(1, 2)]), (2, [(3, 1)]), (2, [(3, 1)]), (3, [(2, 5)]), (4, []), (4, [])]:
+        log.append(spark.createDataFrame(rows, "k long, n long"), batch_id)
+    assert sorted(map(tuple, log.latest().collect())) == [(1, 2), (2, 5), (3, 1)]
 
 
 def test_csv_files_of_a_folder_may_order_their_columns_differently(spark, scratch):
