@@ -69,18 +69,22 @@ def risk_segment_migration(events: DataFrame, params: C.ModelParams = C.ModelPar
     return moves.groupBy("month", "from_segment", F.col("risk_segment").alias("to_segment")).agg(F.count("*").alias("users"), F.sum("clv_estimate").alias("total_clv"))
 
 
+def outcomes(events: DataFrame, days: int = 90, params: C.ModelParams = C.ModelParams()) -> DataFrame:
+    """Visitors scored as of a cutoff, `days` times 24 hours before the latest event, and whether they were `lost`: no event after it."""
+    latest = events.agg(F.max("timestamp")).first()[0]
+    cutoff = time_literal(latest and latest - dt.timedelta(days=days))
+    scores = ChurnModel.fit(events.where(F.col("timestamp") <= cutoff), params).scores()
+    returned = events.where((F.col("timestamp") > cutoff) & F.col("visitorid").isNotNull()).groupBy("visitorid").agg(F.lit(True).alias("returned"))
+    return scores.join(returned, "visitorid", "left").withColumn("lost", F.col("returned").isNull()).drop("returned")
+
+
 def churn_score_backtest(events: DataFrame, days: int = 90, bins: int = 20, params: C.ModelParams = C.ModelParams()) -> DataFrame:
     """How many visitors of each score bin never came back: (bin, users, lost_users, lost_rate, avg_churn_probability).
 
-    Visitors are scored from the events up to a cutoff, `days` times 24 hours before the latest one. Those without an event after
-    it are lost. Every bin has a row; the last two columns are NULL in an empty one.
+    Visitors are scored and judged by `outcomes`. Every bin has a row; the last two columns are NULL in an empty one.
     """
-    latest = events.agg(F.max("timestamp")).first()[0]
-    cutoff = time_literal(latest and latest - dt.timedelta(days=days))
-    scores = ChurnModel.fit(events.where(F.col("timestamp") <= cutoff), params).scores().select("visitorid", "churn_probability")
-    returned = events.where((F.col("timestamp") > cutoff) & F.col("visitorid").isNotNull()).groupBy("visitorid").agg(F.lit(True).alias("returned"))
-    found = scores.join(returned, "visitorid", "left").groupBy(churn_bin(F.col("churn_probability"), bins).alias("bin"))
-    found = found.agg(F.count("*").alias("users"), F.count_if(F.col("returned").isNull()).alias("lost_users"), F.avg("churn_probability").alias("avg_churn_probability"))
+    found = outcomes(events, days, params).groupBy(churn_bin(F.col("churn_probability"), bins).alias("bin"))
+    found = found.agg(F.count("*").alias("users"), F.count_if("lost").alias("lost_users"), F.avg("churn_probability").alias("avg_churn_probability"))
     frame = events.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     users, lost = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("users", "lost_users"))
     return frame.join(found, "bin", "left").select("bin", users.alias("users"), lost.alias("lost_users"), (F.col("lost_users") / F.col("users")).alias("lost_rate"), "avg_churn_probability")

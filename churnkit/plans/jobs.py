@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from churnkit import config as C
 from churnkit.operators import events as E
 from churnkit.operators import activity as A
+from churnkit.operators import offers as O
 from churnkit.operators import reports as R
 from churnkit.operators import scenarios as S
+from churnkit.operators import visits as V
 from churnkit.plans.checkpoints import run_id, store_root
 from churnkit.plans.model import ChurnModel
 from churnkit.plans import history as H
+from churnkit.plans import learned as L
 from churnkit.plans import store as ST
 from churnkit.plans.store import store_scored_users
 from churnkit.sources import events as SRC
@@ -396,6 +399,23 @@ def newly_at_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.newly_at_risk_users(model(spark, data_dir).scores(), ChurnModel.fit(log_with_uploads).scored())
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.visitor_sessions(valid_events(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.cohort_retention(valid_events(spark, data_dir))
+
+
+def reengagement_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.reengagement_offers(valid_events(spark, data_dir), model(spark, data_dir).scored())
+
+
+def learned_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's learned chance of being lost; the model for current visitors is stored beside the tables."""
+    return L.learn_churn(valid_events(spark, data_dir), f"{store_root(spark)}/models/churn/{run_id()}").scores
+
+
 # -- approximate variants for very large logs -------------------------------------------
 # Those on scored visitors use a model whose cut points, but for the p99 caps, come from sketches.
 

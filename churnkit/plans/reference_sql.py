@@ -623,7 +623,64 @@ SCORE_UPLOADED_VISITORS_SQL = SCORED_USERS_SQL.replace(VALID_EVENTS_SQL, INGEST_
 
 MIGRATE_STORED_UPLOADS_SQL = f"SELECT * EXCLUDE (source_file) FROM ({INGEST_CSV_UPLOADS_SQL})"
 
+VISITOR_SESSIONS_SQL = f"""
+WITH gaps AS (
+  SELECT *, "timestamp" - lag("timestamp") OVER w > INTERVAL 30 MINUTE AS new
+  FROM ({VALID_EVENTS_SQL}) WHERE visitorid IS NOT NULL WINDOW w AS (PARTITION BY visitorid ORDER BY "timestamp")
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY visitorid ORDER BY "timestamp") AS visit FROM gaps
+)
+SELECT visitorid, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS events,
+  count(DISTINCT itemid) AS unique_items, count(*) FILTER (WHERE event = 'view') AS view,
+  count(*) FILTER (WHERE event = 'addtocart') AS addtocart, count(*) FILTER (WHERE event = 'transaction') AS transaction
+FROM numbered GROUP BY visitorid, visit
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH ev AS (SELECT *, CAST(date_trunc('month', "timestamp") AS DATE) AS month FROM ({VALID_EVENTS_SQL}) WHERE visitorid IS NOT NULL),
+cohorts AS (SELECT visitorid, min(month) AS cohort_month FROM ev GROUP BY visitorid),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY cohort_month),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM ev),
+active AS (
+  SELECT cohort_month, month, count(DISTINCT visitorid) AS active_users,
+         count(DISTINCT visitorid) FILTER (WHERE event = 'transaction') AS buyers
+  FROM ev JOIN cohorts USING (visitorid) GROUP BY ALL
+)
+SELECT cohort_month, month, cohort_users, coalesce(active_users, 0) AS active_users, coalesce(buyers, 0) AS buyers,
+  coalesce(active_users, 0) / CAST(cohort_users AS DOUBLE) AS retention_rate
+FROM sizes JOIN months ON month >= cohort_month LEFT JOIN active USING (cohort_month, month)
+"""
+
+# Every customer beside every bought item: a plain statement of the rule, for small tables only.
+REENGAGEMENT_OFFERS_SQL = f"""
+WITH seen AS (
+  SELECT visitorid, itemid, coalesce(bool_or(event = 'transaction'), false) AS bought
+  FROM ({VALID_EVENTS_SQL}) WHERE visitorid IS NOT NULL AND itemid IS NOT NULL GROUP BY ALL
+),
+customers AS (
+  SELECT visitorid, churn_probability, clv_estimate FROM ({SCORED_USERS_SQL})
+  WHERE churn_probability > 7e-1 AND recommendation = 'Send re-engagement email with personalized offer'
+),
+visitors AS (SELECT itemid, count(*) AS visitors FROM seen GROUP BY itemid),
+buyers AS (SELECT itemid, count(*) AS buyers FROM seen WHERE bought GROUP BY itemid),
+pairs AS (SELECT a.itemid AS near, b.itemid, count(*) AS n FROM seen a JOIN seen b USING (visitorid) WHERE b.bought GROUP BY ALL),
+matches AS (
+  SELECT near, itemid, n / CAST(visitors + buyers - n AS DOUBLE) AS match
+  FROM pairs JOIN buyers USING (itemid) JOIN visitors v ON v.itemid = near
+),
+best AS (SELECT visitorid, m.itemid, max(match) AS match FROM customers JOIN seen s USING (visitorid) JOIN matches m ON m.near = s.itemid GROUP BY ALL),
+offers AS (
+  SELECT c.visitorid, b.itemid, coalesce(match, 0) AS match, buyers
+  FROM customers c CROSS JOIN buyers b LEFT JOIN best USING (visitorid, itemid) ANTI JOIN seen USING (visitorid, itemid)
+  QUALIFY row_number() OVER (PARTITION BY c.visitorid ORDER BY coalesce(match, 0) DESC, buyers DESC, b.itemid) = 1
+)
+SELECT visitorid, itemid, match, buyers, churn_probability, clv_estimate FROM customers LEFT JOIN offers USING (visitorid)
+"""
+
 QUERIES = {
+    "visitor_sessions": VISITOR_SESSIONS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "reengagement_offers": REENGAGEMENT_OFFERS_SQL,
     "cart_recovery_list": CART_RECOVERY_LIST_SQL,
     "churn_score_backtest": CHURN_SCORE_BACKTEST_SQL,
     "risk_segment_migration": RISK_SEGMENT_MIGRATION_SQL,
