@@ -7,7 +7,7 @@ Equal sets form one class first.
 The members of a band's group are compared with its first document. Those linked with it are in
 one component, so only the others can still join components: they are compared with the whole
 group, in blocks, by a matrix product over the shingles of both blocks. Only links come out of a
-block, never its pairs, and no link between components is missed.
+block, never its pairs, and no link between components that share a band is missed.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from churnkit.llm.components import components, stored
 from churnkit.llm.filters import HashFilter, hash_filters
 from churnkit.llm.words import WORD_BASE, buffers, mix, powers, slices, words_of
 
-#: A band of 4 values agrees for 52 % of pairs with a similarity of 0.85, and one in 24 bands for all but 2 in 100 million.
-BANDS, BAND_VALUES = 24, 4
-PERMUTATIONS = BANDS * BAND_VALUES // 2
+VALUES = 96  # in a signature
+PERMUTATIONS = VALUES // 2
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND = np.random.default_rng(11).integers(1 << 62, 1 << 63, (BANDS, BAND_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND = np.random.default_rng(11).integers(1 << 62, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ROWS_AT_ONCE = 1 << 15
 #: Sets on each side of a block, and shingles multiplied at once.
 BLOCK, COLUMNS = 256, 1 << 13
@@ -51,18 +50,29 @@ def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Band hashes of a set that isn't empty."""
+def band_values(percent: int) -> int:
+    """Values in a band: the most, up to 4, with which pairs at the threshold share a band with a chance of 98 % or more.
+
+    Long bands spare comparisons of documents that have little in common. From 63 % on it is 4: then a pair at 80 %
+    is missed 3 times in a million, and one at 85 % 2 times in 100 million. At 50 % it is 3, and 1.4 % of such pairs are missed.
+    """
+    missed = lambda values: (1 - (percent / 100) ** values) ** (VALUES // values)
+    return next((values for values in (4, 3, 2) if missed(values) <= 0.02), 1)
+
+
+def signature(shingles: np.ndarray, in_band: int = 4) -> np.ndarray:
+    """Band hashes of a set that isn't empty, of `in_band` values each."""
+    bands = VALUES // in_band
     low, high = np.full(PERMUTATIONS, ~np.uint64(0)), np.zeros(PERMUTATIONS, np.uint64)
     for at in range(0, len(shingles), ROWS_AT_ONCE):
         for i in range(0, PERMUTATIONS, 16):  # few at once stay in the processor's cache
             values = _FACTORS[i : i + 16, None] * shingles[at : at + ROWS_AT_ONCE]
             np.minimum(low[i : i + 16], values.min(1), out=low[i : i + 16])
             np.maximum(high[i : i + 16], values.max(1), out=high[i : i + 16])
-    return mix((np.concatenate([low, high]).reshape(BAND_VALUES, BANDS).T * _BAND).sum(1) + np.arange(BANDS, dtype=np.uint64))
+    return mix((np.concatenate([low, high]).reshape(in_band, bands).T * _BAND.reshape(bands, in_band)).sum(1) + np.arange(bands, dtype=np.uint64))
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
+def signatures(docs: DataFrame, width: int, in_band: int = 4) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, bands); set_a and set_b together identify the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +82,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(shingles))
                 a.append(shingles.sum())
                 b.append(mix(shingles).sum())
-                bands.append(signature(shingles) if len(shingles) else np.zeros(0, np.uint64))
+                bands.append(signature(shingles, in_band) if len(shingles) else np.zeros(0, np.uint64))
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             values = np.concatenate(bands).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -171,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     count as one document. A row without a doc_id links with nothing and is kept.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = stored(signatures(docs, width), "signatures")
+    signed = stored(signatures(docs, width, band_values(percent)), "signatures")
     one_set = ["set_a", "set_b", "n_shingles"]
     linked = signed.where("n_shingles > 0 and doc_id is not null")
     classes = linked.groupBy(one_set).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))

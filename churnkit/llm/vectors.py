@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from churnkit.llm.components import components, stored
 
 QUERY_BLOCK, ROW_BLOCK = 1024, 16_384
+#: Part of such a tile whose products are held at once.
+QUERY_SLICE, ROW_SLICE = 256, 4096
 #: Vectors next to each other in one order that are compared, and orders made at a time. A pair at a cosine of 0.98
 #: agrees in one bit of an order with a chance of 0.94, so large labels of similar vectors need many orders.
 WINDOW, ORDERS = 512, 16
@@ -43,27 +45,42 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale[:, 0], np.linalg.norm(vectors - small * scale, axis=1)
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of int8 vectors, exact: single precision holds the sum of 1024 components, double the sum of these."""
+    return sum((a[:, at : at + 1024].astype(np.float32) @ b[:, at : at + 1024].astype(np.float32).T).astype(np.float64) for at in range(0, a.shape[1], 1024))
+
+
 def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
     """(query id, row id, inner product) of the k best other rows for each query, ties to smaller ids.
 
-    Products of the int8 vectors are exact in single precision. What rounding can have changed is
-    bounded by the lengths of its remainders; rows whose best case reaches the k-th worst case are
-    multiplied again in double precision.
+    Products are those of the int8 vectors. What rounding can have changed is bounded by the lengths of
+    its remainders; rows whose best case reaches the k-th worst case are multiplied again in double
+    precision. A slice of the tile is in work at a time, which bounds memory: each query keeps its k-th worst case from slice to slice.
     """
     small_q, scale_q, lost_q = quantised(queries)
-    small_r, scale_r, lost_r = quantised(rows)
-    about = (small_q.astype(np.float32) @ small_r.astype(np.float32).T).astype(np.float64) * scale_q[:, None] * scale_r
-    long_q, long_r = np.linalg.norm(queries, axis=1), np.linalg.norm(rows, axis=1)
-    bound = (long_q[:, None] * lost_r + lost_q[:, None] * (long_r + lost_r)) * (1 + 1e-9) + 1e-12 * long_q[:, None] * long_r
-    about[query_ids[:, None] == row_ids] = -np.inf
-    least = about - bound
-    kth = np.partition(least, -k, axis=1)[:, -k] if k < len(rows) else np.full(len(queries), -np.inf)
-    survive = (about + bound >= kth[:, None]) & (about > -np.inf)
-    for i, query_id in enumerate(query_ids.tolist()):
-        at = np.flatnonzero(survive[i])
-        exact = (rows[at] * queries[i]).sum(1)
-        for j in np.lexsort((row_ids[at], -exact))[:k]:
-            yield query_id, int(row_ids[at[j]]), float(exact[j])
+    long_q = np.linalg.norm(queries, axis=1)
+    kept = [(np.zeros(0), np.zeros(0, np.int64))] * len(queries)  # scores and ids of the best rows so far
+    for start in range(0, len(rows), ROW_SLICE):
+        some, some_ids = rows[start : start + ROW_SLICE], row_ids[start : start + ROW_SLICE]
+        small_r, scale_r, lost_r = quantised(some)
+        long_r = np.linalg.norm(some, axis=1)
+        for first in range(0, len(queries), QUERY_SLICE):
+            q = slice(first, first + QUERY_SLICE)
+            about = products(small_q[q], small_r) * scale_q[q, None] * scale_r
+            bound = (long_q[q, None] * lost_r + lost_q[q, None] * (long_r + lost_r)) * (1 + 1e-9) + 1e-12 * long_q[q, None] * long_r
+            about[query_ids[q, None] == some_ids] = -np.inf
+            least = np.partition(about - bound, -k, axis=1)[:, -k] if k < len(some) else np.full(len(about), -np.inf)
+            best_case = about + bound
+            for i, kth in enumerate(least.tolist(), first):
+                scores, ids = kept[i]
+                if len(scores) == k:
+                    kth = max(kth, scores[-1])
+                at = np.flatnonzero((best_case[i - first] >= kth) & (about[i - first] > -np.inf))
+                scores, ids = np.concatenate([scores, (some[at] * queries[i]).sum(1)]), np.concatenate([ids, some_ids[at]])
+                order = np.lexsort((ids, -scores))[:k]
+                kept[i] = scores[order], ids[order]
+    for query_id, (scores, ids) in zip(query_ids.tolist(), kept):
+        yield from zip([query_id] * len(ids), ids.tolist(), scores.tolist())
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, row_id: str = "vec_id", vector: str = "embedding") -> DataFrame:

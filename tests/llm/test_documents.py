@@ -212,3 +212,15 @@ def test_blocks_of_one_group_are_dealt_to_many_tasks(spark, capsys):
     rows = spark.createDataFrame([], "leader long, doc long, component long, outside boolean, shingles binary")
     minhash._links_in_blocks(rows, 80).explain()
     assert re.search(r"hashpartitioning\(leader#\d+L?, a#\d+L?, b#\d+L?, ", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("percent, least", [(50, 0.97), (80, 0.999)])
+def test_pairs_at_the_threshold_share_a_band(percent, least):
+    pick = np.random.default_rng(percent)
+    found = 0
+    for _ in range(1000):
+        every = pick.integers(1, 1 << 63, 200, dtype=np.uint64)
+        own = (200 - 2 * percent) // 2  # shingles that only one of the two has
+        a, b = (minhash.signature(np.sort(part), minhash.band_values(percent)) for part in (every[own:], every[: 200 - own]))
+        found += bool(np.isin(a, b).any())
+    assert found >= least * 1000

@@ -112,3 +112,25 @@ def test_quoted_attributes_leave_nothing_in_the_text():
     page = """<p title="a > b">x</p><i class='>'>y</i> <b title="it's">z</b><p title=it's>open quote</p> 1 < 2"""
     assert warc.plain_text(page) == "x\ny z\nopen quote\n1 < 2"
     warc.plain_text("<a '>\"" * 100_000)
+
+
+def test_nearest_across_tiles_and_slices(spark, monkeypatch):
+    pick = np.random.default_rng(3)
+    x = np.round(pick.standard_normal((700, 6)), 1) * pick.choice([1, 1, 50], (700, 1))  # rounded, so that ties occur
+    x[100:140] = x[100]
+    for name, size in (("QUERY_BLOCK", 20), ("ROW_BLOCK", 150), ("QUERY_SLICE", 7), ("ROW_SLICE", 40)):
+        monkeypatch.setattr(vectors, name, size)
+    ids = np.arange(len(x))
+    for queries, k in ((ids[::9], 5), (ids[::9], 60)):
+        got = list(vectors.nearest_in_tile(x[queries], queries, x, ids, k))
+        want = [(q, j, (x[j] * x[q]).sum()) for q in queries for j in [j for j in np.lexsort((ids, -(x * x[q]).sum(1))) if j != q][:k]]
+        assert got == want
+    found = vectors.nearest(spark.createDataFrame([(int(i), v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), F.col("vec_id") % 9 == 0, 5)
+    want = {(q, rank): j for q in ids[::9] for rank, j in enumerate([j for j in np.lexsort((ids, -(x * x[q]).sum(1))) if j != q][:5], 1)}
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in found.collect()} == want
+
+
+def test_products_of_long_vectors_are_exact():
+    a = np.full((2, 3000), 127, np.int8)
+    a[1, ::2] = -126
+    assert (vectors.products(a, a) == a.astype(np.int64) @ a.astype(np.int64).T).all()
