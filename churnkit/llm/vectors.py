@@ -23,6 +23,8 @@ QUERY_SLICE, ROW_SLICE = 256, 4096
 #: agrees in one bit of an order with a chance of 0.94, so large labels of similar vectors need many orders.
 WINDOW, ORDERS = 512, 16
 TILE = 512
+#: Products made again in double precision at once.
+PAIRS_AT_ONCE = 1 << 14
 
 
 def usable(rows: DataFrame, vector: str) -> Column:
@@ -125,95 +127,125 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, row_id: str = "vec_i
     return found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, "query_id long, rank int, vec_id long, score double")
 
 
-def _local_links(ids: np.ndarray, groups: np.ndarray, vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Linked rows and the smallest id that each reaches inside this window."""
-    close = close_pairs(vectors, vectors, cosine) & (groups[:, None] == groups)
-    np.fill_diagonal(close, False)
-    some = np.flatnonzero(close.any(1))
-    close, ids = close[np.ix_(some, some)], ids[some]
-    reached = ids.copy()
-    while len(ids):
-        next_to = np.minimum(reached, np.where(close, reached, np.iinfo(np.int64).max).min(1))
-        if (next_to == reached).all():
-            break
-        reached = next_to
-    return ids, reached
+def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places (in a, in b) of the pairs of unit vectors whose cosine reaches the threshold.
 
-
-def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
-    """Whether the cosine of unit vectors reaches the threshold; where single precision can't tell, in double."""
+    Products are in single precision; those that its rounding can have moved over the threshold are made again in double.
+    """
+    error = (a.shape[1] + 8) * 2.0**-24
     about = a.astype(np.float32) @ b.astype(np.float32).T
-    close = about >= cosine
-    x, y = np.nonzero(np.abs(about - np.float32(cosine)) < 1e-5)
-    close[x, y] = (a[x] * b[y]).sum(1) >= cosine
-    return close
+    x, y = np.nonzero(about >= cosine - error)
+    unsure = np.flatnonzero(about[x, y] < cosine + error)
+    close = np.ones(len(x), bool)
+    for some in np.array_split(unsure, len(unsure) // PAIRS_AT_ONCE + 1):
+        close[some] = (a[x[some]] * b[y[some]]).sum(1) >= cosine
+    return x[close], y[close]
 
 
-def near_copies(rows: DataFrame, cosine: float = 0.98, row_id: str = "vec_id", vector: str = "embedding", label: str = "label", window: int = WINDOW) -> DataFrame:
-    """One row per input row: (vec_id, n_links, component_id, kept).
+def smallest_reached(ids: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches over links between rows x and y."""
+    reached = ids.copy()
+    while True:
+        low, before = np.minimum(reached[x], reached[y]), reached.copy()
+        np.minimum.at(reached, x, low)
+        np.minimum.at(reached, y, low)
+        if (reached == before).all():
+            return reached
 
-    Vectors with equal labels are linked if their cosine reaches the threshold. Vectors are put in the
-    order of a concatenation of random hashes, and each is compared with the `window` next to it. New
-    orders follow until `ORDERS` of them in a row bring no link between components. All links lie within the components found, so their number is then
-    counted exactly there, tile by tile. component_id is the smallest vec_id that links reach. Rows
-    without a label or a usable vector link with nothing. Ids should be unique; a row without one is kept.
-    """
-    rows = rows.select(F.col(row_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
-    part = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(rows, "vector"))
 
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit(column: pa.Array) -> np.ndarray:
+    vectors = matrix(column)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _new_links(classes: DataFrame, reached: DataFrame, orders: range, cosine: float, window: int) -> DataFrame:
+    """(id, component): components that neighbours in these orders link, of those in `reached` so far."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.uint64(1) << np.arange(63, -1, -1, dtype=np.uint64)
         for batch in batches:
-            vectors = matrix(batch.column("vector"))
-            for number in range(made, made + ORDERS):
+            vectors, bits = matrix(batch.column("vector")), np.empty((batch.num_rows, len(orders)), np.int64)
+            for i, number in enumerate(orders):
                 planes = np.random.default_rng(number).standard_normal((vectors.shape[1], 64))
-                bits = ((vectors @ planes > 0) * weights).sum(1, dtype=np.uint64) ^ np.uint64(1 << 63)  # so that signed numbers sort alike
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(bits), number, np.int32)), pa.array(bits.view(np.int64))], [*batch.schema.names, "number", "bits"])
+                bits[:, i] = (((vectors @ planes > 0) * weights).sum(1, dtype=np.uint64) ^ np.uint64(1 << 63)).view(np.int64)  # signed numbers sort alike
+            ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(orders))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(bits.ravel()))], [*batch.schema.names, "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in (whole.slice(at, window) for whole in batches for at in range(0, whole.num_rows, window)):
-            vectors = matrix(batch.column("vector"))
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            now = (batch.column("vec_id").to_numpy(), batch.column("place").to_numpy(), vectors)
-            ids, reached = _local_links(*(now if held is None else map(np.concatenate, zip(held, now))), cosine)
-            held = tuple(x[-window:] for x in (now if held is None or len(vectors) >= window else map(np.concatenate, zip(held, now))))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(reached)], ["vec_id", "reached"]).filter(pa.array(ids != reached))
-
-    kind = part.schema["label"].dataType.simpleString()
-    item = part.schema["vector"].dataType.simpleString()
-    keys = ["number", "label", "bits", F.xxhash64("vec_id", "number")]  # the last deals out equal hashes anew in each order
-    reached = rows.sparkSession.createDataFrame([], "id long, component long")
-    made, joins = 0, True
-    while joins:
-        ordered = part.mapInArrow(order, f"vec_id long, vector {item}, label {kind}, number int, bits long")
-        ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        links = ordered.select("vec_id", F.xxhash64("number", "label").alias("place"), "vector").mapInArrow(compare, "vec_id long, reached long").distinct()
-        for end in ("vec_id", "reached"):
-            links = links.join(reached.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
-        links = stored(links.where("vec_id != reached").select(F.col("vec_id").alias("id"), F.col("reached").alias("component")), "vector-links")
-        made += ORDERS
-        joins = not links.isEmpty()
-        if joins:
-            reached = components(reached.unionByName(links))
-
-    members = reached.select("id", "component").unionByName(reached.select(F.col("component").alias("id"), "component").distinct())
+            now = (batch.column("id").to_numpy(), batch.column("place").to_numpy(), _unit(batch.column("vector")))
+            ids, places, vectors = now if held is None else map(np.concatenate, zip(held, now))
+            x, y = close_pairs(now[2], vectors, cosine)
+            x += len(ids) - len(now[0])
+            new = (y < x) & (places[x] == places[y])
+            low = smallest_reached(ids, x[new], y[new])
+            held = ids[-window:], places[-window:], vectors[-window:]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[ids != low]), pa.array(low[ids != low])], ["id", "low"])
+
+    kinds = {field.name: field.dataType.simpleString() for field in classes.schema}
+    hashed = classes.select("id", "vector", "label").mapInArrow(hashes, f"id long, vector {kinds['vector']}, label {kinds['label']}, hashes array<long>")
+    keys = ["number", "label", "hash", F.xxhash64("id", "number")]  # the last deals out equal hashes anew in each order
+    ordered = hashed.select("id", "vector", "label", F.posexplode("hashes").alias("number", "hash"))
+    ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    links = ordered.select("id", F.xxhash64("number", "label").alias("place"), "vector").mapInArrow(compare, "id long, low long").distinct()
+    for end in ("id", "low"):
+        links = links.join(reached.select(F.col("id").alias(end), "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return links.where("id != low").select("id", F.col("low").alias("component"))
+
+
+def _links_inside(members: DataFrame, classes: DataFrame, cosine: float) -> DataFrame:
+    """(id, links): vectors of other classes linked with each class, counted tile by tile in its component."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    inside = part.join(members, part.vec_id == members.id).join(sizes, "component").select("component", "vec_id", "vector", "tiles", F.pmod(F.xxhash64("vec_id"), F.col("tiles")).cast("int").alias("own"))
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    counted = inside.withColumn("other", other).select("component", F.col("own").alias("a"), F.col("other").alias("b"), F.lit(True).alias("counts"), "vec_id", "vector")
-    beside = inside.withColumn("other", other).select("component", F.col("other").alias("a"), F.col("own").alias("b"), F.lit(False).alias("counts"), "vec_id", "vector")
+    placed = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))  # ids only: a component may be large
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    dealt = placed.join(classes, "id").select("component", "own", "id", "n", "vector", other)
+    dealt = dealt.select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "id", "n", "vector")
 
     def count(tile: pa.Table) -> pa.Table:
-        counts = tile.column("counts").to_numpy()
-        vectors = matrix(tile.column("vector").combine_chunks())
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        ids = tile.column("vec_id").to_numpy()
-        close = close_pairs(vectors[counts], vectors[~counts], cosine) & (ids[counts][:, None] != ids[~counts])
-        return pa.table({"id": ids[counts], "links": close.sum(1).astype(np.int64)})
-
-    links = counted.unionByName(beside).groupBy("component", "a", "b").applyInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    takes_part = part.select(F.col("vec_id").alias("id")).distinct().join(members, "id").join(links, "id")
-    joined = rows.select("vec_id", (F.col("label").isNotNull() & usable(rows, "vector")).alias("part")).join(takes_part, (F.col("vec_id") == F.col("id")) & F.col("part"), "left")
-    component = F.coalesce("component", "vec_id")
-    return joined.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
+        own, n, ids = (tile.column(c).to_numpy() for c in ("own", "n", "id"))
+        a, b = tile.column("a")[0].as_py(), tile.column("b")[0].as_py()
+        vectors, left, right = _unit(tile.column("vector").combine_chunks()), np.flatnonzero(own == a), np.flatnonzero(own == b)
+        x, y = close_pairs(vectors[left], vectors[right], cosine)
+        x, y = left[x], right[y]
+        x, y = x[x != y], y[x != y]
+        links = np.bincount(x, n[y], len(ids))
+        if a != b:
+            links += np.bincount(y, n[x], len(ids))
+        return pa.table({"id": ids, "links": links.astype(np.int64)})
+
+    return dealt.groupBy("component", "a", "b").applyInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+
+def near_copies(rows: DataFrame, cosine: float = 0.98, row_id: str = "vec_id", vector: str = "embedding", label: str = "label", window: int = WINDOW) -> DataFrame:
+    """One row per input row: (vec_id, n_links, component_id, kept).
+
+    Vectors with equal labels are linked if their cosine reaches the threshold. Equal vectors form one
+    class first, so a vector that fills much of the table is compared once. Classes are put in the
+    order of a concatenation of random hashes, and each is compared with the `window` next to it. New
+    orders follow until `ORDERS` of them in a row bring no link between components. All links lie
+    within the components found, so their number is then counted exactly there, tile by tile.
+    component_id is the smallest vec_id that links reach. Rows without a label or a usable vector link
+    with nothing. Ids should be unique: rows that share one count as several vectors. A row without one is kept.
+    """
+    rows = rows.select(F.col(row_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
+    part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(rows, "vector")
+    # Two hashes of 64 bits name a class.
+    keys = [F.when(part, F.xxhash64("label", "vector")).alias("hash_a"), F.when(part, F.xxhash64("vector", "label")).alias("hash_b")]
+    keyed, one_class = rows.select("*", *keys), ["hash_a", "hash_b"]
+    classes = keyed.where("hash_a is not null").groupBy(one_class).agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+    classes = stored(classes, "vector-classes")
+
+    reached = rows.sparkSession.createDataFrame([], "id long, component long")
+    for first in itertools.count(0, ORDERS):
+        links = stored(_new_links(classes, reached, range(first, first + ORDERS), cosine, window), "vector-links")
+        if links.isEmpty():
+            break
+        reached = components(reached.unionByName(links))
+
+    members = reached.unionByName(reached.select(F.col("component").alias("id"), "component").distinct())
+    found = classes.select(*one_class, "id", "n").join(members, "id", "left").join(_links_inside(members, classes, cosine), "id", "left")
+    found = found.select(*one_class, (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    joined = keyed.select("vec_id", *one_class).join(found, one_class, "left")
+    joined = joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return joined.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -114,6 +114,20 @@ def test_quoted_attributes_leave_nothing_in_the_text():
     warc.plain_text("<a '>\"" * 100_000)
 
 
+def test_a_vector_that_fills_a_third_of_the_rows(spark, monkeypatch):
+    """Copies of one vector beside near copies of it, with tiles small enough that a component has many."""
+    monkeypatch.setattr(vectors, "TILE", 16)
+    pick = np.random.default_rng(8)
+    centre = pick.standard_normal(16)
+    x = np.concatenate([np.repeat(centre[None], 150, 0), centre + 0.12 * pick.standard_normal((200, 16)), pick.standard_normal((100, 16))])
+    x = x[pick.permutation(len(x))]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    df = spark.createDataFrame([(i, v, "a") for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label string")
+    assert {r["vec_id"]: r["n_links"] for r in vectors.near_copies(df).collect()} == dict(enumerate(links.tolist()))
+    assert len(set(links.tolist())) > 20
+
+
 def test_nearest_across_tiles_and_slices(spark, monkeypatch):
     pick = np.random.default_rng(3)
     x = np.round(pick.standard_normal((700, 6)), 1) * pick.choice([1, 1, 50], (700, 1))  # rounded, so that ties occur
