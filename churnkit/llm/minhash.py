@@ -30,6 +30,8 @@ _BAND = np.random.default_rng(11).integers(1 << 62, 1 << 63, VALUES, dtype=np.ui
 ROWS_AT_ONCE = 1 << 15
 #: Sets on each side of a block, and shingles multiplied at once.
 BLOCK, COLUMNS = 256, 1 << 13
+#: Members of a group that one copy of its first document's set serves.
+CROWD = 1024
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -142,14 +144,25 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def _links_in_blocks(apart: DataFrame, percent: int) -> DataFrame:
+def _beside_leaders(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (leader, member) with both sets, x and y. A large group is dealt out: a copy of its leader's set goes with each share."""
+    crowds = pairs.groupBy("leader").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("shares")).where("shares > 1")
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = pairs.join(crowds, "leader", "left").select("leader", "member", F.pmod(F.xxhash64("member"), shares).cast("int").alias("share"))
+    of_leader = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("x")).join(crowds, "leader", "left")
+    of_leader = of_leader.select("leader", "x", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    of_member = sets.select(F.col("doc_id").alias("member"), F.col("shingles").alias("y"))
+    return dealt.join(of_leader, ["leader", "share"]).join(of_member, "member").select("leader", "member", "x", "y")
+
+
+def _links_in_blocks(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(id, component): components that hold a set linked with the document's.
 
-    `apart` has the members of each leader's group: leader, doc, component, outside (not in the leader's
-    component) and shingles. Every one outside is compared with all members of its group.
+    `apart` has the members of each leader's group: leader, doc, component and outside (not in the leader's
+    component). Every one outside is compared with all members of its group.
     """
     sizes = apart.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if("outside") / BLOCK).cast("int").alias("outer"))
-    placed = apart.join(sizes, "leader")
+    placed = apart.join(sizes, "leader").join(sets.withColumnRenamed("doc_id", "doc"), "doc")  # sets last: a group may be large
     block = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = ["doc", "component", "shingles"]
@@ -200,8 +213,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     filters = hash_filters(wanted.select(F.xxhash64("doc_id").alias("hash")))
     sets = _sets(docs if filters else docs.limit(0), width, filters.get(0)).join(wanted, "doc_id", "left_semi").groupBy("doc_id", "set_a").agg(F.first("shingles").alias("shingles"))
     sets = stored(sets.select("doc_id", "shingles"), "shingle-sets")
-    of_leader, of_member = (sets.select(F.col("doc_id").alias(a), F.col("shingles").alias(b)) for a, b in (("leader", "x"), ("member", "y")))
-    near = pairs.where("may_link").join(of_leader, "leader").join(of_member, "member").select("leader", "member", "x", "y")
+    near = _beside_leaders(pairs.where("may_link"), sets)
     far = pairs.where("not may_link").select("leader", "member", F.lit(False).alias("linked"))
     compared = stored(_linked(near, percent).unionByName(far), "compared")
     reached = components(compared.where("linked").select("leader", "member"))
@@ -210,9 +222,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     members = compared.select("leader", "member").distinct().join(own("member"), "member", "left").join(own("leader"), "leader", "left")
     members = members.select("leader", F.col("member").alias("doc"), F.coalesce("member_component", "member").alias("component"), F.coalesce("leader_component", "leader").alias("first"))
     open_groups = members.groupBy("leader").agg(F.count("*").alias("n"), F.max(F.col("component") != F.col("first")).alias("open")).where("n > 1 and open").select("leader")
-    apart = members.join(open_groups, "leader").join(sets.withColumnRenamed("doc_id", "doc"), "doc")
-    apart = apart.select("leader", "doc", "component", (F.col("component") != F.col("first")).alias("outside"), "shingles")
-    reached = components(reached.unionByName(_links_in_blocks(apart, percent)))
+    apart = members.join(open_groups, "leader").select("leader", "doc", "component", (F.col("component") != F.col("first")).alias("outside"))
+    reached = components(reached.unionByName(_links_in_blocks(apart, sets, percent)))
 
     member_of = classes.select(*one_set, "first_id").join(reached, F.col("first_id") == F.col("id"), "left")
     member_of = member_of.select(*one_set, F.coalesce("component", "first_id").alias("component"))

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from churnkit.llm import bpe, minhash, packing, pii, quality, substrings, token_counts
 
@@ -70,6 +71,11 @@ def test_token_counts_match_the_library_and_are_cached(spark, docs, texts, scrat
     for _ in range(2):
         assert {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in token_counts.count_tokens(docs, PIECES, f"{scratch}/cache").collect()} == want
         assert spark.read.parquet(f"{scratch}/cache").count() == len({t or "" for t in texts})  # the second run adds none
+    # Rows that repeat an id, or have none, and one text that fills much of the table.
+    rows = [(1, "new text"), (1, "new text"), (1, "another"), (None, "a third"), *((i, "one text") for i in range(50)), (60, None)]
+    counted = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), PIECES, f"{scratch}/cache").collect()
+    assert sorted(map(str, counted)) == sorted(str(Row(doc_id=i, n_bytes=len(t or ""), n_tokens=len(library.encode(t or "")))) for i, t in rows)
+    assert spark.read.parquet(f"{scratch}/cache").count() == len({t or "" for t in texts}) + 4
 
 
 def test_packing_places_every_token_once(docs, nothing, texts):
@@ -209,11 +215,25 @@ def test_quality_is_learnt(spark):
 
 
 def test_blocks_of_one_group_are_dealt_to_many_tasks(spark, capsys):
-    rows = spark.createDataFrame([], "leader long, doc long, component long, outside boolean, shingles binary")
-    minhash._links_in_blocks(rows, 80).explain()
+    rows = spark.createDataFrame([], "leader long, doc long, component long, outside boolean")
+    minhash._links_in_blocks(rows, spark.createDataFrame([], "doc_id long, shingles binary"), 80).explain()
     assert re.search(r"hashpartitioning\(leader#\d+L?, a#\d+L?, b#\d+L?, ", capsys.readouterr().out)
 
 
+def test_a_large_group_meets_its_first_document_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWD", 8)
+    pairs = spark.createDataFrame([*((0, i) for i in range(1, 60)), (3, 4), (3, 9)], "leader long, member long")
+    sets = spark.createDataFrame([(i, bytes([i])) for i in range(61)], "doc_id long, shingles binary")
+    met = minhash._beside_leaders(pairs, sets)
+    assert sorted((r["leader"], r["member"], bytes(r["x"]), bytes(r["y"])) for r in met.collect()) == sorted((r["leader"], r["member"], bytes([r["leader"]]), bytes([r["member"]])) for r in pairs.collect())
+    # Made-up versions of one text, each with words of its own.
+    pick = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(base[:at] + [f"own{i}"] + base[at + 1 :]) for i, at in enumerate(pick.choices(range(120), k=60))]
+    docs = spark.createDataFrame([(i + 5, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["component_id"] for r in minhash.near_duplicates(docs).collect()} == {5}
+
+
 @pytest.mark.parametrize("percent, least", [(50, 0.97), (80, 0.999)])
 def test_pairs_at_the_threshold_share_a_band(percent, least):
     pick = np.random.default_rng(percent)
