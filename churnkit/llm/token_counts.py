@@ -2,7 +2,8 @@
 
 A text is known by the SHA-256 of its content, a tokenizer by that of its model file. Only distinct
 texts that the cache lacks are encoded; their counts are appended to it, so unchanged documents are
-never encoded twice and a new tokenizer version starts afresh.
+never encoded twice and a new tokenizer version starts afresh. Only digests are joined: texts are
+encoded where they are read.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ import hashlib
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.llm.filters import hash_filters
 from churnkit.llm.words import slices
 
 CACHE = "text_digest binary, tokenizer_digest string, n_tokens long"
@@ -47,16 +50,20 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str, doc_id: str
 
         if digest not in _PROCESSORS:
             _PROCESSORS[digest] = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        for batch in (part for whole in batches for part in slices(whole, most=1 << 20)):
+        held = (batch.filter(pa.array(wanted.might_hold(batch.column("hash").to_numpy().view(np.uint64)))) for batch in batches)
+        for batch in (part for whole in held for part in slices(whole, most=1 << 20)):
             counts = [len(ids) for ids in _PROCESSORS[digest].encode(batch.column("text").to_pylist(), num_threads=1)]
             yield pa.RecordBatch.from_arrays([batch.column("text_digest"), pa.array([digest] * len(counts)), pa.array(counts, pa.int64())], ["text_digest", "tokenizer_digest", "n_tokens"])
 
     content_of = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), content_of.alias("text"), F.unhex(F.sha2(content_of, 256)).alias("text_digest"))
-    misses = rows.groupBy("text_digest").agg(F.first("text").alias("text"))
+    misses = rows.groupBy("text_digest").agg(F.min("doc_id").alias("doc_id"))  # one row stands for each text
     if (known := _cached(docs, cache_path, digest)) is not None:
         misses = misses.join(known.select("text_digest"), "text_digest", "left_anti")
-    misses.mapInArrow(run, CACHE).write.mode("append").parquet(cache_path)
+    name = F.xxhash64("text_digest", "doc_id").alias("hash")
+    wanted = hash_filters(misses.select(name)).get(0)
+    encoded = rows.select("text", "text_digest", name).mapInArrow(run, CACHE) if wanted else docs.sparkSession.createDataFrame([], CACHE)
+    encoded.distinct().write.mode("append").parquet(cache_path)
     counts = _cached(docs, cache_path, digest).groupBy("text_digest").agg(F.max("n_tokens").alias("n_tokens"))
     sizes = rows.select("doc_id", "text_digest", F.octet_length("text").cast("long").alias("n_bytes"))
     return sizes.join(counts, "text_digest").select("doc_id", "n_bytes", "n_tokens")
