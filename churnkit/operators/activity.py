@@ -1,14 +1,12 @@
 """Per-visitor activity aggregates of the event log.
 
-Plan shape: every additive measure (events, purchase ids, views, carts,
-purchases, first and last time) is reduced per (visitor, calendar day) and
-then per visitor. Each step is a hash aggregate with a map-side partial
-stage, so a visitor holding a large share of all rows shrinks to a few
-partial rows per task and day before anything is shuffled. The distinct
-counts (event times, event values, items) are one multi-distinct aggregate:
-Catalyst expands each row into (visitor, value, group) keys, deduplicates them
-on both sides of one exchange, which spreads a heavy visitor by value, and
-only then counts per visitor. No step collects a visitor's values into one set.
+Plan shape: narrow rows are dealt out by (visitor, hour) and reduced there, then
+per visitor and day, then per visitor. An event time lies in one hour only, so
+distinct times add up. Distinct items are found among rows dealt out by (visitor,
+item). Either key spreads a visitor that holds a large share of all rows. Nearly
+every row has a key of its own, so reducing rows before they are dealt out would
+fill the memory of the scanning tasks and save nothing. No step collects a
+visitor's values into one set.
 """
 
 from __future__ import annotations
@@ -36,7 +34,7 @@ def visitor_day_counts(events: DataFrame) -> DataFrame:
 def rollup_hour_partials(per_hour: DataFrame) -> DataFrame:
     """(visitor, hour) partials → (visitor, day) → visitor: counts, first and last time, day statistics.
 
-    Used where partials per hour are kept anyway (the streaming aggregates).
+    Both the batch rollup and the streaming aggregates end in this step.
     """
     sums = [F.sum(c).alias(c) for c in ("n", "times", "ids", "v", "c", "t")]
     per_day = per_hour.groupBy("visitorid", "day").agg(*sums, F.min("first").alias("first"), F.max("last").alias("last"))
@@ -55,32 +53,33 @@ def rollup_hour_partials(per_hour: DataFrame) -> DataFrame:
     )
 
 
-def _day_rollup(events: DataFrame) -> DataFrame:
-    """Additive measures per (visitor, day), then per visitor; no distinct counts."""
-    per_day = (
-        events.where(F.col("timestamp").isNotNull())
-        .groupBy("visitorid", calendar_date("timestamp").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
-            F.count("transactionid").alias("ids"),
-            F.count_if(_is(C.VIEW)).alias("v"),
-            F.count_if(_is(C.ADD_TO_CART)).alias("c"),
-            F.count_if(_is(C.TRANSACTION)).alias("t"),
-        )
+def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows` shuffled by `keys` into as many parts as the session names, whatever their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _hour_partials(valid: DataFrame) -> DataFrame:
+    """The rows that `rollup_hour_partials` reads: additive measures and distinct times per (visitor, hour)."""
+    hour = ("visitorid", "day", "hour")
+    kind = F.when(_is(C.VIEW), 1).when(_is(C.ADD_TO_CART), 2).when(_is(C.TRANSACTION), 3)
+    rows = valid.select(
+        "visitorid",
+        calendar_date("timestamp").alias("day"),
+        F.hour("timestamp").alias("hour"),
+        "timestamp",
+        kind.alias("kind"),
+        F.col("transactionid").isNotNull().alias("has_id"),
     )
-    return per_day.groupBy("visitorid").agg(
-        F.sum("n").alias("event_count"),
-        F.min("first").alias("first_activity"),
-        F.max("last").alias("last_activity"),
-        F.sum("ids").alias("total_transactions"),
-        F.sum("v").alias("view"),
-        F.sum("c").alias("addtocart"),
-        F.sum("t").alias("transaction"),
-        F.avg("n").alias("avg_events_per_day"),
-        F.coalesce(F.stddev_samp("n"), F.lit(0.0)).alias("std_events_per_day"),
-        F.max("n").alias("max_events_per_day"),
+    per_time = _dealt_out(rows, *hour).groupBy(*hour, "timestamp").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("has_id").alias("ids"),
+        *[F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate("vct", 1)],
+    )
+    return per_time.groupBy(*hour).agg(
+        F.count(F.lit(1)).alias("times"),
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        *[F.sum(c).alias(c) for c in ("n", "ids", "v", "c", "t")],
     )
 
 
@@ -92,19 +91,15 @@ def visitor_rollup(events: DataFrame) -> DataFrame:
     total_transactions, view, addtocart, transaction, avg/std/max_events_per_day.
     """
     valid = events.where(F.col("timestamp").isNotNull())
-    base = _day_rollup(valid)
-    # Catalyst plans the three distinct counts as one scan and one (visitor, value)
-    # dedupe exchange, partially aggregated on both sides, before the count per visitor.
-    distinct = (
-        valid.where(F.col("visitorid").isNotNull())
-        .groupBy("visitorid")
-        .agg(
-            F.count_distinct("timestamp").alias("unique_sessions"),
-            F.count_distinct("event").alias("event_types"),
-            F.count_distinct("itemid").alias("unique_items"),
-        )
-    )
-    return assemble_rollup(base, distinct)
+    named = valid.where(F.col("visitorid").isNotNull())
+    # A visitor has one row for each active hour at most, so these may meet in one task.
+    base = rollup_hour_partials(_hour_partials(valid).repartition("visitorid"))
+    items = _dealt_out(named.where(F.col("itemid").isNotNull()).select("visitorid", "itemid"), "visitorid", "itemid").distinct()
+    known = (C.VIEW, C.ADD_TO_CART, C.TRANSACTION)
+    others = named.where(~F.col("event").isin(*known)).groupBy("visitorid").agg(F.count_distinct("event").alias("event_types"))
+    rollup = assemble_rollup(base, items.groupBy("visitorid").agg(F.count(F.lit(1)).alias("unique_items")), others)
+    # The three known values have counts of their own.
+    return rollup.withColumn("event_types", sum(((F.col(c) > 0).cast("bigint") for c in known), F.col("event_types")))
 
 
 def assemble_rollup(base: DataFrame, *distinct: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnkit import config as C
 from churnkit.operators import events as E
 from churnkit.operators import reports as R
+from churnkit.operators.activity import visitor_rollup
 from churnkit.plans import jobs
 from churnkit.plans.model import ChurnModel
 from churnkit.sources.events import NANOS_AS_LONG, load_events
@@ -60,6 +61,26 @@ def test_min_events_keeps_all_rows_of_busy_visitors(spark):
     assert {r["visitorid"]: r["count"] for r in E.filter_min_events(events, 3).groupBy("visitorid").count().collect()} == {0: 4}
 
 
+def test_rollup_counts_distinct_times_items_and_event_values(spark):
+    # Made-up rows: two hours and two days, copies, unknown values that differ in case, and nulls.
+    rows = [
+        ("2022-03-01 12:00:00", 1, "view", 7, None),
+        ("2022-03-01 12:00:00", 1, "view", 7, None),
+        ("2022-03-01 12:00:01", 1, "View", 8, None),
+        ("2022-03-01 13:00:00", 1, "transaction", 7, 5),
+        ("2022-03-02 12:00:00", 1, None, None, None),
+        (None, 1, "search", 9, None),
+        ("2022-03-01 12:00:00", 2, None, None, None),
+        ("2022-03-03 12:00:00", None, "view", 7, None),
+    ]
+    events = spark.createDataFrame(rows, LOG.replace("timestamp_ntz", "string")).withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    found = {r["visitorid"]: r for r in visitor_rollup(events).collect()}
+    columns = ("event_count", "unique_sessions", "event_types", "unique_items", "total_transactions", "view", "addtocart", "transaction", "max_events_per_day")
+    assert [found[1][c] for c in columns] == [5, 4, 3, 2, 1, 2, 0, 1, 4]
+    assert [found[2][c] for c in columns] == [1, 1, 0, 0, 0, 0, 0, 0, 1]
+    assert found[None]["last_activity"] == dt.datetime(2022, 3, 3, 12) and len(found) == 3
+
+
 TIME = dt.datetime(2022, 3, 1, 12, 0, 0, 123456)
 
 

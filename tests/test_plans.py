@@ -54,15 +54,14 @@ def test_rollup_never_shuffles_raw_rows_by_visitor_alone(spark, sf001):
     text = plan(visitor_rollup(ev))
     exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(([^)]*)\)", text)
     keys = [tuple(k.split("#")[0] for k in args.split(", ")[:-1]) for _, args in exchanges]
-    # Raw rows are first exchanged on (visitor, day) keys, or on (visitor, value, group) keys
-    # of the distinct counts, each after a map-side partial aggregate; the two visitor-only
+    # Raw rows are exchanged on (visitor, hour) and on (visitor, item) keys, before any hash table is
+    # built of them; the rare other event values after a map-side partial aggregate. The visitor-only
     # exchanges carry reduced rows.
-    assert ("visitorid", "_groupingexpression") in keys
-    assert any(k[0] == "visitorid" and {"timestamp", "event", "itemid", "gid"} <= set(k) for k in keys)
-    assert sum(k == ("visitorid",) for k in keys) == 2
-    assert len(exchanges) == 4
+    assert sorted(keys) == [
+        ("visitorid",), ("visitorid",), ("visitorid",), ("visitorid", "day", "hour"), ("visitorid", "event"), ("visitorid", "itemid"),
+    ]
+    assert len(exchanges) == 6
     assert not re.search(r"Window|SinglePartition", text)
     titles = re.findall(r"^\(\d+\) (\w+)", text, flags=re.M)
-    for i, title in enumerate(titles):
-        if title == "Exchange":
-            assert titles[i - 1] == "HashAggregate", titles
+    before = [titles[i - 1] for i, title in enumerate(titles) if title == "Exchange"]
+    assert sorted(before) == ["HashAggregate"] * 4 + ["Project"] * 2, titles
