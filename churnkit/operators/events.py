@@ -55,10 +55,11 @@ def filter_min_events(events: DataFrame, min_events: int = 2) -> DataFrame:
     """Keep every event of visitors with at least `min_events` rows; NULL visitors are dropped.
 
     The kept visitors are stored first: Spark then splits a heavy visitor's rows in the inner join,
-    which it doesn't do for a semi-join or beside an aggregate.
+    which it doesn't do for a semi-join or beside an aggregate. They are the side that is held in
+    memory, so that events pass by unsorted, however many a visitor has.
     """
     keep = stored(visitor_event_counts(events).where(F.col("event_count") >= min_events).select("visitorid"), "kept_visitors")
-    return events.join(keep, "visitorid").select(*events.columns)
+    return events.join(keep.hint("shuffle_hash"), "visitorid").select(*events.columns)
 
 
 def sample_users(events: DataFrame, sample_size: int, seed: int = 42) -> DataFrame:
@@ -73,7 +74,7 @@ def sample_users(events: DataFrame, sample_size: int, seed: int = 42) -> DataFra
     users = events.where(F.col("visitorid").isNotNull()).select("visitorid").distinct()
     hashed = users.withColumn("hash", F.xxhash64(F.lit(int(seed)), F.col("visitorid")))
     chosen = stored(first_rows(hashed, sample_size, "hash", "visitorid").select("visitorid"), "sampled_visitors")
-    return events.join(chosen, "visitorid").select(*events.columns)
+    return events.join(chosen.hint("shuffle_hash"), "visitorid").select(*events.columns)
 
 
 # Relative standard deviation of approximate distinct counts (HyperLogLog++).
@@ -117,8 +118,9 @@ def attach_scores_to_events(events: DataFrame, scores: DataFrame) -> DataFrame:
     """Put each visitor's churn score on every one of its events; NULL for unscored visitors.
 
     A shuffle join: the visitor table grows with the data, so it is never
-    forced into a broadcast. AQE splits the partition of a heavy visitor.
+    forced into a broadcast. AQE splits the partition of a heavy visitor, and
+    the scores are held in memory, so that no task sorts a visitor's events.
     """
     return events.join(
-        scores.select("visitorid", "churn_probability"), "visitorid", "left"
+        scores.select("visitorid", "churn_probability").hint("shuffle_hash"), "visitorid", "left"
     ).select(*events.columns, "churn_probability")

@@ -65,3 +65,16 @@ def test_rollup_never_shuffles_raw_rows_by_visitor_alone(spark, sf001):
     titles = re.findall(r"^\(\d+\) (\w+)", text, flags=re.M)
     before = [titles[i - 1] for i, title in enumerate(titles) if title == "Exchange"]
     assert sorted(before) == ["HashAggregate"] * 4 + ["Project"] * 2, titles
+
+
+def test_rows_of_the_log_are_not_sorted_to_join_them_with_visitors(spark, sf001):
+    ev = read_events_parquet(spark, f"{sf001}/shop_events.parquet")
+    scores = ev.groupBy("visitorid").count().withColumnRenamed("count", "churn_probability")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more visitors than fit a broadcast
+    try:
+        plans = [plan(joined) for joined in (E.filter_min_events(ev), E.sample_users(ev, 10), E.attach_scores_to_events(ev, scores))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for text in plans:
+        assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
