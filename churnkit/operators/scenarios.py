@@ -4,9 +4,10 @@ A scenario scales each visitor's recency and purchase events, recomputes the
 value estimate from the clipped event count and rescales the raw score over
 the scenario's own range.
 
-A stored grid stays a table. Each distinct setting is paired with every visitor
-once, and the pairs are summed per setting in the task that makes them, before
-any shuffle. The range of the raw score depends on the cut to recency alone, so
+A stored grid stays a table. Visitors alike in everything a score reads (days,
+counts and their ratios) are counted as one group. Each distinct setting is paired
+with every group once, and the pairs are summed per setting in the task that makes
+them, before any shuffle. The range of the raw score depends on the cut to recency alone, so
 a first pass finds it per cut.
 """
 
@@ -135,19 +136,22 @@ def _typed_grid(grid: DataFrame) -> DataFrame:
 
 
 def _rescored(features: DataFrame, settings: DataFrame, max_frequency: float | None) -> DataFrame:
-    """Score `p` and `clv` of every visitor under every row of `settings`, beside that row's columns."""
+    """Score `p` and `clv` of every group of `visitors` alike under every row of `settings`, beside that row's columns."""
     fmax = _max_frequency(features, max_frequency)
     inputs = ("recency", "transaction", "total_events", "frequency", "conversion_rate", "cart_abandonment_rate", "total_transactions")
-    # The visitors lie in few files; dealt out anew, their pairs keep every core busy.
-    visitors = features.select(*inputs).repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    groups = features.groupBy(*inputs).agg(F.count(F.lit(1)).alias("visitors"))
+    # The groups take little room; dealt out anew, their pairs keep every core busy.
+    groups = groups.repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rec = F.col("recency").cast("double") * (F.lit(1.0) - F.col("recency_reduction") / F.lit(100.0))
     raw = M.raw_churn_score(rec, *inputs[3:], fmax)
     cuts = settings.select("recency_reduction").distinct()
-    ranges = visitors.crossJoin(cuts).groupBy("recency_reduction").agg(F.min(raw).alias("lo"), F.max(raw).alias("hi"))
+    ranges = groups.crossJoin(cuts).groupBy("recency_reduction").agg(F.min(raw).alias("lo"), F.max(raw).alias("hi"))
     tx = F.col("transaction").cast("double") * (F.lit(1.0) + F.col("transaction_increase") / F.lit(100.0))
     clv = M.clv_estimate(tx, F.col("total_events"), rec, C.ClvParams(*map(F.col, SETTINGS[2:])))
-    pairs = visitors.crossJoin(stored(settings.join(ranges, "recency_reduction"), "scenario_settings"))
-    return pairs.select(*settings.columns, M.min_max_scale(raw, F.col("lo"), F.col("hi")).alias("p"), clv.alias("clv"))
+    pairs = groups.crossJoin(stored(settings.join(ranges, "recency_reduction"), "scenario_settings"))
+    figures = F.struct(M.min_max_scale(raw, F.col("lo"), F.col("hi")).alias("p"), clv.alias("clv"))
+    # As a generated row, the score is computed once; as a column, once for each place that reads it.
+    return pairs.select(*settings.columns, "visitors", F.inline(F.array(figures)))
 
 
 def scenario_grid_comparison(
@@ -161,10 +165,10 @@ def scenario_grid_comparison(
     keys = [*SETTINGS, "churn_threshold"]
     risk = F.col("p") > F.col("churn_threshold")
     figures = _rescored(features, grid.select(*keys).distinct(), max_frequency).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count_if(risk).alias("n"),
-        F.sum(F.when(risk, F.col("clv") * F.col("p"))).alias("revenue"),
-        F.avg("clv").alias("avg_clv"),
+        F.sum("visitors").alias("users"),
+        F.sum(F.when(risk, F.col("visitors"))).alias("n"),
+        F.sum(F.when(risk, F.col("clv") * F.col("p") * F.col("visitors"))).alias("revenue"),
+        (F.sum(F.col("clv") * F.col("visitors")) / F.sum("visitors")).alias("avg_clv"),
     )
     n, revenue = F.coalesce("n", F.lit(0)), F.coalesce("revenue", F.lit(0.0))
     return grid.join(figures, keys, "left").select(
@@ -190,7 +194,7 @@ def scenario_threshold_surface(
     # Visitors that exceed i thresholds count at each of the first i.
     exceeded = sum((F.col("p") > F.lit(t)).cast("int") for t in thresholds)
     levels = _rescored(features, grid.select(*SETTINGS).distinct(), max_frequency).groupBy(*SETTINGS, exceeded.alias("exceeded"))
-    levels = levels.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("clv") * F.col("p")).alias("revenue"))
+    levels = levels.agg(F.sum("visitors").alias("n"), F.sum(F.col("clv") * F.col("p") * F.col("visitors")).alias("revenue"))
     steps = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(t).alias("threshold")) for i, t in enumerate(thresholds)])
     figures = levels.select("*", F.inline(steps)).where("exceeded > step").groupBy(*SETTINGS, "threshold").agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
     return grid.select("scenario_id", *SETTINGS, F.inline(steps)).join(figures, [*SETTINGS, "threshold"], "left").select(

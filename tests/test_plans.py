@@ -78,3 +78,9 @@ def test_rows_of_the_log_are_not_sorted_to_join_them_with_visitors(spark, sf001)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for text in plans:
         assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_a_scenario_computes_each_score_once(spark, sf001):
+    surface = jobs.scenario_threshold_surface(spark, sf001)
+    scaled = re.findall(r"CASE WHEN \(hi#\d+ > lo#\d+\)", surface._jdf.queryExecution().optimizedPlan().toString())
+    assert len(scaled) == 1
