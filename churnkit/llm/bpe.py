@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,11 +104,26 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit numbers."""
-        split = [self._chunks(t or "") for t in texts]
-        self.recent = set().union(*split)
-        self._learn(self.recent.difference(self.chunks))
+        if not texts:
+            return []
+        texts = [t or "" for t in texts]
+        apart = {i: self._chunks(t) for i, t in enumerate(texts) if self._is_apart(t)}
+        # Arrow splits where str.split() does; white space at either end gives an empty run, which has no tokens.
+        runs = pc.utf8_split_whitespace(pa.array(["" if i in apart else t for i, t in enumerate(texts)], pa.large_string()))
+        places = runs.values.dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.recent = set(distinct).union(*apart.values())
+        self._learn([run for run in self.recent if run not in self.chunks])
         ids = self.chunks.__getitem__
-        return [b"".join(map(ids, chunks)) for chunks in split]
+        tokens = pa.array(list(map(ids, distinct)), pa.large_binary()).take(places.indices)
+        _, ends, data = tokens.buffers()
+        ends = np.frombuffer(ends, np.int64)[runs.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [b"".join(map(ids, apart[i])) if i in apart else bytes(data[ends[i] : ends[i + 1]]) for i in range(len(texts))]
+
+    def _is_apart(self, text: str) -> bool:
+        """Whether `text` may hold special tokens or characters that are white space to Python and Arrow alone."""
+        return bool(self.special and "<" in text and self.split_special.search(text)) or any(c in text for c in PYTHON_ONLY_WHITE)
 
     def _chunks(self, text: str) -> list[str]:
         """The runs without white space, and the special tokens, which stand alone."""
@@ -118,7 +134,7 @@ class WordEncoder:
             return [c for c in WHITE.split(text) if c]
         return text.split()
 
-    def _learn(self, chunks: set[str]) -> None:
+    def _learn(self, chunks: list[str]) -> None:
         """Encode the chunks that the table lacks."""
         single, several = {}, {}
         for chunk in chunks:

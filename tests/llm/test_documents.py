@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,6 +64,18 @@ def test_encoding_and_decoding_match_the_library(docs, nothing, texts):
     assert bpe.encode(nothing, VOCABULARY).count() == 0
 
 
+def test_encoding_keeps_texts_apart_whatever_their_white_space():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(VOCABULARY)
+    special = next(iter(library.get_added_tokens_decoder().values())).content
+    texts = ["", " \t ", "  one two  one\n", "one\x1ctwo", f"one{special}two", None, "two\u2003one\x85two, one"]
+    encoder = bpe.WordEncoder(Path(VOCABULARY).read_bytes())
+    for some in ([], [""], texts, texts[::-1]):
+        ids = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(some)]
+        assert ids == [library.encode(t or "", add_special_tokens=False).ids for t in some]
+
+
 def test_token_counts_match_the_library_and_are_cached(spark, docs, texts, scratch):
     import sentencepiece
 
