@@ -16,11 +16,13 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -241,28 +243,35 @@ def token_names(content: bytes) -> list[str]:
 
 
 class Vocabulary:
-    """A vocabulary file, read once on the driver and sent to the executors (a few MB, whatever the data)."""
+    """A vocabulary file, read on the driver and sent to the executors once (a few MB, whatever the data).
 
-    _encoders: dict[str, WordEncoder] = {}
-    _names: dict[str, list[str]] = {}
+    What a worker makes of it lasts as long as its copy of the file. Spark drops that when the worker
+    turns to tasks without this vocabulary, so their memory holds no table of encoded words.
+    """
+
+    _sent: dict[tuple[str, str], Broadcast] = {}
+    _encoders: WeakKeyDictionary[Broadcast, WordEncoder] = WeakKeyDictionary()
+    _names: WeakKeyDictionary[Broadcast, list[str]] = WeakKeyDictionary()
 
     def __init__(self, df: DataFrame, path: str):
-        content = Path(path).read_bytes()
-        self.digest = hashlib.sha256(content).hexdigest()
-        self.content = df.sparkSession.sparkContext.broadcast(content)
+        content, context = Path(path).read_bytes(), df.sparkSession.sparkContext
+        key = (context.applicationId, hashlib.sha256(content).hexdigest())
+        if key not in self._sent:
+            self._sent[key] = context.broadcast(content)
+        self.content = self._sent[key]
 
     def encoder(self) -> WordEncoder:
         """This process's encoder, with the words it has met so far."""
-        if self.digest not in self._encoders:
-            self._encoders[self.digest] = WordEncoder(self.content.value)
-        self._encoders[self.digest].forget()
-        return self._encoders[self.digest]
+        if self.content not in self._encoders:
+            self._encoders[self.content] = WordEncoder(self.content.value)
+        self._encoders[self.content].forget()
+        return self._encoders[self.content]
 
     def names(self) -> list[str]:
         """This process's texts of token ids."""
-        if self.digest not in self._names:
-            self._names[self.digest] = token_names(self.content.value)
-        return self._names[self.digest]
+        if self.content not in self._names:
+            self._names[self.content] = token_names(self.content.value)
+        return self._names[self.content]
 
 
 def encode(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

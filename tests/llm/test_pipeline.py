@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from churnkit.llm import bpe
+from churnkit.llm.queries import tokenizer_file
 
 
 def test_stages_keep_what_they_should(spark, scratch):
@@ -37,3 +43,26 @@ def test_stages_keep_what_they_should(spark, scratch):
     assert "ann@example.org" not in texts["personal_data"][33] and "[EMAIL]" in texts["personal_data"][33]
     assert all(r["quality_score"] == "kept" for r in seen["personal_data"] if r["doc_id"] < 900)
     assert set(ids["packing"]) == set(ids["personal_data"])
+
+
+def test_long_texts_go_to_python_a_few_megabytes_at_a_time(spark, scratch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes], "texts": [batch.num_rows]})
+
+    docs = spark.range(0, 2000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    stage = corpus_pipeline.in_small_batches(lambda spark, docs, folder: docs.mapInArrow(sizes, "bytes long, texts long"))
+    found = stage(spark, docs, scratch).collect()
+    assert sum(r["texts"] for r in found) == 2000
+    assert max(r["bytes"] for r in found) < 2 * corpus_pipeline.BATCH_BYTES
+
+
+def test_workers_drop_encoded_words_when_they_turn_to_other_tasks(spark):
+    def encoders(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, bpe.WordEncoder) for x in gc.get_objects())]})
+
+    ids = spark.range(0, 64, numPartitions=8)
+    docs = ids.select(F.col("id").alias("doc_id"), F.concat(F.lit("some words "), "id").alias("text"))
+    assert bpe.encode(docs, tokenizer_file("word_bpe_49k.json")).count() == 64
+    assert {r["n"] for r in ids.mapInArrow(encoders, "n long").collect()} == {0}
